@@ -1,0 +1,25 @@
+"""Join helpers: broadcast a dimension only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup up to this many rows is shipped to every task instead of shuffling
+# the trips. The zone lookup has a few hundred rows; a million narrow rows is
+# still only tens of megabytes per executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for a side proven small; otherwise leave the join to the planner.
+
+    Beyond the bound Spark picks a shuffle join, and adaptive execution splits
+    skewed keys (one pickup zone can hold a tenth of all trips).
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
