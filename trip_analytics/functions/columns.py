@@ -26,7 +26,7 @@ PLACEHOLDER_ZONE_IDS = (264, 265)
 # YYYY-MM right before the extension.
 MONTH_IN_FILE_NAME = r"(\d{4}-\d{2})\.parquet"
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+_EPOCH_NTZ_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROS_PER_SECOND = 1_000_000
 
 # Values at or beyond this magnitude carry no fractional digits worth rounding
@@ -80,7 +80,7 @@ def month_of(ts: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ_SQL), _col(ts))
 
 
 def _epoch_seconds_floor(ts: Column | str) -> Column:
