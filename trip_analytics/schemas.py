@@ -100,3 +100,40 @@ RUN_LOG_SCHEMA = _struct(
         ("message", _S),
     ]
 )
+
+_FACT_TYPES = {
+    "hvfhs_license_num": _S,
+    "provider_name": _S,
+    "dispatching_base_num": _S,
+    "pickup_datetime": _TS,
+    "dropoff_datetime": _TS,
+    "pu_location_id": _L,
+    "do_location_id": _L,
+    "trip_miles": _D,
+    "trip_time": _L,
+    "base_passenger_fare": _D,
+    "tolls": _D,
+    "bcf": _D,
+    "sales_tax": _D,
+    "congestion_surcharge": _D,
+    "is_airport_trip": _B,
+    "tips": _D,
+    "driver_pay": _D,
+    "is_shared_requested": _B,
+    "is_shared_matched": _B,
+    "is_wav_requested": _B,
+    "is_access_a_ride": _B,
+    "_source_month": _S,
+    "pickup_borough": _S,
+    "pickup_zone": _S,
+    "dropoff_borough": _S,
+    "dropoff_zone": _S,
+    "trip_duration_min": _D,
+    "pickup_date": T.DateType(),
+}
+
+# The stored fact, as read back from its files.
+FACT_SCHEMA = _struct([(c, _FACT_TYPES[c]) for c in FACT_COLUMNS])
+
+DIM_ZONES_SCHEMA = _struct([("location_id", _L), ("borough", _S), ("zone", _S), ("service_zone", _S)])
+DIM_PROVIDERS_SCHEMA = _struct([("hvfhs_license_num", _S), ("provider_name", _S)])

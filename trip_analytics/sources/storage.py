@@ -122,8 +122,10 @@ class TableStore:
         self._fs.replace(staged, f"{self.table_dir(name)}/{_POINTER}")
         return location
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The current version of ``name``, optionally read with a declared schema."""
         location = self.current_location(name)
         if location is None:
             raise LookupError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(location)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(location)
