@@ -85,3 +85,31 @@ def month_file_name_check(month_col: Column) -> Column:
     return F.when(month_col.isNull(), F.raise_error(F.lit("trip file name carries no YYYY-MM month"))).otherwise(
         month_col
     )
+
+
+def month_file_name(month: str) -> str:
+    """Name of the monthly trip file for a YYYY-MM month."""
+    return f"tripdata_hv_{month}.parquet"
+
+
+def load_trips_month(
+    file_rows: DataFrame, month: str, raw_location: str, loaded_at: dt.datetime | Column
+) -> None:
+    """Load one monthly file's rows into the raw table, replacing that month only.
+
+    ``file_rows`` holds the file's 24 declared columns (any extra columns are
+    ignored). The month is the file's, not the pickups', so late rows stay in
+    it. Loading the same file again leaves exactly one copy.
+    """
+    write_raw_months(stamp_month(file_rows, month, loaded_at), raw_location)
+
+
+def backfill_trip_months(trip_rows: DataFrame, raw_location: str, loaded_at: dt.datetime | Column) -> None:
+    """Load every monthly file at once: one raw partition per file month.
+
+    ``trip_rows`` carries ``source_file``; a file name without a YYYY-MM month
+    fails the job. The months written replace their earlier copies, so running
+    the backfill again gives the same rows, not twice as many.
+    """
+    month = month_file_name_check(source_month("source_file"))
+    write_raw_months(stamp_month(trip_rows, month, loaded_at), raw_location)
