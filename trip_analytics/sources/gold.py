@@ -10,6 +10,7 @@ opening every file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trip_analytics.schemas import (
     DIM_PROVIDERS_SCHEMA,
@@ -59,3 +60,48 @@ def read_dim_zones(store: TableStore) -> DataFrame:
 
 def read_dim_providers(store: TableStore) -> DataFrame:
     return store.read(PROVIDERS_TABLE, DIM_PROVIDERS_SCHEMA)
+
+
+REBUILD_MESSAGE = "Gold layer rebuilt successfully"
+
+
+def rebuild_gold(store: TableStore, fact: DataFrame, providers: DataFrame, zones: DataFrame) -> dict:
+    """Replace the fact, the provider dimension and the zone dimension, in that order.
+
+    Each replacement is published only after its write has committed, so when a
+    write fails the job fails and every table not yet replaced keeps its old
+    rows readable. The date dimension is not touched. Returns the message and
+    the row counts of the three tables as written (counted from the stored
+    files, which Parquet answers from its footers).
+    """
+    publish_fact(store, fact)
+    publish_dim(store, PROVIDERS_TABLE, providers)
+    publish_dim(store, ZONES_TABLE, zones)
+    return {
+        "message": REBUILD_MESSAGE,
+        "fact_rows": read_fact(store).count(),
+        "provider_rows": read_dim_providers(store).count(),
+        "zone_rows": read_dim_zones(store).count(),
+    }
+
+
+def refresh_fact_months(store: TableStore, month_rows: DataFrame, months: list[str]) -> str:
+    """Replace the fact rows of ``months`` with ``month_rows`` and keep every other month's rows.
+
+    ``month_rows`` are the fact rows recomputed for exactly those source months.
+    The refreshed fact is published as a new version through the same clustered
+    write as a rebuild, so readers see either the old or the new fact, never a
+    mix, and a rerun with the same inputs gives the same fact.
+    """
+    kept = read_fact(store).filter(~F.col("_source_month").isin(*months) | F.col("_source_month").isNull())
+    refreshed = month_rows.select(FACT_COLUMNS).filter(F.col("_source_month").isin(*months))
+    return publish_fact(store, kept.unionByName(refreshed))
+
+
+def publish_datasets(store: TableStore, datasets: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Write each dataset as a table named after it and return (name, rows) as stored."""
+    counts = []
+    for name, df in datasets.items():
+        store.replace(name, df.coalesce(1))
+        counts.append((name, store.read(name).count()))
+    return counts

@@ -129,3 +129,8 @@ class TableStore:
             raise LookupError(f"table {name!r} has not been published under {self.root}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(location)
+
+
+def append_rows(df: DataFrame, location: str) -> None:
+    """Append rows to a log-style Parquet folder; each append commits its own files."""
+    df.write.mode("append").parquet(location)
