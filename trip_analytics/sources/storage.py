@@ -131,6 +131,11 @@ class TableStore:
         return reader.parquet(location)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system Spark writes through."""
+    return _Fs(spark, path).exists(path)
+
+
 def append_rows(df: DataFrame, location: str) -> None:
     """Append rows to a log-style Parquet folder; each append commits its own files."""
     df.write.mode("append").parquet(location)
