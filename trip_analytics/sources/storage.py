@@ -51,6 +51,23 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and return it with a one-step lineage.
+
+    Iterative jobs call this so their plans stay the same size every step, and
+    a lost executor re-reads the checkpoint instead of replaying the iterations.
+    The rows are cached while the checkpoint is written, so they are computed once.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 class _Fs:
     """Thin access to the Hadoop file system that Spark itself writes through."""
 
