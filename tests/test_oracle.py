@@ -14,7 +14,7 @@ def _pairs():
             if not name.endswith("_SQL"):
                 continue
             job = getattr(module, name[: -len("_SQL")].lower(), None)
-            if callable(job):
+            if callable(job) and job.__module__ == module.__name__:
                 yield pytest.param(job, getattr(module, name), id=job.__name__)
 
 

@@ -64,3 +64,11 @@ def test_diff_compares_row_sets(spark):
     diff = {r.LocationID: (r.status, r.old_rows, r.new_rows) for r in zone_lookup_diff(current, valid_zone_rows(_parsed(spark))).collect()}
     # id 3 repeats an identical row: sets are equal, so it is not listed.
     assert diff == {1: ("changed", 1, 2), 2: ("added", 0, 1), 7: ("removed", 1, 0)}
+
+
+def test_merge_job_leaves_shared_lookup_schema_unchanged(spark, data_root):
+    from trip_analytics.plans.zones import merge_zone_lookup_update
+
+    before = list(ZONE_LOOKUP_SCHEMA.fieldNames())
+    merge_zone_lookup_update(spark, f"{data_root}/sf0.001").count()
+    assert list(ZONE_LOOKUP_SCHEMA.fieldNames()) == before

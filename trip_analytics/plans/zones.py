@@ -9,6 +9,7 @@ outcome.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trip_analytics.operators import zone_updates as ops
 from trip_analytics.plans.common import FACT_CTE, load_fact
@@ -90,7 +91,7 @@ def merge_zone_lookup_update(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(QUARANTINE_TABLE, error_lines(parsed, lines).coalesce(1))
     merged = ops.merge_zone_update(read_zone_lookup(spark, data_dir), valid_zone_rows(parsed))
     store.replace(LOOKUP_TABLE, merged.coalesce(1))
-    return store.read(LOOKUP_TABLE, ZONE_LOOKUP_SCHEMA.add("change", "string"))
+    return store.read(LOOKUP_TABLE, StructType([*ZONE_LOOKUP_SCHEMA.fields, StructField("change", StringType())]))
 
 
 MERGE_ZONE_LOOKUP_UPDATE_SQL = f"""WITH {PARSED_LINES_CTE},
