@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", f"{checkpoint}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -33,3 +33,12 @@ def test_report_reads_only_needed_columns(spark, sf_dir):
     read_schema = scan[0].split("ReadSchema:")[1]
     for unused in ("tips", "driver_pay", "tolls", "originating_base_num", "airport_fee"):
         assert unused not in read_schema
+
+
+def test_validity_filter_reaches_the_scan(spark, sf_dir):
+    plan = _plan(load_fact(spark, sf_dir))
+    scan = [line for line in plan.splitlines() if "trips.parquet" in line and "PushedFilters" in line]
+    assert scan, plan
+    pushed = scan[0].split("PushedFilters:")[1]
+    assert "IsNotNull(trip_miles)" in pushed and "GreaterThanOrEqu" in pushed
+    assert "IsNotNull(pickup_datetime)" in pushed

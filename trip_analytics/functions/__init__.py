@@ -12,6 +12,7 @@ from trip_analytics.functions.columns import (
     percent,
     round_half_up,
     source_month,
+    valid_trip_filter,
     whole_seconds_between,
     yes_flag,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "percent",
     "round_half_up",
     "source_month",
+    "valid_trip_filter",
     "whole_seconds_between",
     "yes_flag",
 ]

@@ -64,7 +64,21 @@ def is_valid_trip(
     miles: Column | str = "trip_miles",
 ) -> Column:
     """Dropoff strictly after pickup and non-negative miles; NULL in any is invalid."""
-    return F.coalesce((_col(dropoff) > _col(pickup)) & (_col(miles) >= 0), F.lit(False))
+    return F.coalesce(valid_trip_filter(pickup, dropoff, miles), F.lit(False))
+
+
+def valid_trip_filter(
+    pickup: Column | str = "pickup_datetime",
+    dropoff: Column | str = "dropoff_datetime",
+    miles: Column | str = "trip_miles",
+) -> Column:
+    """The validity rule as a filter condition: NULL (unknown) drops the row just as false does.
+
+    Without the ``coalesce`` of :func:`is_valid_trip`, Spark can push
+    ``trip_miles >= 0`` and the NOT NULL checks into the Parquet scan, which
+    skips row groups by their statistics.
+    """
+    return (_col(dropoff) > _col(pickup)) & (_col(miles) >= 0)
 
 
 def source_month(file_name: Column | str) -> Column:

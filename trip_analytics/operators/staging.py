@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trip_analytics.functions import airport_flag, decode_provider, is_valid_trip, yes_flag
+from trip_analytics.functions import airport_flag, decode_provider, is_valid_trip, valid_trip_filter, yes_flag
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:
     """Raw rows with dropoff strictly after pickup and miles >= 0 (NULLs rejected)."""
-    return raw.filter(is_valid_trip())
+    return raw.filter(valid_trip_filter())
 
 
 def stg_trips(raw: DataFrame) -> DataFrame:

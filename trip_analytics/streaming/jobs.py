@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trip_analytics.functions import PROVIDER_NAMES, hour_start, is_valid_trip, source_month
+from trip_analytics.functions import PROVIDER_NAMES, hour_start, is_valid_trip, source_month, valid_trip_filter
 from trip_analytics.operators.enrich import int_trips_zoned
 from trip_analytics.operators.gold import fact_trips
 from trip_analytics.operators.joins import broadcast_if_small
@@ -59,7 +59,7 @@ def ingest_new_files(
 def zone_hour_counts(rows: DataFrame) -> DataFrame:
     """Valid trips per pickup zone and pickup hour; late rows count in their own hour."""
     return (
-        rows.filter(is_valid_trip())
+        rows.filter(valid_trip_filter())
         .groupBy("PULocationID", hour_start("pickup_datetime").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
