@@ -1,7 +1,8 @@
 """Approximate aggregates and zone flow-graph analyses over the fact.
 
-Their results are estimates or iterative solutions, so they carry no SQL
-statement; the tests check them against exact or brute-force answers.
+Most results are estimates or iterative solutions, so they carry no SQL
+statement; the tests check them against exact or brute-force answers. The
+busiest zone pairs are counted exactly, so that job has its SQL beside it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trip_analytics.operators import flow_graph, sketches
-from trip_analytics.plans.common import load_fact
+from trip_analytics.plans.common import FACT_CTE, load_fact
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,14 @@ def heavy_hitter_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitter_zone_pairs(load_fact(spark, data_dir))
 
 
+HEAVY_HITTER_ZONE_PAIRS_SQL = f"""WITH {FACT_CTE}
+SELECT pu_location_id, do_location_id, COUNT(*) AS est_trips
+FROM fact
+GROUP BY pu_location_id, do_location_id
+ORDER BY est_trips DESC, pu_location_id ASC NULLS LAST, do_location_id ASC NULLS LAST
+LIMIT 20"""
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-walk centrality of each zone in the trip flow graph."""
     return flow_graph.zone_flow_rank(load_fact(spark, data_dir))
