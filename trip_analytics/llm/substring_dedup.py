@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from trip_analytics.llm.words import rows_of, slices, split_words, windows
+from trip_analytics.llm.words import packed, rows_of, runs, slices, split_words, windows
 
 #: Bytes of text whose suffixes make a group; a suffix takes about three times its share while sorted.
 GROUP_BYTES = 16 << 20
@@ -26,24 +26,11 @@ _NODES = "part long, digests binary, ids binary, places binary"
 _FOUND = "id long, places binary"
 
 
-def _packed(order: np.ndarray, cuts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """Each column, put in ``order`` and cut into binary values at ``cuts``."""
-    return [
-        pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c[order]))])
-        for c in columns
-    ]
-
-
-def _runs(values: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start, and the end."""
-    return np.concatenate([np.flatnonzero(np.diff(values, prepend=~values[:1])), [len(values)]]) if len(values) else np.zeros(1, np.int64)
-
-
 def _later_owners(digest: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order by digest and id, and for each in that order whether a smaller id has the digest too."""
     order = np.lexsort((ids, digest))
     d, i = digest[order], ids[order]
-    start = _runs(d)
+    start = runs(d)
     return order, np.repeat(i[start[:-1]], np.diff(start)) < i
 
 
@@ -64,8 +51,8 @@ def _file_suffixes(window: int, groups: int):
                 part = np.where(later, -1 - ids[row][order] % groups, (digest[order] % np.uint64(groups)).astype(np.int64))
                 keep = np.lexsort((place[order], row[order], part))
                 order, part = order[keep], part[keep]
-                cuts = _runs(part)
-                columns = _packed(order, cuts, digest, ids[row], place)
+                cuts = runs(part)
+                columns = packed(order, cuts, digest, ids[row], place)
                 yield pa.record_batch([pa.array(part[cuts[:-1]]), *columns], ["part", "digests", "ids", "places"])
 
     return work
@@ -82,8 +69,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         else:
             order = np.arange(len(ids))
         order = order[np.argsort(ids[order], kind="stable")]
-        cuts = _runs(ids[order])
-        return pa.record_batch([pa.array(ids[order][cuts[:-1]]), *_packed(order, cuts, place)], ["id", "places"])
+        cuts = runs(ids[order])
+        return pa.record_batch([pa.array(ids[order][cuts[:-1]]), *packed(order, cuts, place)], ["id", "places"])
 
     now, rows = None, []
     for batch in batches:
@@ -98,13 +85,25 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield settle(now, rows)
 
 
+def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts as zstd frames, each after its size; they cross the network at half the size of Spark's own blocks."""
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch in texts:
+        raw = (None if text is None else text.encode() for text in batch.to_pylist())
+        yield pa.array([None if t is None else len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in raw], pa.binary())
+
+
 def _cut(window: int):
     def work(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, places in columns:
+        codec = pa.Codec("zstd")
+        for frames, places in columns:
             done = []
-            for text, found in zip(texts, places, strict=True):
-                # Work on one document at a time; most have nothing to remove.
-                text = text.as_py() or ""
+            for frame, found in zip(frames, places, strict=True):
+                if not frame.is_valid:
+                    done.append({"text": None, "n_words": 0, "n_removed": 0})
+                    continue
+                frame = frame.as_buffer()
+                text = codec.decompress(frame[8:], int.from_bytes(frame[:8], "little"), asbytes=True).decode()
                 words = split_words(pa.array([text]))
                 gone = np.zeros(len(words.hash) + 1, np.int64)
                 if found.is_valid:
@@ -122,34 +121,36 @@ def _cut(window: int):
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``cut``: the text without repeated runs, ``n_words`` and ``n_removed``.
+    """``docs`` without the repeated runs of ``text``, with ``n_words`` it had and ``n_removed``.
 
     A word goes if it lies in ``window`` consecutive words that also stand in a
     document with a smaller id. All documents are judged as they came in, so the
     order of work doesn't matter. Ids must be unique integers; a row without an id
-    is neither compared nor cut. A null text counts as empty. What is kept keeps its spacing.
+    is neither compared nor cut. A null text has no words and stays null. What is kept
+    keeps its spacing. Columns ``n_words`` and ``n_removed`` of ``docs`` are replaced.
     """
     source = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     filed = source.mapInArrow(_file_suffixes(window, max(1, math.ceil(size / GROUP_BYTES))), _NODES)
     found = filed.repartition("part").sortWithinPartitions("part").mapInArrow(_find_repeats, _FOUND)
-    places = found.groupBy("id").agg(F.collect_list("places").alias("_places"))
-    joined = docs.join(places, docs[id] == places["id"], "left")
+    places = found.groupBy(F.col("id").alias("_id")).agg(F.collect_list("places").alias("_places"))
+    framed = docs.withColumn(text, F.arrow_udf(_pack, "binary")(text))
     cut = F.arrow_udf(_cut(window), "text string, n_words long, n_removed long")
-    return joined.select(*(docs[c] for c in docs.columns if c != "cut"), cut(docs[text], places["_places"]).alias("cut"))
+    joined = framed.join(places, framed[id] == places["_id"], "left").withColumn("_cut", cut(text, "_places"))
+    columns = [F.col("_cut.text").alias(text) if c == text else c for c in docs.columns if c not in ("n_words", "n_removed")]
+    return joined.select(*columns, "_cut.n_words", "_cut.n_removed")
 
 
 def drop_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; a document left without words goes if it had some."""
-    cut = remove_repeats(docs, window).where("cut.n_removed = 0 or cut.n_removed < cut.n_words")
-    columns = {"text": F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.text"))}
+    """``docs`` with repeated passages cut out of ``text``; a document of which nothing is left goes."""
+    cut = remove_repeats(docs, window).where("n_removed = 0 or n_removed < n_words")
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("cut.n_removed") == 0, F.col("n_chars")).otherwise(F.length("cut.text")).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumns(columns).select(*docs.columns)
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")).cast("long"))
+    return cut.select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words removed from every document, and a digest of the words that stay."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    kept = F.trim(F.regexp_replace("cut.text", "[\\x20\\x09-\\x0D]+", " "))
-    return remove_repeats(docs).select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

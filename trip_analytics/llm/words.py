@@ -130,3 +130,16 @@ def slices(array: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
         to = max(at + 1, int(np.searchsorted(rows, rows[at] + limit, "right")) - 1)
         yield array.slice(at, to - at)
         at = to
+
+
+def packed(order: np.ndarray, cuts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Each column, put in ``order`` and cut into binary values at ``cuts``."""
+    return [
+        pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c[order]))])
+        for c in columns
+    ]
+
+
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start, and the end."""
+    return np.concatenate([np.flatnonzero(np.diff(values, prepend=~values[:1])), [len(values)]]) if len(values) else np.zeros(1, np.int64)
