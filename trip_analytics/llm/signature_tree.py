@@ -7,11 +7,11 @@ only while some pair of sets below them could still be similar enough.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-BITS = 2048
 _FAN = 8
 
 
@@ -24,12 +24,22 @@ class Level(NamedTuple):
     largest: np.ndarray
 
 
-def _levels(sets: list[np.ndarray]) -> list[Level]:
-    bitmap = np.zeros((len(sets), BITS), bool)
-    for row, elements in zip(bitmap, sets, strict=True):
-        row[elements % np.uint64(BITS)] = True
-    size = np.array([len(s) for s in sets])
-    levels = [Level(np.packbits(bitmap, axis=1), bitmap.sum(1), size, size)]
+def signature(elements: np.ndarray) -> np.ndarray:
+    """The bitmap of a set's elements, eight bits to a byte, with four to eight bits for each element."""
+    bits = np.zeros(max(64, 4 << int(len(elements)).bit_length()), bool)
+    bits[elements % np.uint64(len(bits))] = True
+    return np.packbits(bits)
+
+
+def _alike(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows of the shortest one's length; longer ones are folded, which joins their halves."""
+    length = min(map(len, bitmaps))
+    return np.stack([np.bitwise_or.reduce(b.reshape(-1, length)) for b in bitmaps])
+
+
+def _levels(bitmap: np.ndarray, size: np.ndarray) -> list[Level]:
+    """The tree over leaves in the given order, leaves first."""
+    levels = [Level(bitmap, np.bitwise_count(bitmap).sum(1, dtype=np.int64), size, size)]
     while len(levels[-1].smallest) > 1:
         low = levels[-1]
         at = np.arange(0, len(low.smallest), _FAN)
@@ -59,42 +69,70 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the position of a representative of those it is linked with, directly or not.
-
-    Sets are sorted arrays of distinct uint64 and not empty. Pairs that are
-    linked already through others aren't compared.
-    """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    ranked = [sets[i] for i in order]
-    levels = _levels(ranked)
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    left = len(sets)
+def _candidates(levels: list[Level], percent: int) -> Iterator[tuple[list[int], list[int]]]:
+    """All pairs of different leaves that may be similar, some at a time, by descending from the root against itself."""
     stack = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
-    while stack and left > 1:
+    while stack:
         depth, a, b = stack.pop()
         keep = _possible(levels[depth], a, b, percent)
         a, b = a[keep], b[keep]
-        if depth:
-            n = len(levels[depth - 1].smallest)
-            for x, y in zip(a.tolist(), b.tolist(), strict=True):
-                i, j = np.meshgrid(np.arange(x * _FAN, min(n, (x + 1) * _FAN)), np.arange(y * _FAN, min(n, (y + 1) * _FAN)), indexing="ij")
-                once = (i < j) if depth == 1 else (i <= j)
-                stack.append((depth - 1, i[once], j[once]))
+        if not depth:
+            yield a[a != b].tolist(), b[a != b].tolist()
             continue
+        n = len(levels[depth - 1].smallest)
         for x, y in zip(a.tolist(), b.tolist(), strict=True):
-            p, q = root(x), root(y)
-            if p != q and similar(ranked[x], ranked[y], percent):
-                parent[max(p, q)] = min(p, q)
-                left -= 1
-    found = np.empty(len(sets), np.int64)
-    for k, i in enumerate(order):
-        found[i] = order[root(k)]
-    return found
+            i, j = np.meshgrid(np.arange(x * _FAN, min(n, (x + 1) * _FAN)), np.arange(y * _FAN, min(n, (y + 1) * _FAN)), indexing="ij")
+            stack.append((depth - 1, i[i <= j], j[i <= j]))
+
+
+class _Union:
+    """Which of n members are joined."""
+
+    def __init__(self, n: int):
+        self.parent, self.left = list(range(n)), n
+
+    def root(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = self.parent[self.parent[i]]
+            i = self.parent[i]
+        return i
+
+    def join(self, i: int, j: int) -> None:
+        i, j = sorted((self.root(i), self.root(j)))
+        self.left -= i != j
+        self.parent[j] = i
+
+
+def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the position of a representative of those it is linked with, directly or not.
+
+    Sets are sorted arrays of distinct uint64 and not empty. Pairs that are
+    linked already through others aren't compared.
+    """
+    size = np.array([len(s) for s in sets])
+    order = np.argsort(size, kind="stable")
+    joined = _Union(len(sets))
+    levels = _levels(_alike([signature(sets[i]) for i in order]), size[order])
+    for a, b in _candidates(levels, percent):
+        for x, y in zip(order[a].tolist(), order[b].tolist(), strict=True):
+            if joined.root(x) != joined.root(y) and similar(sets[x], sets[y], percent):
+                joined.join(x, y)
+        if joined.left == 1:
+            break
+    return np.array([joined.root(i) for i in range(len(sets))])
+
+
+def undecided(size: np.ndarray, bitmaps: list[np.ndarray], known: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each set that may be similar to one with another value of ``known``, else -1.
+
+    Sets that may be similar have the same number. Only sizes and bitmaps are
+    needed, so the sets themselves move for the few that are left.
+    """
+    order = np.argsort(size, kind="stable")
+    joined = _Union(len(size))
+    for a, b in _candidates(_levels(_alike(bitmaps)[order], size[order]), percent):
+        for x, y in zip(order[a].tolist(), order[b].tolist(), strict=True):
+            if known[x] != known[y]:
+                joined.join(x, y)
+    roots = np.array([joined.root(i) for i in range(len(size))])
+    return np.where(np.bincount(roots, minlength=len(size))[roots] > 1, roots, -1)

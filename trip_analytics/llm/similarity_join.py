@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 
 from trip_analytics.llm.components import connected_components
-from trip_analytics.llm.signature_tree import classes
+from trip_analytics.llm.signature_tree import classes, signature, undecided
 from trip_analytics.llm.words import LOWER, mix, rows_of, slices, split_words, windows
 from trip_analytics.sources.storage import cut_lineage
 
@@ -151,6 +151,37 @@ def _compare(percent: int):
     return work
 
 
+def _signatures(sets: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in sets:
+        yield pa.array([signature(np.frombuffer(s, np.uint64)).tobytes() for s in batch.to_pylist()], pa.binary())
+
+
+def _leave_out(percent: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Smaller groups of those sets that may be similar to one of another class; rows come ordered by group."""
+
+        def settle(rows: list[tuple]) -> pa.RecordBatch:
+            ids, known, size = (np.array(c, np.int64) for c in list(zip(*rows, strict=True))[:3])
+            part = undecided(size, [np.frombuffer(r[3], np.uint8) for r in rows], known, percent)
+            # Equal groups, found by different keys, get equal names.
+            name = np.zeros(len(rows), np.uint64)
+            np.add.at(name, part[part >= 0], mix(ids[part >= 0].view(np.uint64)))
+            return pa.record_batch([pa.array(name[part[part >= 0]].view(np.int64)), pa.array(ids[part >= 0])], ["group", "set"])
+
+        now, rows = None, []
+        for batch in batches:
+            for group, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if group != now and rows:
+                    yield settle(rows)
+                    rows = []
+                now = group
+                rows.append(row)
+        if rows:
+            yield settle(rows)
+
+    return work
+
+
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of each group (``group``: long, ``set``)."""
     filled = groups.join(sets, "set").select("group", "set", "elements")
@@ -174,7 +205,7 @@ def _star_groups(shared: DataFrame) -> DataFrame:
     return dealt.unionAll(heads).select(F.xxhash64("first", "block").alias("group"), "set")
 
 
-def _open_groups(shared: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_groups(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Groups that hold every pair of sets which share a key but aren't linked yet.
 
     Sets in the class of a key's smallest set are linked already, so their blocks
@@ -200,7 +231,10 @@ def _open_groups(shared: DataFrame, roots: DataFrame) -> DataFrame:
             F.transform(F.filter(_upto("others"), lambda b: b != F.col("block")), lambda b: pair(1, F.least(b, "block"), F.greatest(b, "block"))),
         )
     )
-    return dealt.select("key", "set", F.explode(meets).alias("meet")).select(F.xxhash64("key", "meet").alias("group"), "set")
+    signed = sets.select("set", F.arrow_udf(_signatures, "binary")("elements").alias("bitmap"))
+    met = dealt.select("key", "set", "root", "n", F.explode(meets).alias("meet")).join(signed, "set")
+    met = met.select(F.xxhash64("key", "meet").alias("group"), "set", "root", "n", "bitmap")
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(_leave_out(percent), "group long, set long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -227,7 +261,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: st
 
     links = cut_lineage(_links(_star_groups(shared), sets, percent))
     roots = connected_components(links)
-    rest = cut_lineage(_links(_open_groups(shared, roots), sets, percent))
+    rest = cut_lineage(_links(_open_groups(shared, roots, sets, percent), sets, percent))
     if not rest.isEmpty():
         roots = connected_components(links.unionAll(rest))
 
