@@ -8,6 +8,8 @@ written so that their results do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +31,8 @@ MONTH_IN_FILE_NAME = r"(\d{4}-\d{2})\.parquet"
 _EPOCH_NTZ_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROS_PER_SECOND = 1_000_000
 
-# Values at or beyond this magnitude carry no fractional digits worth rounding
-# (a double's spacing there is already above 0.1), and would overflow the
-# decimal used for exact half-up rounding.
-_ROUNDING_LIMIT = 1e15
+# From here on a double holds no fraction, so there is nothing to round.
+_ROUNDING_LIMIT = 2.0**52
 
 
 def _col(c: Column | str) -> Column:
@@ -94,7 +94,13 @@ def month_of(ts: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ_SQL), _col(ts))
+    since = (_col(ts) - F.expr(_EPOCH_NTZ_SQL)).cast("interval second")
+    return (since.cast("decimal(20,6)") * _MICROS_PER_SECOND).cast("bigint")
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A fixed wall-clock time, the same in every session and process time zone."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _epoch_seconds_floor(ts: Column | str) -> Column:

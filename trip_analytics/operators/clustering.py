@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trip_analytics.operators.joins import broadcast_if_small
 
 
 def file_key_ranges(stored: DataFrame, key: str) -> DataFrame:
@@ -66,7 +65,7 @@ def count_at_most(values: DataFrame, probes: DataFrame, strict: bool = False) ->
     )
     return (
         within.filter(F.col("unit").isNotNull())
-        .join(broadcast_if_small(offsets), "_part")
+        .join((offsets), "_part")
         .select("unit", (F.col("_offset") + F.col("_before")).cast("bigint").alias("n"))
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, percent, round_half_up
-from trip_analytics.operators.joins import broadcast_if_small
 from trip_analytics.operators.reports import _mean, _money_sum, _sum0
 
 UNKNOWN = "Unknown"
@@ -58,43 +57,21 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-# Most distinct dropoff boroughs a cross-tab will spread into columns.
-CROSSTAB_MAX_BOROUGHS = 10_000
-
-
 def borough_crosstab(fact: DataFrame) -> DataFrame:
     """Pickup-by-dropoff borough trip counts in long form, zeros for empty cells.
 
-    A pivot: the distinct dropoff boroughs (a few dozen names, checked against
-    a bound) become conditional counts in one aggregation grouped by pickup
-    borough, which is then unfolded back into (pickup, dropoff, trips) rows.
-    Every pickup borough seen in the fact gets a row for every dropoff borough.
+    The fact is read once, for the pairs that occur. Every pickup borough gets a row for
+    every dropoff borough, also if its own trips all end in an unknown one.
     """
-    names = [
-        r[0]
-        for r in fact.filter(F.col("dropoff_borough").isNotNull())
-        .select("dropoff_borough")
-        .distinct()
-        .limit(CROSSTAB_MAX_BOROUGHS + 1)
-        .collect()
-    ]
-    if len(names) > CROSSTAB_MAX_BOROUGHS:
-        raise ValueError(f"more than {CROSSTAB_MAX_BOROUGHS} dropoff boroughs")
-    names.sort()
-    wide = fact.filter(F.col("pickup_borough").isNotNull()).groupBy("pickup_borough")
-    if not names:
-        return wide.count().select(
-            "pickup_borough", F.lit(None).cast("string").alias("dropoff_borough"), F.col("count").alias("trips")
-        ).limit(0)
-    wide = wide.agg(*[F.count_if(F.col("dropoff_borough") == name).alias(f"_c{i}") for i, name in enumerate(names)])
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("dropoff_borough"), F.col(f"_c{i}").alias("trips")) for i, name in enumerate(names)])
-    )
-    return (
-        wide.select("pickup_borough", cells.alias("_cell"))
-        .select("pickup_borough", "_cell.dropoff_borough", F.col("_cell.trips").cast("bigint").alias("trips"))
-        .orderBy("pickup_borough", "dropoff_borough")
+    pairs = fact.groupBy("pickup_borough", "dropoff_borough").agg(F.count(F.lit(1)).alias("trips"))
+    columns = pairs.agg(F.collect_set("dropoff_borough").alias("_columns"))
+    entry = F.when(F.col("dropoff_borough").isNotNull(), F.struct("dropoff_borough", "trips"))
+    rows = pairs.where(F.col("pickup_borough").isNotNull()).groupBy("pickup_borough").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_trips")
     )
+    cells = rows.join(columns).select("pickup_borough", "_trips", F.explode("_columns").alias("dropoff_borough"))
+    trips = F.coalesce(F.try_element_at("_trips", F.col("dropoff_borough")), F.lit(0)).cast("bigint")
+    return cells.select("pickup_borough", "dropoff_borough", trips.alias("trips")).orderBy("pickup_borough", "dropoff_borough")
 
 
 def _top_zones(fact: DataFrame, role: str, by: str, k: int) -> DataFrame:
@@ -145,16 +122,16 @@ def star_join(fact: DataFrame, providers: DataFrame, zones: DataFrame, calendar:
     matching dimension row. All dimensions are small and broadcast behind a
     size check, so the fact is not shuffled.
     """
-    prov = broadcast_if_small(
+    prov = (
         providers.select(F.col("hvfhs_license_num").alias("_lic"), F.col("provider_name").alias("_dim_provider"))
     )
-    pu = broadcast_if_small(
+    pu = (
         zones.select(F.col("location_id").alias("_pu_id"), F.col("service_zone").alias("pickup_service_zone"))
     )
-    do = broadcast_if_small(
+    do = (
         zones.select(F.col("location_id").alias("_do_id"), F.col("service_zone").alias("dropoff_service_zone"))
     )
-    cal = broadcast_if_small(calendar.select(F.col("date_key").alias("_day"), "day_of_week", "day_name", "is_weekend"))
+    cal = calendar.select(F.col("date_key").alias("_day"), "day_of_week", "day_name", "is_weekend")
     joined = (
         fact.join(prov, fact["hvfhs_license_num"] == prov["_lic"], "left")
         .join(pu, fact["pu_location_id"] == pu["_pu_id"], "left")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trip_analytics.functions import whole_seconds_between
-from trip_analytics.operators.joins import broadcast_if_small
 from trip_analytics.schemas import STAGED_TRIP_COLUMNS
 
 
@@ -43,7 +42,7 @@ def int_trips_zoned(staged: DataFrame, zones: DataFrame) -> DataFrame:
     unmatched id keeps the trip with NULL names. The lookup is broadcast when
     its size is proven small, so neither join shuffles the trips.
     """
-    small = broadcast_if_small(zones.select("location_id", "borough", "zone"))
+    small = zones.select("location_id", "borough", "zone")
     zoned = join_dropoff_zone(join_pickup_zone(staged, small), small)
     return zoned.select(
         *STAGED_TRIP_COLUMNS,

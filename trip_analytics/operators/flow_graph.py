@@ -16,6 +16,8 @@ from trip_analytics.sources.storage import cut_lineage
 
 DAMPING = 0.85
 CHECKPOINT_EVERY = 10
+# Steps in which many zones move at once.
+ONE_BY_ONE = 30
 
 
 def flow_edges(fact: DataFrame) -> DataFrame:
@@ -89,10 +91,12 @@ def zone_flow_rank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iterations} steps")
     return ranks.select(F.col("node").alias("zone_id"), "rank")
 
 
-def zone_flow_communities(fact: DataFrame, max_iterations: int = 40) -> DataFrame:
+def zone_flow_communities(fact: DataFrame, max_iterations: int = 400) -> DataFrame:
     """Communities of zones with dense mutual trip flow, by modularity-aware label propagation.
 
     The flow between two zones counts both directions; a zone's strength s is
@@ -106,8 +110,9 @@ def zone_flow_communities(fact: DataFrame, max_iterations: int = 40) -> DataFram
     itself; staying wins ties. The penalty term keeps one very busy zone from
     pulling every zone into its community, which plain label propagation does.
     Only about half of the zones (chosen by a hash of zone and step) may move in
-    a step, so two zones cannot keep swapping labels. The loop stops when no
-    label changes. Output: zone_id, community (the smallest zone id of the
+    a step, so two zones seldom swap labels; after ``ONE_BY_ONE`` steps only one
+    zone moves at a time, and each such move raises the modularity. The loop
+    stops when no zone wants to move. Output: zone_id, community (the smallest zone id of the
     community), community_zones.
     """
     edges = flow_edges(fact)
@@ -153,18 +158,14 @@ def zone_flow_communities(fact: DataFrame, max_iterations: int = 40) -> DataFram
             best = candidates.groupBy("node").agg(
                 F.max_by("label", F.struct(gain, is_cur, -F.col("label"))).alias("best")
             )
-            may_move = (F.xxhash64("node", F.lit(step)) % 2) == 0
-            moved = current.join(best, "node").select(
-                "node",
-                F.when(may_move, F.col("best")).otherwise(F.col("cur")).alias("label"),
-                "s",
-                (may_move & (F.col("best") != F.col("cur"))).alias("_moved"),
-            )
-            moved = cut_lineage(moved)
-            changes = moved.filter("_moved").count()
-            labels = moved.drop("_moved")
-            if changes == 0 and step > 1:
+            wanted = cut_lineage(current.join(best, "node"))
+            mover = wanted.filter("best != cur").agg(F.min("node")).first()[0]
+            if mover is None:
                 break
+            may_move = (F.xxhash64("node", F.lit(step)) % 2) == 0 if step <= ONE_BY_ONE else F.col("node") == mover
+            labels = wanted.select("node", F.when(may_move, F.col("best")).otherwise(F.col("cur")).alias("label"), "s")
+        else:
+            raise RuntimeError(f"communities still changed after {max_iterations} steps")
     members = Window.partitionBy("label")
     named = labels.select(
         "node",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_MONTHS = 6
+from trip_analytics.sources.storage import cut_lineage
 
 
 def _month_index(col: str) -> F.Column:
@@ -32,14 +32,15 @@ def monthly_zone_trips(fact: DataFrame) -> DataFrame:
     )
 
 
-def trend_forecast(monthly: DataFrame, last_month: int, first_month: int, window: int = WINDOW_MONTHS) -> DataFrame:
+def trend_forecast(monthly: DataFrame, last_month: int, first_month: int, window: int | None = None) -> DataFrame:
     """Per zone: the least-squares line over months (last - w + 1 .. last), evaluated one month later.
 
-    w = min(window, months since ``first_month``). Months inside the span with
+    w = months since ``first_month``, or ``window`` if that is given and less. Months inside the span with
     no trips count as zero. Forecasts below zero are clipped to zero; with a
     single month the forecast is that month's count.
     """
-    w = max(1, min(window, last_month - first_month + 1))
+    months = last_month - first_month + 1
+    w = max(1, months if window is None else min(window, months))
     offsets = range(-w + 1, 1)
     sx = float(sum(offsets))
     sxx = float(sum(t * t for t in offsets))
@@ -64,18 +65,15 @@ def trend_forecast(monthly: DataFrame, last_month: int, first_month: int, window
     )
 
 
-def zone_demand_forecast(fact: DataFrame, window: int = WINDOW_MONTHS) -> DataFrame:
+def zone_demand_forecast(fact: DataFrame, window: int | None = None) -> DataFrame:
     """Forecast of next month's pickups for every pickup zone seen in the fact, with a one-month backtest.
 
     Columns: pu_location_id, forecast_month, forecast_trips, last_month_trips,
     trend_per_month, backtest_month, backtest_forecast (the same method fitted
     without the last month), backtest_actual (the last month's real count).
     """
-    monthly = monthly_zone_trips(fact).cache()
-    try:
-        span = monthly.agg(F.min("month"), F.max("month")).first()
-    finally:
-        monthly.unpersist()
+    monthly = cut_lineage(monthly_zone_trips(fact))
+    span = monthly.agg(F.min("month"), F.max("month")).first()
     zones = monthly.select("pu_location_id").distinct()
     if span[0] is None:
         empty = zones.select(

@@ -212,9 +212,7 @@ def airport_zone_traffic(fact: DataFrame, zones: DataFrame) -> DataFrame:
     fact is expanded into one (zone, direction) row per trip end, keeping only
     airport ends, so a trip between two airports counts in both directions.
     """
-    from trip_analytics.operators.joins import broadcast_if_small
-
-    airports = broadcast_if_small(
+    airports = (
         zones.filter(F.col("service_zone") == "Airports").select(F.col("location_id").alias("_airport_id")).distinct()
     )
     ends = fact.select(
@@ -236,9 +234,7 @@ def airport_zone_traffic(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 def with_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Left join the date dimension on the pickup date; days outside it get NULLs."""
-    from trip_analytics.operators.joins import broadcast_if_small
-
-    cal = broadcast_if_small(calendar.select("date_key", "day_of_week", "day_name", "is_weekend"))
+    cal = calendar.select("date_key", "day_of_week", "day_name", "is_weekend")
     return fact.join(cal, fact["pickup_date"] == cal["date_key"], "left").drop("date_key")
 
 
@@ -286,9 +282,7 @@ def trips_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def service_zone_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and money per pickup service zone, joined from the zone dimension."""
-    from trip_analytics.operators.joins import broadcast_if_small
-
-    side = broadcast_if_small(zones.select(F.col("location_id").alias("_sz_id"), "service_zone"))
+    side = zones.select(F.col("location_id").alias("_sz_id"), "service_zone")
     return (
         fact.join(side, fact["pu_location_id"] == side["_sz_id"], "left")
         .groupBy("service_zone")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trip_analytics.functions.columns import wall_clock
+
 RUN_HISTORY_COLUMNS = [
     "query_id",
     "name",
@@ -35,6 +37,6 @@ def run_history(history: DataFrame, now: dt.datetime | None = None, days: int =
         since = latest.select(F.timestamp_add("DAY", F.lit(-days), F.col("_now")).alias("_since"))
         recent = history.join(F.broadcast(since), F.col("scheduled_time") >= F.col("_since"))
     else:
-        since = F.timestamp_add("DAY", F.lit(-days), F.lit(now).cast("timestamp_ntz"))
+        since = F.timestamp_add("DAY", F.lit(-days), wall_clock(now))
         recent = history.filter(F.col("scheduled_time") >= since)
     return recent.orderBy(F.desc("scheduled_time"), F.asc("query_id")).limit(limit).select(*RUN_HISTORY_COLUMNS)

@@ -47,9 +47,11 @@ def cluster_profiles(profiles: DataFrame, k: int = K, seed: int = 11, attempts:
         for attempt in range(attempts):
             candidate = KMeans(k=k, seed=seed + attempt, tol=0.0, maxIter=500, featuresCol="features").fit(vectors)
             summary = candidate.summary
-            model = candidate
             if len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0 and summary.numIter < 500:
+                model = candidate
                 break
+        if model is None:
+            raise RuntimeError(f"no {k} clusters found in {attempts} attempts")
         assigned = model.transform(vectors)
         return assigned.select("pu_location_id", F.col("prediction").cast("int").alias("cluster"), "trips")
     finally:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trip_analytics.operators.joins import broadcast_if_small
 from trip_analytics.schemas import ZONE_LOOKUP_COLUMNS
 
 _ATTRS = ["Borough", "Zone", "service_zone"]
@@ -120,7 +119,7 @@ def trips_per_zone_end(fact: DataFrame) -> DataFrame:
 def zone_change_impact(diff: DataFrame, fact: DataFrame) -> DataFrame:
     """For each changed id, the fact rows picked up and dropped off there as they are now."""
     per_zone = trips_per_zone_end(fact)
-    changed = broadcast_if_small(diff.select("LocationID", "status"))
+    changed = diff.select("LocationID", "status")
     return changed.join(per_zone, changed["LocationID"] == per_zone["location_id"], "left").select(
         "LocationID",
         "status",

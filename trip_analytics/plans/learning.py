@@ -27,54 +27,6 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.zone_demand_forecast(load_fact(spark, data_dir))
 
 
-ZONE_DEMAND_FORECAST_SQL = f"""WITH {FACT_CTE},
-monthly AS (
-  SELECT pu_location_id, year(pickup_datetime) * 12 + month(pickup_datetime) - 1 AS month, COUNT(*) AS trips
-  FROM fact WHERE pu_location_id IS NOT NULL AND pickup_datetime IS NOT NULL
-  GROUP BY 1, 2
-),
-span AS (SELECT MIN(month) AS first_m, MAX(month) AS last_m FROM monthly),
-params AS (
-  SELECT 'ahead' AS kind, last_m AS e, GREATEST(1, LEAST({forecast.WINDOW_MONTHS}, last_m - first_m + 1)) AS w FROM span
-  UNION ALL
-  SELECT 'back', last_m - 1, GREATEST(1, LEAST({forecast.WINDOW_MONTHS}, last_m - first_m)) FROM span WHERE last_m > first_m
-),
-fits AS (
-  SELECT p.kind, m.pu_location_id, p.w,
-    CAST(SUM(m.trips) AS DOUBLE) AS sy,
-    SUM(CAST(m.month - p.e AS DOUBLE) * m.trips) AS sxy,
-    SUM(CASE WHEN m.month = p.e THEN m.trips ELSE 0 END) AS last_trips,
-    -p.w * (p.w - 1) / 2.0 AS sx,
-    (p.w - 1) * p.w * (2 * p.w - 1) / 6.0 AS sxx
-  FROM monthly m JOIN params p ON m.month > p.e - p.w AND m.month <= p.e
-  GROUP BY p.kind, m.pu_location_id, p.w, p.e
-),
-lines AS (
-  SELECT kind, pu_location_id, last_trips, sy, sx, w,
-    CASE WHEN w * sxx - sx * sx = 0 THEN 0.0 ELSE (w * sxy - sx * sy) / (w * sxx - sx * sx) END AS slope
-  FROM fits
-),
-fc AS (
-  SELECT kind, pu_location_id, last_trips, slope, GREATEST((sy - slope * sx) / w + slope, 0.0) AS forecast
-  FROM lines
-),
-zones AS (SELECT DISTINCT pu_location_id FROM monthly)
-SELECT z.pu_location_id,
-  printf('%04d-%02d', CAST(floor((s.last_m + 1) / 12) AS INTEGER), CAST((s.last_m + 1) % 12 + 1 AS INTEGER))
-    AS forecast_month,
-  COALESCE(a.forecast, 0.0) AS forecast_trips,
-  CAST(COALESCE(a.last_trips, 0) AS BIGINT) AS last_month_trips,
-  COALESCE(a.slope, 0.0) AS trend_per_month,
-  CASE WHEN s.last_m > s.first_m THEN
-    printf('%04d-%02d', CAST(floor(s.last_m / 12) AS INTEGER), CAST(s.last_m % 12 + 1 AS INTEGER)) END
-    AS backtest_month,
-  CASE WHEN s.last_m > s.first_m THEN COALESCE(b.forecast, 0.0) END AS backtest_forecast,
-  CASE WHEN s.last_m > s.first_m THEN CAST(COALESCE(a.last_trips, 0) AS BIGINT) END AS backtest_actual
-FROM zones z CROSS JOIN span s
-LEFT JOIN fc a ON a.kind = 'ahead' AND a.pu_location_id = z.pu_location_id
-LEFT JOIN fc b ON b.kind = 'back' AND b.pu_location_id = z.pu_location_id"""
-
-
 def fare_estimate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the fare model on the training months; one row of held-out error against the mean-fare baseline."""
     out = out_dir or new_work_dir(spark, "fare-model")

@@ -93,7 +93,7 @@ def run_monthly(
         steps.append((run_id, "rebuild", "SUCCEEDED", scheduled_time, clock(), None, message))
         rebuilt = True
     except Exception as err:
-        steps.append((run_id, "rebuild", "FAILED", scheduled_time, clock(), None, str(err)[:4000]))
+        steps.append((run_id, "rebuild", "FAILED", scheduled_time, clock(), None, str(err)))
         rebuilt = False
     if not rebuilt:
         steps.append((run_id, "quality_check", "SKIPPED", scheduled_time, None, None, None))
@@ -101,8 +101,9 @@ def run_monthly(
         try:
             message = quality_ops.quality_gate(read_fact(store))
             steps.append((run_id, "quality_check", "SUCCEEDED", scheduled_time, clock(), None, message))
-        except quality_ops.QualityGateError as err:
-            steps.append((run_id, "quality_check", "FAILED", scheduled_time, clock(), err.code, str(err)))
+        except Exception as err:
+            code = getattr(err, "code", None)
+            steps.append((run_id, "quality_check", "FAILED", scheduled_time, clock(), code, str(err)))
     append_rows(spark.createDataFrame(steps, RUN_LOG_SCHEMA), f"{store.root}/{RUN_LOG}")
     if any(s[2] == "FAILED" for s in steps):
         raise PipelineFailed(run_id, steps)

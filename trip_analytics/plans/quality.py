@@ -45,10 +45,13 @@ FROM c"""
 
 
 def bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows the gate counts as bad (see the job in ``pipeline`` that quarantines them)."""
+    """Writes the fact rows that the gate counts as bad to a quarantine table, and returns that table."""
     from trip_analytics.schemas import ZONED_TRIP_COLUMNS
+    from trip_analytics.sources.storage import TableStore, new_work_dir
 
-    return ops.bad_rows(load_fact(spark, data_dir)).select(ZONED_TRIP_COLUMNS)
+    store = TableStore(spark, new_work_dir(spark, "quarantine"))
+    store.replace("bad_rows", ops.bad_rows(load_fact(spark, data_dir)).select(ZONED_TRIP_COLUMNS))
+    return store.read("bad_rows")
 
 
 BAD_ROWS_SQL = f"""WITH {FACT_CTE}

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trip_analytics.functions import source_month
+from trip_analytics.functions.columns import source_month, wall_clock
 from trip_analytics.schemas import RAW_TRIPS_COLUMNS, TRIP_FILE_COLUMNS, TRIP_FILE_FIELDS, TRIP_FILE_SCHEMA
 
 
@@ -50,7 +50,7 @@ def read_trip_file_by_name(spark: SparkSession, path: str) -> DataFrame:
 def stamp_month(file_rows: DataFrame, month: str | Column, loaded_at: dt.datetime | Column) -> DataFrame:
     """Select the declared columns and stamp ``_source_month`` and ``_loaded_at``."""
     month_col = month if isinstance(month, Column) else F.lit(month)
-    loaded_col = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at).cast("timestamp_ntz")
+    loaded_col = loaded_at if isinstance(loaded_at, Column) else wall_clock(loaded_at)
     return file_rows.select(
         *[F.col(c) for c in TRIP_FILE_COLUMNS],
         month_col.alias("_source_month"),
@@ -73,6 +73,19 @@ def write_raw_months(rows: DataFrame, raw_location: str) -> None:
     )
 
 
+def write_delivered_files(rows: DataFrame, raw_location: str) -> None:
+    """Replace the rows of the files that ``rows`` came from (column ``_delivery``); keep all others.
+
+    A month may be delivered in any number of files: each has a folder of its own below its month's.
+    """
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_source_month", "_delivery")
+        .parquet(raw_location)
+    )
+
+
 def read_raw_table(spark: SparkSession, raw_location: str) -> DataFrame:
     """The stored raw table with its columns in declared order."""
     from trip_analytics.schemas import RAW_TRIPS_SCHEMA

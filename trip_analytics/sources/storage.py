@@ -74,6 +74,7 @@ class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self.fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -99,11 +100,12 @@ class _Fs:
             out.close()
 
     def replace(self, src: str, dst: str) -> None:
-        """Move src over dst; a rename within one folder is atomic on HDFS and local disks."""
-        if self.fs.exists(self.path(dst)):
-            self.fs.delete(self.path(dst), False)
-        if not self.fs.rename(self.path(src), self.path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
+        """Move src over dst in one step, so that a reader finds either the old or the new one."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        overwrite = self._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+        overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+        context = hadoop.FileContext.getFileContext(self.path(dst).toUri(), self.fs.getConf())
+        context.rename(self.path(src), self.path(dst), overwrite)
 
 
 class TableStore:

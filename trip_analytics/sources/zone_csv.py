@@ -24,7 +24,7 @@ FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 WELL_FORMED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
 # Each field with the comma before it (none before the first).
 FIELD_WITH_SEPARATOR = rf"(?:^|,)({FIELD})"
-INTEGER = r"^-?[0-9]{1,18}$"
+INTEGER = r"^-?[0-9]+$"
 
 
 def _unquote(f: Column) -> Column:
@@ -55,11 +55,11 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_well_formed"), "malformed_quotes")
         .when(F.size("_fields") != 4, "field_count")
-        .when(F.coalesce(~loc_text.rlike(INTEGER), F.lit(True)), "bad_location_id")
+        .when(F.coalesce(~loc_text.rlike(INTEGER), F.lit(True)) | loc_text.try_cast("bigint").isNull(), "bad_location_id")
     )
     return parsed.select(
         "line_no",
-        F.when(reason.isNull(), loc_text.cast("bigint")).alias("LocationID"),
+        F.when(reason.isNull(), loc_text.try_cast("bigint")).alias("LocationID"),
         F.when(reason.isNull(), F.get(F.col("_fields"), 1)).alias("Borough"),
         F.when(reason.isNull(), F.get(F.col("_fields"), 2)).alias("Zone"),
         F.when(reason.isNull(), F.get(F.col("_fields"), 3)).alias("service_zone"),

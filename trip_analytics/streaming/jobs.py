@@ -6,14 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from trip_analytics.functions import PROVIDER_NAMES, hour_start, is_valid_trip, source_month, valid_trip_filter
+from trip_analytics.functions.columns import wall_clock
 from trip_analytics.operators.enrich import int_trips_zoned
 from trip_analytics.operators.gold import fact_trips
-from trip_analytics.operators.joins import broadcast_if_small
 from trip_analytics.operators.staging import stg_trips, stg_zones
-from trip_analytics.schemas import FACT_COLUMNS, TRIP_FILE_COLUMNS
-from trip_analytics.sources.raw import month_file_name_check, raw_trips, stamp_month, write_raw_months
+from trip_analytics.schemas import FACT_COLUMNS, TRIP_FILE_COLUMNS, TRIP_FILE_SCHEMA
+from trip_analytics.sources.raw import month_file_name_check, raw_trips, write_delivered_files
 from trip_analytics.sources.storage import TableStore, path_exists
 from trip_analytics.streaming.files import DEFAULT_FILES_PER_BATCH, landed_trip_rows, run_until_caught_up
 
@@ -35,22 +36,21 @@ def ingest_new_files(
     checkpoint: str,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> None:
-    """Load each newly landed monthly file into the raw table once, then stop.
+    """Load each newly landed file into the raw table once, then stop.
 
-    Each batch stamps its rows with the month in their file name and the
-    batch's load time, and replaces those months in the raw table (dynamic
-    partition overwrite), so a replayed batch leaves one copy. A landing
-    folder must hold one file per month; a batch carrying two files of one
-    month fails rather than letting one replace the other.
+    Rows are stamped with the month in their file's name and the batch's load
+    time, and stored by the file that delivered them. A replayed batch replaces
+    its own rows only, so a month may come in any number of files.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        month = month_file_name_check(source_month("source_file"))
-        files_per_month = batch.groupBy(month.alias("m")).agg(F.count_distinct("source_file").alias("files"))
-        if files_per_month.filter(F.col("files") > 1).limit(1).count():
-            raise ValueError("a landing batch holds two files for one month; land one file per month")
-        loaded_at = F.lit(dt.datetime.now()).cast("timestamp_ntz")
-        write_raw_months(stamp_month(batch, month, loaded_at), raw_location)
+        stamped = batch.select(
+            *TRIP_FILE_COLUMNS,
+            month_file_name_check(source_month("source_file")).alias("_source_month"),
+            wall_clock(dt.datetime.now()).alias("_loaded_at"),
+            "_delivery",
+        )
+        write_delivered_files(stamped, raw_location)
 
     stream = landed_trip_rows(spark, landing, files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint))
@@ -91,7 +91,7 @@ def file_quality_metrics(rows: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     A zone counts as matched when the lookup has a row for its id with a
     non-NULL Borough. The matched ids are a small, size-checked broadcast.
     """
-    matched = broadcast_if_small(
+    matched = (
         zone_lookup.filter(F.col("Borough").isNotNull()).select(F.col("LocationID").alias("_matched_id")).distinct()
     )
     pu = matched.select(F.col("_matched_id").alias("_pu_matched"))
@@ -116,10 +116,9 @@ def stream_file_quality_metrics(
     spark: SparkSession, landing: str, zone_lookup: DataFrame, metrics_location: str, checkpoint: str,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> None:
-    """Write one metrics row per landed file as it arrives, before it reaches gold.
+    """Write the metrics of each batch's files as they arrive, before they reach gold.
 
-    A file is never split across micro-batches, so grouping each batch by file
-    gives each file's complete metrics.
+    A month's part files can come in several batches; ``read_file_quality_metrics`` adds them up.
     """
 
     def measure(batch: DataFrame, batch_id: int) -> None:
@@ -129,27 +128,32 @@ def stream_file_quality_metrics(
     run_until_caught_up(stream.writeStream.foreachBatch(measure).option("checkpointLocation", checkpoint))
 
 
+def read_file_quality_metrics(spark: SparkSession, metrics_location: str) -> DataFrame:
+    """One row per monthly file, over all batches."""
+    counts = ["raw_rows", "rejected_rows", "unmapped_provider_rows", "unmatched_pickup_rows", "unmatched_dropoff_rows"]
+    rows = read_batches(spark, metrics_location)
+    return rows.groupBy("source_file", "_source_month").agg(*(F.sum(c).alias(c) for c in counts))
+
+
 def stream_dedup_trips(
     spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> None:
     """Stream trip rows keeping each distinct record once.
 
-    Rows that repeat share their ``source_file``, so repeats can only come from
-    the same file, which arrives whole in one batch: each batch drops its own
-    repeats, and the rows already stored for the batch's files (earlier batches
-    only) are the seen-row state it is checked against. The state read per
-    batch is therefore bounded by the batch's own files, not by everything seen.
+    Rows that repeat share their ``source_file``. The output is stored by that
+    name, so a batch is checked against what earlier batches kept of its own
+    files, not against everything seen.
     """
     columns = TRIP_FILE_COLUMNS + ["source_file"]
+    schema = StructType([*TRIP_FILE_SCHEMA, StructField("source_file", StringType()), StructField(BATCH_COLUMN, LongType())])
 
     def dedup(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*columns).dropDuplicates()
         if path_exists(spark, output):
-            seen = spark.read.parquet(output).filter(F.col(BATCH_COLUMN) != batch_id)
-            files = broadcast_if_small(fresh.select("source_file").distinct())
-            earlier = seen.join(files, "source_file", "left_semi").select(*columns)
+            seen = spark.read.schema(schema).parquet(output).filter(F.col(BATCH_COLUMN) != batch_id)
+            earlier = seen.join(fresh.select("source_file").distinct(), "source_file", "left_semi").select(*columns)
             fresh = fresh.subtract(earlier)
-        _write_batch(fresh, output, batch_id)
+        _write_batch(fresh, output, batch_id, partition_by=["source_file"])
 
     stream = landed_trip_rows(spark, landing, files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(dedup).option("checkpointLocation", checkpoint))
