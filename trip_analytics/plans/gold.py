@@ -14,18 +14,7 @@ from pyspark.sql import functions as F
 from trip_analytics.operators import dashboards as dash_ops
 from trip_analytics.operators.gold import dim_date, dim_providers, dim_zones
 from trip_analytics.operators.staging import rejected_trips as rejected_rows
-from trip_analytics.plans.common import (
-    CALENDAR_CTE,
-    FACT_COLUMN_LIST,
-    FACT_CTE,
-    RAW_CTE,
-    STAGED_CTE,
-    load_fact,
-    load_raw,
-    load_staged,
-    load_zoned,
-    load_zones,
-)
+from trip_analytics.plans.common import RAW_CTE, load_fact, load_raw, load_staged, load_zoned, load_zones
 from trip_analytics.sources.gold import (
     ZONES_TABLE,
     publish_dim,
@@ -48,10 +37,6 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_staged(spark, data_dir)
 
 
-STAGE_TRIPS_SQL = f"""WITH {STAGED_CTE}
-SELECT * FROM staged"""
-
-
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw rows staging rejects, each with its first failing test, to a quarantine table."""
     store = _store(spark, "quarantine")
@@ -84,10 +69,6 @@ def zone_enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_zoned(spark, data_dir)
 
 
-ZONE_ENRICHED_TRIPS_SQL = f"""WITH {FACT_CTE}
-SELECT {FACT_COLUMN_LIST} FROM fact"""
-
-
 def build_fact_trips(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Publish the fact ordered by pickup time, split by pickup date, and read it back."""
     store = _store(spark, "gold")
@@ -95,19 +76,11 @@ def build_fact_trips(spark: SparkSession, data_dir: str, files: int | None = Non
     return read_fact(store)
 
 
-BUILD_FACT_TRIPS_SQL = f"""WITH {FACT_CTE}
-SELECT {FACT_COLUMN_LIST}, pickup_date FROM fact"""
-
-
 def build_dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct licence and provider name pairs among valid trips."""
     return dim_providers(load_staged(spark, data_dir))
 
 
-BUILD_DIM_PROVIDERS_SQL = f"""WITH {STAGED_CTE}
-SELECT DISTINCT hvfhs_license_num, provider_name FROM staged"""
-
-
 def build_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the zone dimension, a snapshot of the staged lookup, and read it back."""
     store = _store(spark, "gold")
@@ -118,18 +91,6 @@ def build_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_DIM_ZONES_SQL = STAGE_ZONES_SQL
 
 
-def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension: 2,600 days from 2019-01-01 with weekday and weekend flags."""
-    return dim_date(spark)
-
-
-BUILD_DIM_DATE_SQL = """SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year,
-  CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
-  CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%a') AS day_name,
-  dayofweek(d) IN (0, 6) AS is_weekend
-FROM (SELECT DATE '2019-01-01' + CAST(i AS INTEGER) AS d FROM range(2600) r(i))"""
-
-
 def one_day_pickups(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Every stored fact row picked up on ``day``; only that date's files are scanned."""
     store = _store(spark, "gold")
@@ -137,10 +98,6 @@ def one_day_pickups(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_D
     return read_fact(store).filter(F.col("pickup_date") == F.lit(day))
 
 
-ONE_DAY_PICKUPS_SQL = f"""WITH {FACT_CTE}
-SELECT {FACT_COLUMN_LIST}, pickup_date FROM fact WHERE pickup_date = DATE '{DEFAULT_DAY.isoformat()}'"""
-
-
 def star_join_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact related to its provider, zone and date dimensions."""
     zones = load_zones(spark, data_dir)
@@ -150,16 +107,3 @@ def star_join_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         dim_zones(zones),
         dim_date(spark),
     )
-
-
-STAR_JOIN_TRIPS_SQL = f"""WITH {FACT_CTE}, {CALENDAR_CTE},
-providers AS (SELECT DISTINCT hvfhs_license_num, provider_name FROM staged)
-SELECT f.hvfhs_license_num, f.provider_name, f.pickup_datetime, f.pu_location_id, f.do_location_id,
-  f.base_passenger_fare, f.driver_pay, f.pickup_date,
-  pz.service_zone AS pickup_service_zone, dz.service_zone AS dropoff_service_zone,
-  c.day_of_week, c.day_name, c.is_weekend
-FROM fact f
-LEFT JOIN providers p ON f.hvfhs_license_num = p.hvfhs_license_num
-LEFT JOIN zone_lookup pz ON f.pu_location_id = pz.LocationID
-LEFT JOIN zone_lookup dz ON f.do_location_id = dz.LocationID
-LEFT JOIN calendar c ON f.pickup_date = c.date_key"""

@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trip_analytics.operators import profiling
 from trip_analytics.operators import quality as ops
-from trip_analytics.plans.common import FACT_COLUMN_LIST, FACT_CTE, RAW_CTE, load_fact, load_raw, sql_pct
+from trip_analytics.plans.common import RAW_CTE, load_fact, load_raw, sql_pct
 from trip_analytics.schemas import TRIP_FILE_COLUMNS
 
-_BAD_SQL = (
-    "(dropoff_datetime <= pickup_datetime OR provider_name IS NULL "
-    "OR pickup_borough IS NULL OR dropoff_borough IS NULL)"
-)
-
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the post-rebuild gate and report its outcome as one row.
@@ -33,17 +27,6 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-QUALITY_GATE_SQL = f"""WITH {FACT_CTE}, c AS (
-  SELECT COUNT(*) FILTER (WHERE {_BAD_SQL}) AS bad_rows, COUNT(*) AS total_rows FROM fact
-)
-SELECT bad_rows = 0 AS passed, bad_rows, total_rows,
-  CASE WHEN bad_rows > 0 THEN -20001 END AS error_code,
-  CASE WHEN bad_rows = 0 THEN 'All quality checks passed, 0 bad rows out of ' || CAST(total_rows AS VARCHAR)
-    ELSE 'Quality check failed: ' || CAST(bad_rows AS VARCHAR) || ' bad rows out of ' || CAST(total_rows AS VARCHAR)
-  END AS message
-FROM c"""
-
-
 def bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the fact rows that the gate counts as bad to a quarantine table, and returns that table."""
     from trip_analytics.schemas import ZONED_TRIP_COLUMNS
@@ -54,51 +37,26 @@ def bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("bad_rows")
 
 
-BAD_ROWS_SQL = f"""WITH {FACT_CTE}
-SELECT {FACT_COLUMN_LIST} FROM fact WHERE {_BAD_SQL}"""
-
-
 def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose dropoff is not after pickup, in the fact and in the raw table."""
     return ops.check_time_order(load_fact(spark, data_dir), load_raw(spark, data_dir))
 
 
-CHECK_TIME_ORDER_SQL = f"""WITH {FACT_CTE}
-SELECT (SELECT COUNT(*) FROM fact WHERE dropoff_datetime <= pickup_datetime) AS fact_bad_time_order,
-  (SELECT COUNT(*) FROM raw WHERE dropoff_datetime <= pickup_datetime) AS raw_bad_time_order"""
-
-
 def check_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact trips whose licence maps to no known provider."""
     return ops.check_providers(load_fact(spark, data_dir))
 
 
-CHECK_PROVIDERS_SQL = f"""WITH {FACT_CTE}
-SELECT COUNT(*) FILTER (WHERE provider_name IS NULL) AS unmapped_providers FROM fact"""
-
-
 def check_zone_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact trips whose pickup or dropoff borough is missing."""
     return ops.check_zone_integrity(load_fact(spark, data_dir))
 
 
-CHECK_ZONE_INTEGRITY_SQL = f"""WITH {FACT_CTE}
-SELECT COUNT(*) AS total_rows,
-  CAST(SUM(CASE WHEN pickup_borough IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unmatched_pickup_zone,
-  CAST(SUM(CASE WHEN dropoff_borough IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unmatched_dropoff_zone
-FROM fact"""
-
-
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw table and the fact, and their difference."""
     return ops.reconcile_rows(load_raw(spark, data_dir), load_fact(spark, data_dir))
 
 
-RECONCILE_ROWS_SQL = f"""WITH {FACT_CTE}
-SELECT (SELECT COUNT(*) FROM raw) AS raw_rows, (SELECT COUNT(*) FROM fact) AS gold_rows,
-  (SELECT COUNT(*) FROM raw) - (SELECT COUNT(*) FROM fact) AS rows_filtered"""
-
-
 def reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows the staging validity filter removes."""
     return ops.reject_rate(load_raw(spark, data_dir))
@@ -119,25 +77,11 @@ def zone_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.zone_match_rate(load_fact(spark, data_dir))
 
 
-ZONE_MATCH_RATE_SQL = f"""WITH {FACT_CTE}
-SELECT {sql_pct('COUNT(pickup_borough)', 'COUNT(*)', 6)} AS pickup_match_pct,
-  {sql_pct('COUNT(dropoff_borough)', 'COUNT(*)', 6)} AS dropoff_match_pct
-FROM fact"""
-
-
 def placeholder_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of fact trips that start or end in a placeholder zone."""
     return ops.placeholder_share(load_fact(spark, data_dir))
 
 
-PLACEHOLDER_SHARE_SQL = f"""WITH {FACT_CTE}, c AS (
-  SELECT COUNT(*) AS trips,
-    COUNT(*) FILTER (WHERE pu_location_id IN (264, 265) OR do_location_id IN (264, 265)) AS placeholder_trips
-  FROM fact
-)
-SELECT trips, placeholder_trips, {sql_pct('placeholder_trips', 'trips', 6)} AS placeholder_pct FROM c"""
-
-
 def raw_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip rows per source month, in month order."""
     return profiling.raw_rows_by_month(load_raw(spark, data_dir))
@@ -185,5 +129,3 @@ SELECT _source_month, CAST(SUM(copies) AS BIGINT) AS rows, COUNT(*) AS distinct_
   CAST(SUM(copies) - COUNT(*) AS BIGINT) AS extra_copies,
   COUNT(*) FILTER (WHERE copies > 1) AS repeated_groups
 FROM g GROUP BY 1"""
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

@@ -6,16 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trip_analytics.operators import reports as ops
 from trip_analytics.operators.gold import dim_date
-from trip_analytics.plans.common import (
-    CALENDAR_CTE,
-    FACT_CTE,
-    VALID_RAW_CTE,
-    load_fact,
-    load_valid_raw,
-    load_zones,
-    sql_pct,
-    sql_round,
-)
+from trip_analytics.plans.common import VALID_RAW_CTE, load_fact, load_valid_raw, load_zones, sql_pct
 
 
 def borough_provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,92 +14,36 @@ def borough_provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.borough_provider_summary(load_fact(spark, data_dir))
 
 
-BOROUGH_PROVIDER_SUMMARY_SQL = f"""WITH {FACT_CTE}
-SELECT pickup_borough, provider_name, COUNT(*) AS trips,
-  {sql_round('AVG(driver_pay)', 2)} AS avg_driver_pay,
-  {sql_round('AVG(base_passenger_fare)', 2)} AS avg_fare,
-  {sql_round('AVG(tips)', 2)} AS avg_tip
-FROM fact WHERE pickup_borough IS NOT NULL
-GROUP BY pickup_borough, provider_name
-ORDER BY pickup_borough, trips DESC, provider_name NULLS LAST"""
-
-
 def provider_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's percent of all fact trips."""
     return ops.provider_market_share(load_fact(spark, data_dir))
 
 
-PROVIDER_MARKET_SHARE_SQL = f"""WITH {FACT_CTE}
-SELECT provider_name, COUNT(*) AS trips,
-  {sql_pct('COUNT(*)', 'SUM(COUNT(*)) OVER ()', 1)} AS pct_market_share
-FROM fact GROUP BY provider_name
-ORDER BY trips DESC, provider_name NULLS LAST"""
-
-
 def driver_pay_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean driver pay against mean base fare per provider, and pay as a percent of fare."""
     return ops.driver_pay_ratio(load_fact(spark, data_dir))
 
 
-DRIVER_PAY_RATIO_SQL = f"""WITH {FACT_CTE}
-SELECT provider_name,
-  {sql_round('AVG(driver_pay)', 2)} AS avg_driver_pay,
-  {sql_round('AVG(base_passenger_fare)', 2)} AS avg_base_fare,
-  {sql_pct('AVG(driver_pay)', 'AVG(base_passenger_fare)', 1)} AS driver_pay_pct_of_fare
-FROM fact GROUP BY provider_name ORDER BY provider_name NULLS LAST"""
-
-
 def airport_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and mean distance by provider and airport flag."""
     return ops.airport_patterns(load_fact(spark, data_dir))
 
 
-AIRPORT_PATTERNS_SQL = f"""WITH {FACT_CTE}
-SELECT provider_name, is_airport_trip, COUNT(*) AS trips,
-  {sql_round('AVG(base_passenger_fare)', 2)} AS avg_fare,
-  {sql_round('AVG(trip_miles)', 2)} AS avg_miles
-FROM fact GROUP BY provider_name, is_airport_trip
-ORDER BY provider_name NULLS LAST, is_airport_trip"""
-
-
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup zone per clock hour."""
     return ops.hourly_zone_demand(load_fact(spark, data_dir))
 
 
-HOURLY_ZONE_DEMAND_SQL = f"""WITH {FACT_CTE}
-SELECT pu_location_id, date_trunc('hour', pickup_datetime) AS hour_start, COUNT(*) AS trips
-FROM fact GROUP BY 1, 2"""
-
-
 def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean duration for every pickup and dropoff zone pair."""
     return ops.zone_pair_flows(load_fact(spark, data_dir))
 
 
-ZONE_PAIR_FLOWS_SQL = f"""WITH {FACT_CTE}
-SELECT pu_location_id, do_location_id, COUNT(*) AS trips,
-  {sql_round('SUM(COALESCE(base_passenger_fare, 0))', 2)} AS revenue,
-  AVG(trip_duration_min) AS avg_duration_min
-FROM fact GROUP BY 1, 2"""
-
-
 def shared_ride_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often requested shared rides were matched, per provider and source month."""
     return ops.shared_ride_match_rate(load_fact(spark, data_dir))
 
 
-SHARED_RIDE_MATCH_RATE_SQL = f"""WITH {FACT_CTE}, g AS (
-  SELECT _source_month, provider_name,
-    COUNT(*) FILTER (WHERE is_shared_requested) AS shared_requested,
-    COUNT(*) FILTER (WHERE is_shared_requested AND is_shared_matched) AS shared_matched
-  FROM fact GROUP BY 1, 2
-)
-SELECT _source_month, provider_name, shared_requested, shared_matched,
-  {sql_pct('shared_matched', 'shared_requested', 1)} AS match_pct
-FROM g"""
-
-
 def wav_fulfilment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often wheelchair-accessible requests were met, per provider, from the raw flags."""
     return ops.wav_fulfilment_rate(load_valid_raw(spark, data_dir))
@@ -144,192 +79,61 @@ def tip_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tip_rate_summary(load_fact(spark, data_dir))
 
 
-TIP_RATE_SUMMARY_SQL = f"""WITH {FACT_CTE}, g AS (
-  SELECT provider_name, pickup_borough, COUNT(*) AS trips,
-    COUNT(*) FILTER (WHERE tips > 0) AS tipped_trips,
-    AVG(tips) FILTER (WHERE tips > 0) AS avg_tip
-  FROM fact GROUP BY 1, 2
-)
-SELECT provider_name, pickup_borough, trips, tipped_trips,
-  {sql_pct('tipped_trips', 'trips', 1)} AS tipped_pct,
-  {sql_round('avg_tip', 2)} AS avg_tip_when_tipped
-FROM g"""
-
-
 def base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, licences seen and first and last pickup per dispatching base."""
     return ops.base_activity(load_fact(spark, data_dir))
 
 
-BASE_ACTIVITY_SQL = f"""WITH {FACT_CTE}
-SELECT dispatching_base_num, COUNT(*) AS trips, COUNT(DISTINCT hvfhs_license_num) AS licences,
-  MIN(pickup_datetime) AS first_pickup, MAX(pickup_datetime) AS last_pickup
-FROM fact GROUP BY 1"""
-
-
 def driver_pay_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of driver pay as a share of base fare, per provider, in tenths."""
     return ops.driver_pay_ratio_histogram(load_fact(spark, data_dir))
 
 
-DRIVER_PAY_RATIO_HISTOGRAM_SQL = f"""WITH {FACT_CTE}
-SELECT provider_name,
-  CAST(LEAST(GREATEST(floor(10.0 * driver_pay / base_passenger_fare), -1), 20) AS INTEGER) AS bucket,
-  COUNT(*) AS trips
-FROM fact WHERE base_passenger_fare > 0 AND driver_pay IS NOT NULL
-GROUP BY 1, 2"""
-
-
 def fare_components_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of each money column per source month."""
     return ops.fare_components_by_month(load_fact(spark, data_dir))
 
 
-FARE_COMPONENTS_BY_MONTH_SQL = f"""WITH {FACT_CTE}
-SELECT _source_month, COUNT(*) AS trips,
-  {sql_round('SUM(COALESCE(base_passenger_fare, 0))', 2)} AS base_fare,
-  {sql_round('SUM(COALESCE(tolls, 0))', 2)} AS tolls,
-  {sql_round('SUM(COALESCE(bcf, 0))', 2)} AS bcf,
-  {sql_round('SUM(COALESCE(sales_tax, 0))', 2)} AS sales_tax,
-  {sql_round('SUM(COALESCE(congestion_surcharge, 0))', 2)} AS congestion_surcharge,
-  {sql_round('SUM(COALESCE(tips, 0))', 2)} AS tips,
-  {sql_round('SUM(COALESCE(driver_pay, 0))', 2)} AS driver_pay,
-  COUNT(*) FILTER (WHERE is_airport_trip) AS airport_trips
-FROM fact GROUP BY 1"""
-
-
 def airport_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic to and from each airport zone by provider."""
     return ops.airport_zone_traffic(load_fact(spark, data_dir), load_zones(spark, data_dir))
 
 
-AIRPORT_ZONE_TRAFFIC_SQL = f"""WITH {FACT_CTE},
-airports AS (SELECT DISTINCT LocationID FROM zone_lookup WHERE service_zone = 'Airports'),
-ends AS (
-  SELECT pu_location_id AS location_id, 'pickup' AS direction, provider_name, base_passenger_fare FROM fact
-  UNION ALL
-  SELECT do_location_id, 'dropoff', provider_name, base_passenger_fare FROM fact
-)
-SELECT location_id, direction, provider_name, COUNT(*) AS trips,
-  {sql_round('AVG(base_passenger_fare)', 2)} AS avg_fare
-FROM ends WHERE location_id IN (SELECT LocationID FROM airports)
-GROUP BY 1, 2, 3"""
-
-
 def weekend_borough_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend against weekday trips, fare and duration per pickup borough."""
     return ops.weekend_borough_profile(load_fact(spark, data_dir), dim_date(spark))
 
 
-WEEKEND_BOROUGH_PROFILE_SQL = f"""WITH {FACT_CTE}, {CALENDAR_CTE}
-SELECT f.pickup_borough, c.is_weekend, COUNT(*) AS trips,
-  {sql_round('AVG(f.base_passenger_fare)', 2)} AS avg_fare,
-  {sql_round('AVG(f.trip_duration_min)', 2)} AS avg_duration_min
-FROM fact f LEFT JOIN calendar c ON f.pickup_date = c.date_key
-WHERE f.pickup_borough IS NOT NULL
-GROUP BY 1, 2"""
-
-
 def trip_time_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider-reported trip_time against the timestamp duration, per provider and source month."""
     return ops.trip_time_discrepancy(load_fact(spark, data_dir))
 
 
-TRIP_TIME_DISCREPANCY_SQL = f"""WITH {FACT_CTE}, d AS (
-  SELECT _source_month, provider_name,
-    trip_time - date_diff('second', pickup_datetime, dropoff_datetime) AS diff_sec
-  FROM fact WHERE trip_time IS NOT NULL
-)
-SELECT _source_month, provider_name, COUNT(*) AS rows,
-  COUNT(*) FILTER (WHERE diff_sec <> 0) AS mismatched,
-  AVG(abs(diff_sec)) AS avg_abs_diff_sec
-FROM d GROUP BY 1, 2"""
-
-
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean fare by pickup weekday."""
     return ops.trips_by_weekday(load_fact(spark, data_dir), dim_date(spark))
 
 
-TRIPS_BY_WEEKDAY_SQL = f"""WITH {FACT_CTE}, {CALENDAR_CTE}
-SELECT c.day_of_week, c.day_name, c.is_weekend, COUNT(*) AS trips,
-  {sql_round('SUM(COALESCE(f.base_passenger_fare, 0))', 2)} AS revenue,
-  {sql_round('AVG(f.base_passenger_fare)', 2)} AS avg_fare
-FROM fact f LEFT JOIN calendar c ON f.pickup_date = c.date_key
-GROUP BY 1, 2, 3 ORDER BY 1 NULLS LAST"""
-
-
 def service_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and money by pickup service zone."""
     return ops.service_zone_summary(load_fact(spark, data_dir), load_zones(spark, data_dir))
 
 
-SERVICE_ZONE_SUMMARY_SQL = f"""WITH {FACT_CTE}
-SELECT z.service_zone, COUNT(*) AS trips,
-  {sql_round('SUM(COALESCE(f.base_passenger_fare, 0))', 2)} AS revenue,
-  {sql_round('SUM(COALESCE(f.driver_pay, 0))', 2)} AS driver_pay_total,
-  {sql_round('AVG(f.base_passenger_fare)', 2)} AS avg_fare
-FROM fact f LEFT JOIN zone_lookup z ON f.pu_location_id = z.LocationID
-GROUP BY 1"""
-
-
 def monthly_provider_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of trips within each source month."""
     return ops.monthly_provider_share(load_fact(spark, data_dir))
 
 
-MONTHLY_PROVIDER_SHARE_SQL = f"""WITH {FACT_CTE}
-SELECT _source_month, provider_name, COUNT(*) AS trips,
-  {sql_pct('COUNT(*)', 'SUM(COUNT(*)) OVER (PARTITION BY _source_month)', 1)} AS pct_of_month
-FROM fact GROUP BY 1, 2"""
-
-
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per source month with the change from the previous month."""
     return ops.month_over_month_growth(load_fact(spark, data_dir))
 
 
-MONTH_OVER_MONTH_GROWTH_SQL = f"""WITH {FACT_CTE}, m AS (
-  SELECT _source_month, COUNT(*) AS trips,
-    {sql_round('SUM(COALESCE(base_passenger_fare, 0))', 2)} AS revenue
-  FROM fact GROUP BY 1
-), p AS (
-  SELECT *, LAG(trips) OVER (ORDER BY _source_month) AS prev_trips FROM m
-)
-SELECT _source_month, trips, revenue, prev_trips,
-  {sql_pct('trips - prev_trips', 'prev_trips', 1)} AS trips_growth_pct
-FROM p ORDER BY _source_month"""
-
-
 def rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pickups per borough with a trailing seven-day total."""
     return ops.rolling_7day_trips(load_fact(spark, data_dir))
 
 
-ROLLING_7DAY_TRIPS_SQL = f"""WITH {FACT_CTE}, d AS (
-  SELECT pickup_borough, pickup_date, COUNT(*) AS trips
-  FROM fact WHERE pickup_borough IS NOT NULL GROUP BY 1, 2
-)
-SELECT pickup_borough, pickup_date, trips,
-  CAST(SUM(trips) OVER (PARTITION BY pickup_borough ORDER BY pickup_date
-    RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS trips_7d
-FROM d"""
-
-
 def zone_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones ranked by revenue within each pickup borough, top five ranks."""
     return ops.zone_revenue_rank(load_fact(spark, data_dir))
-
-
-ZONE_REVENUE_RANK_SQL = f"""WITH {FACT_CTE}, g AS (
-  SELECT pickup_borough, pu_location_id, pickup_zone, COUNT(*) AS trips,
-    SUM(COALESCE(base_passenger_fare, 0)) AS revenue
-  FROM fact
-  WHERE pu_location_id NOT IN (264, 265) AND pickup_borough IS NOT NULL AND pickup_zone IS NOT NULL
-  GROUP BY 1, 2, 3
-), r AS (
-  SELECT *, CAST(RANK() OVER (PARTITION BY pickup_borough ORDER BY revenue DESC) AS INTEGER) AS rank_in_borough
-  FROM g
-)
-SELECT pickup_borough, pu_location_id, pickup_zone, trips, {sql_round('revenue', 2)} AS revenue, rank_in_borough
-FROM r WHERE rank_in_borough <= 5"""
