@@ -21,14 +21,15 @@ from trip_analytics.llm.lexicon import Lexicon, build
 from trip_analytics.llm.tokenizer import default_tokenizer, load_tokenizer, pieces, read_tokenizer
 from trip_analytics.llm.words import slices
 
-#: Words that the lexicon holds. Others are merged when they are met, so it sets the speed, never the result.
-LEXICON_WORDS = 200_000
+#: A piece is in the lexicon if it makes up one in so many of all pieces, so there are never more than that.
+#: Others are merged when they are met: this sets the speed, never the result.
+LEXICON_SHARE = 2_000_000
 #: Pieces whose ids a task remembers; beyond that it starts to remember anew.
 _REMEMBERED = 400_000
 
 
-def frequent_pieces(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent blank-separated pieces of the one string column of ``texts``, counted over all rows."""
+def frequent_pieces(texts: DataFrame, share: int = LEXICON_SHARE) -> list[str]:
+    """The pieces between blanks that make up one in ``share`` of all or more, counted over all rows of the one string column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -41,9 +42,11 @@ def frequent_pieces(texts: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
                     seen = Counter()
         yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
 
-    counts = texts.select(F.coalesce(texts[0], F.lit("")).alias("text")).mapInArrow(count, "piece string, n long")
-    top = counts.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(limit)
-    return [row.piece for row in top.select("piece").collect()]
+    source = texts.select(F.coalesce(texts[0], F.lit("")).alias("text"))
+    blanks = F.length("text") - F.length(F.translate("text", " \n", ""))
+    total = source.agg(F.sum(blanks + 1)).first()[0] or 0
+    counts = source.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return [row.piece for row in counts.where(F.col("n") * share >= total).select("piece").collect()]
 
 
 class WordEncoder:
@@ -98,7 +101,7 @@ def _gather(flat: np.ndarray, first: np.ndarray, which: np.ndarray) -> tuple[np.
     return flat[np.repeat(first[which] - start[:-1], size) + np.arange(start[-1])], start
 
 
-def encoder(texts: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS):
+def encoder(texts: DataFrame, tokenizer_file: str, lexicon_share: int = LEXICON_SHARE):
     """A column function from text to token ids, with a lexicon of the frequent words of ``texts``.
 
     The ids are those of the ``tokenizers`` library without added special
@@ -107,7 +110,7 @@ def encoder(texts: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_
     """
     spark = texts.sparkSession
     source = read_tokenizer(tokenizer_file)
-    name = publish_lexicon(spark, source, frequent_pieces(texts, lexicon_words))
+    name = publish_lexicon(spark, source, frequent_pieces(texts, lexicon_share))
     model = spark.sparkContext.broadcast(source)
 
     @F.arrow_udf("array<int>")
