@@ -8,6 +8,8 @@ pairs that can't overlap enough.
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -237,6 +239,17 @@ def _open_groups(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent:
     return met.repartition("group").sortWithinPartitions("group").mapInArrow(_leave_out(percent), "group long, set long").distinct()
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the files of shuffles that nothing needs any more; it does so when the driver collects garbage.
+
+    The first round frees the plans, the second the shuffles that they held.
+    """
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, n_shingles, component_id`` for each row of ``docs`` with an id.
 
@@ -255,15 +268,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: st
 
     one_each = described.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     shared = cut_lineage(shared.join(one_each.select("set", "n"), "set"))
+    _release_shuffles(docs.sparkSession)
     wanted = shared.select("set").distinct().join(one_each, "set")
     elements = F.arrow_udf(_shingles(shingle), "binary")
     sets = cut_lineage(source.join(wanted.select("id", "set"), "id").select("set", elements("text").alias("elements")))
+    _release_shuffles(docs.sparkSession)
 
     links = cut_lineage(_links(_star_groups(shared), sets, percent))
+    _release_shuffles(docs.sparkSession)
     roots = connected_components(links)
     rest = cut_lineage(_links(_open_groups(shared, roots, sets, percent), sets, percent))
     if not rest.isEmpty():
         roots = connected_components(links.unionAll(rest))
+    _release_shuffles(docs.sparkSession)
 
     placed = described.join(roots, described.set == roots.node, "left")
     placed = placed.select("id", "n", F.when(F.col("n") > 0, F.coalesce("root", "set")).alias("root"))
