@@ -23,9 +23,11 @@ from trip_analytics.llm.words import slices
 
 #: A piece is in the lexicon if it makes up one in so many of all pieces, so there are never more than that.
 #: Others are merged when they are met: this sets the speed, never the result.
-LEXICON_SHARE = 2_000_000
+LEXICON_SHARE = 5_000_000
 #: Pieces whose ids a task remembers; beyond that it starts to remember anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
+#: Bytes of text that are encoded at once; each word of them is an object for that time.
+_PART_BYTES = 1 << 20
 
 
 def frequent_pieces(texts: DataFrame, share: int = LEXICON_SHARE) -> list[str]:
@@ -34,7 +36,7 @@ def frequent_pieces(texts: DataFrame, share: int = LEXICON_SHARE) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), _PART_BYTES):
                 for text in part.to_pylist():
                     seen.update(pieces(text))
                 if len(seen) > _REMEMBERED:
@@ -65,6 +67,23 @@ class WordEncoder:
         normal = self.tokenizer.normalizer.normalize_str(piece)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def words_of_all(self, texts: list[str]) -> list[list[str]]:
+        """``words`` of each piece. Plain pieces go through the tokenizer's steps together, which saves most of the time."""
+        plain = [k for k, text in enumerate(texts) if text and "<" not in text and text.split() == [text]]
+        normal = self.tokenizer.normalizer.normalize_str(" ".join([texts[k] for k in plain]))
+        if normal.count(" ") != max(len(plain) - 1, 0):
+            return [self.words(text) for text in texts]
+        found: list[list[str] | None] = [None] * len(texts)
+        for k in plain:
+            found[k] = []
+        ends = iter(np.cumsum([len(part) + 1 for part in normal.split(" ")]).tolist())
+        own, end = iter(plain), 0
+        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+            while start >= end:
+                k, end = next(own), next(ends)
+            found[k].append(word)
+        return [self.words(text) if words is None else words for text, words in zip(texts, found, strict=True)]
+
     def merged(self, word: str) -> list[int]:
         if word[0] == "\0":
             return [self.special[word[1:]]]
@@ -72,7 +91,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each piece."""
-        split = [self.words(text) for text in texts]
+        split = self.words_of_all(texts)
         distinct = list(set().union(*split))
         ids: dict[str, list[int]] = {}
         if self.lexicon and distinct:
@@ -120,7 +139,7 @@ def encoder(texts: DataFrame, tokenizer_file: str, lexicon_share: int = LEXICON_
         flat, first = np.zeros(0, np.int32), np.zeros(1, np.int64)
         for batch in column:
             done = []
-            for part in slices(batch):
+            for part in slices(batch, _PART_BYTES):
                 split = [pieces(text) for text in part.to_pylist()]
                 if len(known) > _REMEMBERED:
                     known, flat, first = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)

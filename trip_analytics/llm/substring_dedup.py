@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trip_analytics.llm.words import packed, rows_of, runs, slices, split_words, windows
 
 #: Bytes of text whose suffixes make a group; a suffix takes about three times its share while sorted.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 _NODES = "part long, digests binary, ids binary, places binary"
 _FOUND = "id long, places binary"
 
