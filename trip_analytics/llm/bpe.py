@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,97 +17,87 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from trip_analytics.llm.lexicon import Lexicon, build
-from trip_analytics.llm.tokenizer import default_tokenizer, load_tokenizer, pieces, read_tokenizer
+from trip_analytics.llm.tokenizer import default_tokenizer, load_tokenizer, read_tokenizer
 from trip_analytics.llm.words import slices
+from trip_analytics.sources.storage import cut_lineage
 
-#: A piece is in the lexicon if it makes up one in so many of all pieces, so there are never more than that.
+#: A piece of text gets into the lexicon if it makes up one in so many of all pieces, so there are never more than that.
 #: Others are merged when they are met: this sets the speed, never the result.
-LEXICON_SHARE = 5_000_000
-#: Pieces whose ids a task remembers; beyond that it starts to remember anew.
-_REMEMBERED = 300_000
-#: Bytes of text that are encoded at once; each word of them is an object for that time.
-_PART_BYTES = 1 << 20
+LEXICON_SHARE = 1_000_000
+#: Bytes of text that are encoded at once.
+_PART_BYTES = 8 << 20
+
+
+def _pieces(text: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces between blanks and line ends, which no token spans, and where each row's pieces start."""
+    split = pc.split_pattern(pc.replace_substring(text, "\n", " "), " ")
+    return split.flatten().dictionary_encode(), np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
 
 
 def frequent_pieces(texts: DataFrame, share: int = LEXICON_SHARE) -> list[str]:
-    """The pieces between blanks that make up one in ``share`` of all or more, counted over all rows of the one string column."""
+    """The pieces that make up one in ``share`` of all or more, over all rows of the one string column.
+
+    A piece that common is so in some part of the texts too. Parts in which it is
+    rarer don't count towards it, so the many rare pieces are never shuffled.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
         for batch in batches:
-            for part in slices(batch.column(0), _PART_BYTES):
-                for text in part.to_pylist():
-                    seen.update(pieces(text))
-                if len(seen) > _REMEMBERED:
-                    yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
-                    seen = Counter()
-        yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
+            for part in slices(batch.column(0), 4 * _PART_BYTES):
+                found, _ = _pieces(part)
+                n = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+                common = np.flatnonzero(n * share >= len(found))
+                piece = pa.concat_arrays([found.dictionary.take(pa.array(common)), pa.nulls(1, pa.string())])
+                yield pa.record_batch([piece, pa.array([*n[common], len(found)], pa.int64())], ["piece", "n"])
 
     source = texts.select(F.coalesce(texts[0], F.lit("")).alias("text"))
-    blanks = F.length("text") - F.length(F.translate("text", " \n", ""))
-    total = source.agg(F.sum(blanks + 1)).first()[0] or 0
+    # The row without a piece holds the number of all pieces.
     counts = source.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [row.piece for row in counts.where(F.col("n") * share >= total).select("piece").collect()]
+    counts = cut_lineage(counts)
+    total = counts.where("piece IS NULL").agg(F.sum("n")).first()[0] or 0
+    return [row.piece for row in counts.where(F.col("piece").isNotNull() & (F.col("n") * share >= total)).select("piece").collect()]
 
 
-class WordEncoder:
-    """Token ids of pieces of text: by the lexicon, or by the model's merges for words that it lacks."""
+class Merger:
+    """Token ids of pieces of text by the model's merges."""
 
-    def __init__(self, model: str, lexicon: Lexicon | None = None):
-        self.tokenizer, self.lexicon = load_tokenizer(model), lexicon
-        special = {token["content"]: token["id"] for token in json.loads(model)["added_tokens"]}
-        self.special = special
-        self.split = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+    def __init__(self, model: str):
+        self.tokenizer = load_tokenizer(model)
+        self.special = {token["content"][0] for token in json.loads(model)["added_tokens"]}
 
-    def words(self, piece: str) -> list[str]:
-        """The words of a piece, after normalisation; special tokens stay as they are, after a NUL."""
-        if self.split and "<" in piece and len(parts := self.split.split(piece)) > 1:
-            return [w for k, part in enumerate(parts) for w in (["\0" + part] if k % 2 else self.words(part))]
-        normal = self.tokenizer.normalizer.normalize_str(piece)
-        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+    def merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each has.
 
-    def words_of_all(self, texts: list[str]) -> list[list[str]]:
-        """``words`` of each piece. Plain pieces go through the tokenizer's steps together, which saves most of the time."""
-        plain = [k for k, text in enumerate(texts) if text and "<" not in text and text.split() == [text]]
+        Pieces go through the tokenizer's normalisation and word splitting
+        together, which saves most of the time. Those that may hold a special
+        token or a blank of another kind are left to the tokenizer itself.
+        """
+        odd = [not text or text.split() != [text] or not self.special.isdisjoint(text) for text in texts]
+        plain = [k for k, is_odd in enumerate(odd) if not is_odd]
         normal = self.tokenizer.normalizer.normalize_str(" ".join([texts[k] for k in plain]))
-        if normal.count(" ") != max(len(plain) - 1, 0):
-            return [self.words(text) for text in texts]
-        found: list[list[str] | None] = [None] * len(texts)
-        for k in plain:
-            found[k] = []
-        ends = iter(np.cumsum([len(part) + 1 for part in normal.split(" ")]).tolist())
-        own, end = iter(plain), 0
-        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-            while start >= end:
-                k, end = next(own), next(ends)
-            found[k].append(word)
-        return [self.words(text) if words is None else words for text, words in zip(texts, found, strict=True)]
-
-    def merged(self, word: str) -> list[int]:
-        if word[0] == "\0":
-            return [self.special[word[1:]]]
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each piece."""
-        split = self.words_of_all(texts)
-        distinct = list(set().union(*split))
-        ids: dict[str, list[int]] = {}
-        if self.lexicon and distinct:
-            first, flat = self.lexicon.first, self.lexicon.ids
-            for word, rank in zip(distinct, self.lexicon.find(distinct).tolist(), strict=True):
-                ids[word] = flat[first[rank] : first[rank + 1]].tolist() if rank >= 0 else self.merged(word)
-        else:
-            ids = {word: self.merged(word) for word in distinct}
-        return [ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]] for words in split]
+        ends = np.cumsum([len(part) + 1 for part in normal.split(" ")])
+        if len(ends) != max(len(plain), 1):
+            odd, plain, normal = [True] * len(texts), [], ""
+        words = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) if normal else []
+        tokenize = self.tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(word)] for word, _ in words]
+        owner = np.array(plain, np.int64)[np.searchsorted(ends, [start for _, (start, _) in words], "right")]
+        left = np.flatnonzero(odd)
+        ids += [self.tokenizer.encode(texts[k], add_special_tokens=False).ids for k in left]
+        owner = np.concatenate([owner, left])
+        order = np.argsort(owner, kind="stable")
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, size.sum())
+        count = np.bincount(owner, size, len(texts)).astype(np.int64)
+        return _gather(flat, np.concatenate([[0], np.cumsum(size)]), order)[0], count
 
 
 def publish_lexicon(spark: SparkSession, model: str, frequent: list[str]) -> str:
-    """Compile the words of ``frequent`` pieces and hand the file to all executors; returns its name there."""
-    encoder = WordEncoder(model)
-    words = {word for piece in frequent for word in encoder.words(piece) if word[0] != "\0"}
+    """Compile ``frequent`` pieces with their ids and hand the file to all executors; returns its name there."""
+    ids, count = Merger(model).merge(frequent)
+    runs = np.split(ids, np.cumsum(count)[:-1]) if frequent else []
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"{uuid.uuid4().hex}.npy")
-    np.save(path, build({word.encode(): encoder.merged(word) for word in words}))
+    np.save(path, build({piece.encode(): run.tolist() for piece, run in zip(frequent, runs, strict=True)}))
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
@@ -134,23 +123,19 @@ def encoder(texts: DataFrame, tokenizer_file: str, lexicon_share: int = LEXICON_
 
     @F.arrow_udf("array<int>")
     def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordEncoder(model.value, Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")))
-        known: dict[str, int] = {}
-        flat, first = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        merger, lexicon = Merger(model.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
         for batch in column:
             done = []
             for part in slices(batch, _PART_BYTES):
-                split = [pieces(text) for text in part.to_pylist()]
-                if len(known) > _REMEMBERED:
-                    known, flat, first = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
-                new = list(set().union(*split).difference(known))
-                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                ids = words.encode(new)
-                first = np.concatenate([first, first[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
-                flat = np.concatenate([flat, np.fromiter((i for run in ids for i in run), np.int32)])
-                total = sum(map(len, split))
-                tokens, start = _gather(flat, first, np.fromiter((known[w] for text in split for w in text), np.int64, total))
-                rows = np.concatenate([[0], np.cumsum([len(text) for text in split])])
+                found, rows = _pieces(part)
+                rank = lexicon.find(found.dictionary)
+                known, new = np.flatnonzero(rank >= 0), np.flatnonzero(rank < 0)
+                listed, start = _gather(lexicon.ids, lexicon.first, rank[known])
+                merged, count = merger.merge(found.dictionary.take(pa.array(new)).to_pylist())
+                place = np.empty(len(rank), np.int64)
+                place[np.concatenate([known, new])] = np.arange(len(rank))
+                first = np.concatenate([start, start[-1] + np.cumsum(count)])
+                tokens, start = _gather(np.concatenate([listed.astype(np.int32), merged]), first, place[found.indices.to_numpy()])
                 done.append(pa.ListArray.from_arrays(pa.array(start[rows], pa.int32()), pa.array(tokens)))
             yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 

@@ -74,9 +74,9 @@ class Lexicon:
         cuts = np.cumsum(data[1:7]) + 7
         self.keys, self.targets, self.skips, self.final, self.first, self.ids = np.split(data[: cuts[-1]], [7, *cuts[:-1]])[1:]
 
-    def find(self, words: list[str]) -> np.ndarray:
+    def find(self, words: pa.Array) -> np.ndarray:
         """The rank of each word, or -1 for a word that the lexicon lacks."""
-        data, start = utf8(pa.array(words, pa.string()))
+        data, start = utf8(words)
         length = np.diff(start)
         rank = np.full(len(words), -1)
         at = np.arange(len(words))
