@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trip_analytics.operators import zone_updates as ops
-from trip_analytics.plans.common import load_fact
+from trip_analytics.operators.zone_history import parse_revisions, with_dated_zones, zone_history
+from trip_analytics.plans.common import load_fact, load_staged
 from trip_analytics.schemas import ZONE_LOOKUP_COLUMNS, ZONE_LOOKUP_SCHEMA
 from trip_analytics.sources.storage import TableStore, new_work_dir
-from trip_analytics.sources.tables import read_zone_file_lines, read_zone_lookup
+from trip_analytics.sources.tables import read_zone_file_lines, read_zone_lookup, read_zone_revision_lines
 from trip_analytics.sources.zone_csv import error_lines, parse_zone_lines, valid_zone_rows
 
 LOOKUP_TABLE = "zone_lookup"
 QUARANTINE_TABLE = "zone_lookup_rejects"
+HISTORY_TABLE = "zone_lookup_history"
 
 
 def replace_lookup_if_clean(store: TableStore, lines: DataFrame) -> tuple[int, int, int]:
@@ -149,3 +151,21 @@ def zone_lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_zone_rows(parse_zone_lines(read_zone_file_lines(spark, data_dir)))
     diff = ops.zone_lookup_diff(read_zone_lookup(spark, data_dir), valid)
     return ops.zone_change_impact(diff, load_fact(spark, data_dir))
+
+
+def zone_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's names and the period in which they held, from all dated revisions.
+
+    Writes the lines in error (line_id, revision_date, reason) to quarantine and the history to its table.
+    """
+    store = TableStore(spark, new_work_dir(spark, "zones"))
+    lines = read_zone_revision_lines(spark, data_dir)
+    parsed = parse_revisions(lines)
+    store.replace(QUARANTINE_TABLE, parsed.where("reason IS NOT NULL").select("line_id", "revision_date", "reason"))
+    store.replace(HISTORY_TABLE, zone_history(lines, parsed))
+    return store.read(HISTORY_TABLE)
+
+
+def trips_with_dated_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips with the zone names of their pickup day, which later revisions don't rewrite."""
+    return with_dated_zones(load_staged(spark, data_dir), zone_lookup_history(spark, data_dir))

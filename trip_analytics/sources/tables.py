@@ -32,6 +32,11 @@ def read_zone_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "zone_file_lines"))
 
 
+def read_zone_revision_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated revisions of the zone lookup CSV as (line_id, revision_date, line) rows."""
+    return spark.read.parquet(table_path(data_dir, "zone_revision_lines"))
+
+
 def read_task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduler history of the rebuild and quality-check tasks."""
     return spark.read.parquet(table_path(data_dir, "task_history"))

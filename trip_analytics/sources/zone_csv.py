@@ -33,21 +33,22 @@ def _unquote(f: Column) -> Column:
     return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
 
 
-def parse_zone_lines(lines: DataFrame) -> DataFrame:
+def parse_zone_lines(lines: DataFrame, *kept: str) -> DataFrame:
     """One row per data line: line_no, the four typed fields and an error reason.
 
     ``reason`` is NULL for a valid line, else ``malformed_quotes``,
     ``field_count`` or ``bad_location_id``. The header and blank lines are left
-    out.
+    out. Columns of ``lines`` named in ``kept`` stay beside them.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    data = lines.select("line_no", text.alias("_text")).filter(
+    data = lines.select("line_no", *kept, text.alias("_text")).filter(
         (F.col("line_no") != 1) & (F.trim(F.col("_text")) != "")
     )
     raw_fields = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_WITH_SEPARATOR), 1)
     fields = F.transform(raw_fields, _unquote)
     parsed = data.select(
         "line_no",
+        *kept,
         F.col("_text").rlike(WELL_FORMED_LINE).alias("_well_formed"),
         fields.alias("_fields"),
     )
@@ -59,6 +60,7 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "line_no",
+        *kept,
         F.when(reason.isNull(), loc_text.try_cast("bigint")).alias("LocationID"),
         F.when(reason.isNull(), F.get(F.col("_fields"), 1)).alias("Borough"),
         F.when(reason.isNull(), F.get(F.col("_fields"), 2)).alias("Zone"),
