@@ -23,9 +23,12 @@ from trip_analytics.sources.storage import cut_lineage
 
 #: A piece of text gets into the lexicon if it makes up one in so many of all pieces, so there are never more than that.
 #: Others are merged when they are met: this sets the speed, never the result.
-LEXICON_SHARE = 1_000_000
-#: Bytes of text that are encoded at once.
-_PART_BYTES = 8 << 20
+LEXICON_SHARE = 500_000
+#: Bytes of text that are encoded, and counted, at once.
+_PART_BYTES = 3 << 20
+_COUNTED_BYTES = 8 << 20
+#: Pieces that are Python objects at once.
+_MERGED = 10_000
 
 
 def _pieces(text: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -43,7 +46,7 @@ def frequent_pieces(texts: DataFrame, share: int = LEXICON_SHARE) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), 4 * _PART_BYTES):
+            for part in slices(batch.column(0), _COUNTED_BYTES):
                 found, _ = _pieces(part)
                 n = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
                 common = np.flatnonzero(n * share >= len(found))
@@ -65,8 +68,14 @@ class Merger:
         self.tokenizer = load_tokenizer(model)
         self.special = {token["content"][0] for token in json.loads(model)["added_tokens"]}
 
-    def merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces, one after the other, and how many each has.
+    def merge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each has."""
+        parts = [self._merge(texts.slice(at, _MERGED).to_pylist()) for at in range(0, len(texts), _MERGED)]
+        ids, count = zip(*parts, strict=True) if parts else ([np.zeros(0, np.int32)], [np.zeros(0, np.int64)])
+        return np.concatenate(ids), np.concatenate(count)
+
+    def _merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for pieces that fit into memory as Python objects.
 
         Pieces go through the tokenizer's normalisation and word splitting
         together, which saves most of the time. Those that may hold a special
@@ -94,7 +103,7 @@ class Merger:
 
 def publish_lexicon(spark: SparkSession, model: str, frequent: list[str]) -> str:
     """Compile ``frequent`` pieces with their ids and hand the file to all executors; returns its name there."""
-    ids, count = Merger(model).merge(frequent)
+    ids, count = Merger(model).merge(pa.array(frequent, pa.string()))
     runs = np.split(ids, np.cumsum(count)[:-1]) if frequent else []
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"{uuid.uuid4().hex}.npy")
     np.save(path, build({piece.encode(): run.tolist() for piece, run in zip(frequent, runs, strict=True)}))
@@ -131,7 +140,7 @@ def encoder(texts: DataFrame, tokenizer_file: str, lexicon_share: int = LEXICON_
                 rank = lexicon.find(found.dictionary)
                 known, new = np.flatnonzero(rank >= 0), np.flatnonzero(rank < 0)
                 listed, start = _gather(lexicon.ids, lexicon.first, rank[known])
-                merged, count = merger.merge(found.dictionary.take(pa.array(new)).to_pylist())
+                merged, count = merger.merge(found.dictionary.take(pa.array(new)))
                 place = np.empty(len(rank), np.int64)
                 place[np.concatenate([known, new])] = np.arange(len(rank))
                 first = np.concatenate([start, start[-1] + np.cumsum(count)])
