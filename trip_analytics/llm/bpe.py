@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from trip_analytics.llm.lexicon import Lexicon, build
 from trip_analytics.llm.tokenizer import default_tokenizer, load_tokenizer, read_tokenizer
-from trip_analytics.llm.words import slices
+from trip_analytics.llm.words import release_memory, slices
 from trip_analytics.sources.storage import cut_lineage
 
 #: A piece of text gets into the lexicon if it makes up one in so many of all pieces, so there are never more than that.
@@ -168,6 +168,7 @@ def decoder(spark: SparkSession, tokenizer_file: str):
                 start = part.offsets.to_numpy() - part.offsets[0].as_py()
                 parts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(start, pa.int32()), table.take(part.flatten())), " "))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            release_memory()
 
     return lambda ids: decode(F.coalesce(ids, F.array().cast("array<int>")))
 

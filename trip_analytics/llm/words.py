@@ -7,6 +7,7 @@ numpy passes over the text's UTF-8 buffer and no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -122,6 +123,14 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     return at, mix(value[at])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers, and idle ones would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(array: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of about ``limit`` bytes of text; a longer text is a slice of its own."""
     _, rows = utf8(array)
@@ -130,6 +139,7 @@ def slices(array: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
         to = max(at + 1, int(np.searchsorted(rows, rows[at] + limit, "right")) - 1)
         yield array.slice(at, to - at)
         at = to
+    release_memory()
 
 
 def packed(order: np.ndarray, cuts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
