@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -182,3 +183,39 @@ def test_model_is_a_distribution_and_beats_single_words(spark, docs, nothing):
         _, logs = files.chances(language_model.np.full(len(token), context), token)
         assert (10**logs).sum() == pytest.approx(1)
     assert language_model.train(nothing.select("text")).tokens == 0
+
+
+def _kneser_ney(texts, order):
+    """Log10 probability of each text, from dictionaries of all runs of words."""
+    rows = [["<s>", *(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in _words(t)), "</s>"] for t in texts]
+    runs = lambda row, size: [tuple(row[k - size : k]) for k in range(max(size, 2), len(row) + 1)]
+    raw = {size: Counter(g for row in rows for g in runs(row, size)) for size in range(1, order + 1)}
+    counts, discounts, after = {order: raw[order]}, {}, {}
+    for size in range(1, order):
+        left = Counter(g[1:] for g in raw[size + 1])
+        counts[size] = {g: n if g[0] == "<s>" else left[g] for g, n in raw[size].items()}
+    for size, found in counts.items():
+        discounts[size] = (0, *language_model._discounts(*(list(found.values()).count(k) for k in (1, 2, 3, 4))))
+        after[size] = defaultdict(lambda: [0, 0])
+        for g, n in found.items():
+            after[size][g[:-1]][0] += n
+            after[size][g[:-1]][1] += discounts[size][min(n, 3)]
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(raw[1]) + 1)
+        size, shorter = len(gram), chance(gram[1:])
+        if gram[:-1] not in after[size]:
+            return shorter
+        n = counts[size].get(gram, 0)
+        total, spare = after[size][gram[:-1]]
+        return (n - discounts[size][min(n, 3)] + spare * shorter) / total
+
+    return [sum(math.log10(chance(tuple(row[max(0, k - order + 1) : k + 1]))) for k in range(1, len(row))) for row in rows]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_the_whole_kneser_ney_estimate(docs, texts, order):
+    model = language_model.train(docs.select("text"), order=order)
+    got = {r.doc_id: r.s.score for r in docs.select("doc_id", language_model.scorer(model)(docs.text).alias("s")).collect()}
+    assert got == pytest.approx(dict(zip(texts, _kneser_ney(texts.values(), order), strict=True)), rel=1e-5)

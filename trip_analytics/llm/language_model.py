@@ -1,7 +1,7 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and scored from mapped files.
+"""An interpolated modified Kneser-Ney model, counted in Spark and scored from mapped files.
 
-Words are dealt into groups by their hash. One shuffle brings all bigrams that
-end in a group's words together, a second one what each word does as a context.
+Words are dealt into groups by their hash. One shuffle brings all runs of words that
+end in a group's words together, a second one what follows each context.
 Both write sorted hash arrays to the folder that the cluster shares, and scoring
 workers map these files, so the model never passes through the driver and its
 size isn't bound by memory.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,26 +26,33 @@ from trip_analytics.sources.storage import new_work_dir
 
 #: Bytes of training text to a group of words.
 GROUP_BYTES = 16 << 20
-#: Bytes of text whose bigrams are counted before they are shuffled.
+#: Bytes of text whose runs of words are counted before they are shuffled.
 _COUNTED_BYTES = 12 << 20
 _START, _END = mix(np.array([1, 2], np.uint64))
-#: Rarer bigrams count for the statistics but have no entry of their own.
-_MIN_COUNT = 2
 
 
-def _bigrams(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context and token at each place of each text, its end included, and the row of each."""
+def _grams(text: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The last ``order`` words at each place of each text, its end included, and the row of each; zeros stand before a start."""
     words = split_words(text, LOWER)
     at = words.first[1:]
     token = np.insert(words.hash, at, _END)
     row = np.insert(rows_of(words.first), at, np.arange(len(text)))
-    context = np.roll(token, 1)
-    context[np.flatnonzero(np.diff(row, prepend=-1))] = _START
-    return context, token, row
+    place = np.arange(len(token)) - (words.first[:-1] + np.arange(len(text)))[row]
+    grams = [token]
+    for back in range(1, order):
+        word = np.roll(token, back)
+        word[place < back] = 0
+        word[place == back - 1] = _START
+        grams.insert(0, word)
+    return grams, row
 
 
-def _pair(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(3) + token)
+def _keys(words: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the last word, the last two, and so on."""
+    keys = [words[-1]]
+    for word in reversed(words[:-1]):
+        keys.append(mix(keys[-1] * np.uint64(3) + word))
+    return keys
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -77,19 +84,31 @@ def _sums(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return (key[order][cuts], *(np.add.reduceat(v[order], cuts) if len(cuts) else v[:0] for v in values))
 
 
-def _count(groups: int):
+def _distinct(words: list[np.ndarray]) -> list[np.ndarray]:
+    """For sorted rows: where the last word differs from the row before, where one of the last two does, and so on."""
+    new = np.arange(len(words[-1])) == 0
+    found = []
+    for word in reversed(words):
+        new = new.copy()
+        new[1:] |= word[1:] != word[:-1]
+        found.append(new)
+    return found
+
+
+def _count(groups: int, order: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in slices(batch.column(0), _COUNTED_BYTES):
-                context, token, _ = _bigrams(text)
-                group = (token % np.uint64(groups)).astype(np.int64)
-                order = np.lexsort((context, token, group))
-                context, token, group = context[order], token[order], group[order]
-                new = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(token) != 0)]))
-                times = np.diff(np.append(new, len(token))).astype(np.uint32)
-                cuts = runs(group[new])
-                columns = packed(np.arange(len(new)), cuts, context[new], token[new], times)
-                yield pa.record_batch([pa.array(group[new][cuts[:-1]]), *columns], ["part", "context", "token", "times"])
+                words, _ = _grams(text, order)
+                words.append(words[-1] % np.uint64(groups))
+                by = np.lexsort(words)
+                words = [w[by] for w in words]
+                new = np.flatnonzero(_distinct(words)[-1])
+                times = np.diff(np.append(new, len(by))).astype(np.uint32)
+                *words, group = (w[new] for w in words)
+                cuts = runs(group)
+                columns = packed(np.arange(len(new)), cuts, *words, times)
+                yield pa.record_batch([pa.array(group[cuts[:-1]].astype(np.int64)), *columns], ["part", *(f"word{k}" for k in range(order)), "times"])
 
     return work
 
@@ -109,49 +128,69 @@ def _gathered(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple
         yield now, join()
 
 
-_WORD_STATS = 9
+#: Of a word: times and distinct words before it. Of a context: the sum of its counts, how many there are, and how many are one to four.
+_STATS = 8
 
 
-def _write_bigrams(folder: str, groups: int):
+def _write_grams(folder: str, groups: int, order: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Statistics of words: as tokens (times, contexts, contexts met once to four times) and as contexts of kept bigrams."""
-        for part, (context, token, times) in _gathered(batches, np.uint64, np.uint64, np.uint32):
-            order = np.lexsort((context, token))
-            context, token = context[order], token[order]
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(token) != 0)]))
-            n = np.add.reduceat(times[order].astype(np.int64), new)
-            context, token = context[new], token[new]
-            kept = n >= _MIN_COUNT
-            key = _pair(context[kept], token[kept])
-            by_key = np.argsort(key)
-            _write(f"{folder}/pairs-{part}", key[by_key], n[kept][by_key].astype(np.uint32))
-
-            as_token = np.stack([n, n > 0, n == 1, n == 2, n == 3, n == 4], 1).astype(np.int64)
-            word, *sums = _sums(token, *as_token.T)
-            first = np.stack([*sums, *np.zeros((3, len(word)), np.int64)], 1)
-            other, *sums = _sums(context[kept], n[kept], (n[kept] == 2).astype(np.int64), (n[kept] > 2).astype(np.int64))
-            second = np.stack([*np.zeros((6, len(other)), np.int64), *sums], 1)
-            word, stats = np.concatenate([word, other]), np.concatenate([first, second])
-            group = (word % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            cuts = runs(group[order])
-            columns = packed(order, cuts, word)
-            stats = [stats[order[a:b]].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-            yield pa.record_batch([pa.array(group[order][cuts[:-1]]), *columns, pa.array(stats, pa.binary())], ["part", "word", "stats"])
+        """Counts of all runs of two words and more go to the group's file, statistics of words and contexts go on."""
+        for part, (*words, times) in _gathered(batches, *[np.uint64] * order, np.uint32):
+            by = np.lexsort(words)
+            words = [w[by] for w in words]
+            new = _distinct(words)
+            begin = np.flatnonzero(new[-1])
+            times = np.add.reduceat(times[by].astype(np.int64), begin)
+            words, new = [w[begin] for w in words], [n[begin] for n in new]
+            keys, contexts = _keys(words), _keys(words[:-1])
+            stored = []
+            for size in range(1, order + 1):
+                begin = np.flatnonzero(new[size - 1])
+                n = np.add.reduceat(times, begin)
+                if size < order:
+                    # Shorter runs count by the words before them; at a text's start there are none, so these count as they are.
+                    n = np.where(words[-size][begin] == _START, n, np.add.reduceat(new[size].astype(np.int64), begin))
+                if size == 1:
+                    word = words[-1][begin]
+                    stats = np.zeros((len(word), _STATS), np.int64)
+                    stats[:, 0], stats[:, 1] = np.add.reduceat(times, begin), n
+                    yield _dealt(word, stats, groups, 0)
+                    continue
+                real = words[-size][begin] != 0
+                begin, n = begin[real], n[real]
+                stored.append((keys[size - 1][begin], n.astype(np.float32)))
+                context, *sums = _sums(contexts[size - 2][begin], n, *(np.asarray(k, np.int64) for k in (n > 0, n == 1, n == 2, n == 3, n == 4)))
+                yield _dealt(context, np.stack([np.zeros_like(sums[0])] * 2 + sums, 1), groups, size - 2)
+            key, n = (np.concatenate(c) for c in zip(*stored, strict=True))
+            by = np.argsort(key)
+            _write(f"{folder}/grams-{part}", key[by], n[by])
 
     return work
 
 
-def _write_words(folder: str):
+def _dealt(key: np.ndarray, stats: np.ndarray, groups: int, level: int) -> pa.RecordBatch:
+    """Rows of statistics by group; each length of context has groups of its own."""
+    group = (key % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    cuts = runs(group[order])
+    rows = [stats[order[a:b]].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+    return pa.record_batch([pa.array(group[order][cuts[:-1]] + level * groups), *packed(order, cuts, key), pa.array(rows, pa.binary())], ["part", "word", "stats"])
+
+
+def _write_contexts(folder: str, groups: int, order: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Totals over each group's words; what is kept of each word goes to the group's file."""
-        for part, (word, stats) in _gathered(batches, np.uint64, np.int64):
-            word, *sums = _sums(word, *stats.reshape(-1, _WORD_STATS).T)
-            _write(f"{folder}/words-{part}", word, sums[0].astype(np.uint64), *(sums[k].astype(np.float32) for k in (1, 6, 7, 8)))
-            seen = sums[0] > 0
-            contexts = [int((sums[1] == k).sum()) for k in (1, 2, 3, 4)]
-            total = [int(seen.sum()), *(int(s.sum()) for s in sums[:6]), *contexts, int((sums[1] > 2).sum())]
-            yield pa.record_batch([pa.array([total], pa.list_(pa.int64()))], ["totals"])
+        """Totals over each group's words and contexts; what scoring needs of each goes to the group's files."""
+        for part, (key, stats) in _gathered(batches, np.uint64, np.int64):
+            level, group = divmod(part, groups)
+            key, times, before, total, distinct, *counts = _sums(key, *stats.reshape(-1, _STATS).T)
+            seen = times > 0
+            if level == 0:
+                _write(f"{folder}/words-{group}", key[seen], times[seen].astype(np.uint64), before[seen].astype(np.float32))
+            more = distinct - counts[0] - counts[1]
+            _write(f"{folder}/contexts{level}-{group}", key[total > 0], *(c[total > 0].astype(np.float32) for c in (total, counts[0], counts[1], more)))
+            totals = [seen.sum(), times.sum(), before.sum(), *((before == k).sum() for k in (1, 2, 3, 4)), (before > 2).sum()]
+            totals += [0] * 4 * level + [c.sum() for c in counts] + [0] * 4 * (order - 2 - level)
+            yield pa.record_batch([pa.array([[int(t) for t in totals]], pa.list_(pa.int64()))], ["totals"])
 
     return work
 
@@ -170,39 +209,51 @@ class Model(NamedTuple):
 
     folder: str
     groups: int
+    order: int
     vocabulary: int
     tokens: int
     pairs: int
-    pair_discounts: tuple[float, float, float]
+    #: For runs of two words, of three, and so on.
+    discounts: list[tuple[float, float, float]]
     word_discounts: tuple[float, float, float]
     #: What all words give up, to be shared evenly by all words, an unknown one included.
     shared: float
 
 
-def train(texts: DataFrame, folder: str | None = None) -> Model:
+def train(texts: DataFrame, folder: str | None = None, order: int = 2) -> Model:
     """A model of the one string column of ``texts``, stored in ``folder``: by default a new one in the shared folder.
 
+    A word's probability depends on the ``order - 1`` words before it; ``order`` is two or more.
     Words are those between blanks, without the case of A-Z, and every text ends in a
     token of its own. Null texts count as empty ones. Without any text, all words are equally likely.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark = texts.sparkSession
     source = texts.select(F.coalesce(texts[0], F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_BYTES))
+    groups = max(1, math.ceil(size * order / 2 / GROUP_BYTES))
     folder = folder or new_work_dir(spark, "language-model")
     store, name = _store(folder)
     store.create_dir(name)
     for part in range(groups):
-        for kind in ("pairs", "words"):
+        for kind in ("grams", "words", *(f"contexts{level}" for level in range(order - 1))):
             _write(f"{folder}/{kind}-{part}")
-    counted = source.mapInArrow(_count(groups), "part long, context binary, token binary, times binary")
-    stats = counted.repartition("part").sortWithinPartitions("part").mapInArrow(_write_bigrams(folder, groups), "part long, word binary, stats binary")
-    totals = stats.repartition("part").sortWithinPartitions("part").mapInArrow(_write_words(folder), "totals array<long>")
-    total = totals.agg(*(F.coalesce(F.sum(F.col("totals")[k]), F.lit(0)) for k in range(12))).first()
+    columns = "".join(f"word{k} binary, " for k in range(order))
+    counted = source.mapInArrow(_count(groups, order), f"part long, {columns}times binary")
+    stats = counted.repartition("part").sortWithinPartitions("part").mapInArrow(_write_grams(folder, groups, order), "part long, word binary, stats binary")
+    totals = stats.repartition("part").sortWithinPartitions("part").mapInArrow(_write_contexts(folder, groups, order), "totals array<long>")
+    total = totals.agg(*(F.coalesce(F.sum(F.col("totals")[k]), F.lit(0)) for k in range(8 + 4 * (order - 1)))).first()
     vocabulary, tokens, pairs, *counts = total
-    word_discounts = _discounts(*counts[4:8])
-    given = word_discounts[0] * counts[4] + word_discounts[1] * counts[5] + word_discounts[2] * counts[8]
-    return Model(folder, groups, vocabulary, tokens, pairs, _discounts(*counts[:4]), word_discounts, given / pairs if pairs else 1.0)
+    word_discounts = _discounts(*counts[:4])
+    given = word_discounts[0] * counts[0] + word_discounts[1] * counts[1] + word_discounts[2] * counts[4]
+    discounts = [_discounts(*counts[k : k + 4]) for k in range(5, len(counts), 4)]
+    return Model(folder, groups, order, vocabulary, tokens, pairs, discounts, word_discounts, given / pairs if pairs else 1.0)
+
+
+def _taken(n: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
+    """What each count gives up."""
+    return np.array([0, *discounts])[np.minimum(n, 3).astype(np.int64)]
 
 
 class Scorer:
@@ -210,17 +261,23 @@ class Scorer:
 
     def __init__(self, model: Model):
         self.model = model
-        self.words, self.pairs = [], []
+        self.words, self.grams = [], []
+        self.contexts: list[list[tuple]] = [[] for _ in model.discounts]
         for part in range(model.groups):
             data = _map(f"{model.folder}/words-{part}")
-            n = len(data) // 32
-            self.words.append((data[: 8 * n].view(np.uint64), data[8 * n : 16 * n].view(np.uint64), data[16 * n :].view(np.float32).reshape(4, n)))
-            data = _map(f"{model.folder}/pairs-{part}")
+            n = len(data) // 20
+            self.words.append((data[: 8 * n].view(np.uint64), data[8 * n : 16 * n].view(np.uint64), data[16 * n :].view(np.float32)))
+            data = _map(f"{model.folder}/grams-{part}")
             n = len(data) // 12
-            self.pairs.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(np.uint32)))
+            self.grams.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(np.float32)))
+            for level, files in enumerate(self.contexts):
+                data = _map(f"{model.folder}/contexts{level}-{part}")
+                n = len(data) // 24
+                files.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(np.float32).reshape(4, n)))
 
-    def _search(self, files: list[tuple], key: np.ndarray, group: np.ndarray) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    def _search(self, files: list[tuple], key: np.ndarray, dealt_by: np.ndarray) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
         """For each group's file: which keys it has, and where."""
+        group = (dealt_by % np.uint64(self.model.groups)).astype(np.int64)
         order = np.lexsort((key, group))
         cuts = runs(group[order])
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
@@ -230,33 +287,33 @@ class Scorer:
                 hit = file[0][place] == key[at]
                 yield file, at[hit], place[hit]
 
-    def chances(self, context: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each token was seen in training, and its log10 probability after its context."""
-        model, groups = self.model, np.uint64(self.model.groups)
-        # Each distinct word is looked up once, as a token and as a context.
-        word, where = np.unique(np.concatenate([token, context, [_END]]), return_inverse=True)
-        here, before, end = where[: len(token)], where[len(token) : -1], where[-1]
-        count, stats = np.zeros(len(word)), np.zeros((4, len(word)))
-        for file, at, place in self._search(self.words, word, (word % groups).astype(np.int64)):
-            count[at], stats[:, at] = file[1][place], file[2][:, place]
-        contexts, kept, twice, more = stats
-        taken = np.choose(np.minimum(contexts, 3).astype(np.int64), [0, *model.word_discounts])
-        chance = (contexts - taken) / max(model.pairs, 1) + model.shared / (model.vocabulary + 1)
-        _, from_two, from_more = model.pair_discounts
-        # A text's start is a context as often as there are ends.
-        times = np.maximum(np.where(word == _START, count[end], count), 1)
-        spare = 1 - (kept - from_two * twice - from_more * more) / times
-
-        _, pair, back = np.unique(_pair(context, token), return_index=True, return_inverse=True)
-        n = np.zeros(len(pair))
-        for file, at, place in self._search(self.pairs, _pair(context[pair], token[pair]), (token[pair] % groups).astype(np.int64)):
-            n[at] = file[1][place]
-        own = np.where(n > 0, n - np.where(n == 2, from_two, from_more), 0) / times[before[pair]]
-        return count[here], np.log10(own + spare[before[pair]] * chance[here[pair]])[back]
+    def chances(self, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each of the last words was seen in training, and its log10 probability after the words before it."""
+        model, token = self.model, words[-1]
+        # Each distinct word, context and run is looked up once.
+        word, here = np.unique(token, return_inverse=True)
+        count, before = np.zeros(len(word)), np.zeros(len(word))
+        for file, at, place in self._search(self.words, word, word):
+            count[at], before[at] = file[1][place], file[2][place]
+        chance = ((before - _taken(before, model.word_discounts)) / max(model.pairs, 1) + model.shared / (model.vocabulary + 1))[here]
+        for key, context, files, discounts in zip(_keys(words)[1:], _keys(words[:-1]), self.contexts, model.discounts, strict=False):
+            context, after = np.unique(context, return_inverse=True)
+            stats = np.zeros((4, len(context)))
+            for file, at, place in self._search(files, context, context):
+                stats[:, at] = file[1][:, place]
+            total = np.maximum(stats[0], 1)
+            # A context that was never seen leaves all to the shorter one.
+            spare = np.where(stats[0] > 0, discounts @ stats[1:] / total, 1)
+            key, first, back = np.unique(key, return_index=True, return_inverse=True)
+            n = np.zeros(len(key))
+            for file, at, place in self._search(self.grams, key, token[first]):
+                n[at] = file[1][place]
+            chance = ((n - _taken(n, discounts)) / total[after[first]])[back] + spare[after] * chance
+        return count[here], np.log10(chance)
 
     def score(self, text: pa.Array) -> pa.StructArray:
-        context, token, row = _bigrams(text)
-        count, logs = self.chances(context, token)
+        words, row = _grams(text, self.model.order)
+        count, logs = self.chances(*words)
         base = np.log10((count + 1) / (self.model.tokens + self.model.vocabulary + 1))
         size = len(text)
         columns = {
