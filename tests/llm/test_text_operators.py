@@ -119,6 +119,15 @@ def test_shared_passages_are_found_in_every_document(docs, texts, nothing):
     assert suffix_dedup.shared_passages(nothing).count() == 0
 
 
+def test_shared_passages_name_the_first_document_that_has_them(spark):
+    say = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    passage = say("p", 60)
+    copy = f"{say('a', 100)} {passage} {say('b', 100)}"
+    rows = [(3, f"{say('c', 20)} {passage} {say('d', 30)}"), (100, copy), (200, copy)]
+    got = suffix_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(3, 20, 80, 3), (100, 0, 260, 100), (100, 100, 160, 3), (200, 0, 260, 100), (200, 100, 160, 3)]
+
+
 def test_leaks_are_found_with_changed_words(spark, docs, nothing):
     item = " ".join(f"Question{i}" for i in range(30))
     changed = item.replace("Question4 ", "").replace("Question20", "other").upper()

@@ -137,9 +137,9 @@ def _matches(length: int):
 def shared_passages(docs: DataFrame, length: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, start_word, end_word, first_doc_id``: each stretch of each document that another document has too.
 
-    Every word of it lies in ``length`` consecutive words that both have. ``first_doc_id`` is
-    the smallest id of a document with some ``length`` words of the stretch; the first document has
-    rows of its own. Words stand between blanks and must be equal. Ids must be unique integers; rows
+    Every word of it lies in ``length`` consecutive words that both have, and ``first_doc_id`` is
+    the smallest id of a document with these words. Stretches with different first documents stay
+    apart and may overlap; the first document has rows of its own. Words stand between blanks and must be equal. Ids must be unique integers; rows
     without id or text, and texts that are shorter, share nothing.
     """
     source = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -150,11 +150,11 @@ def shared_passages(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     suffixes = source.join(places, "id").select("id", "text", "places").mapInArrow(_suffixes(length), "anchor long, id long, place int, around binary")
     found = suffixes.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_matches(length), "id long, start int, end int, first long")
 
-    by_start = W.partitionBy("id").orderBy("start", "end")
+    by_start = W.partitionBy("id", "first").orderBy("start", "end")
     reach = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
     islands = found.withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1))).withColumn("island", F.sum("new").over(by_start.rowsBetween(W.unboundedPreceding, 0)))
-    return islands.groupBy("id", "island").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("first").alias("first_doc_id")).select(
-        F.col("id").alias(id), "start_word", "end_word", "first_doc_id"
+    return islands.groupBy("id", "first", "island").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word")).select(
+        F.col("id").alias(id), "start_word", "end_word", F.col("first").alias("first_doc_id")
     )
 
 
