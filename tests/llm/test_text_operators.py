@@ -128,6 +128,13 @@ def test_shared_passages_name_the_first_document_that_has_them(spark):
     assert sorted(map(tuple, got)) == [(3, 20, 80, 3), (100, 0, 260, 100), (100, 100, 160, 3), (200, 0, 260, 100), (200, 100, 160, 3)]
 
 
+def test_a_passage_of_all_documents_gathers_once_per_slice():
+    text = " ".join(f"w{k}" for k in range(80))
+    batch = pa.record_batch([pa.array(range(1000)), pa.array([text] * 1000)], ["id", "text"])
+    (sent,) = suffix_dedup._digests(50, 1, "", "anchors")(iter([batch]))
+    assert len(sent.column("digest")[0].as_py()) <= 8 * 80
+
+
 def test_leaks_are_found_with_changed_words(spark, docs, nothing):
     item = " ".join(f"Question{i}" for i in range(30))
     changed = item.replace("Question4 ", "").replace("Question20", "other").upper()

@@ -10,17 +10,15 @@ size isn't bound by memory.
 from __future__ import annotations
 
 import math
-import shutil
-import tempfile
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from trip_analytics.llm.hash_files import gathered, map_bytes, search, store_of, write_arrays
 from trip_analytics.llm.words import LOWER, mix, packed, rows_of, runs, slices, split_words
 from trip_analytics.sources.storage import new_work_dir
 
@@ -55,28 +53,6 @@ def _keys(words: Sequence[np.ndarray]) -> list[np.ndarray]:
     return keys
 
 
-def _store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
-def _write(path: str, *arrays: np.ndarray) -> None:
-    store, name = _store(path)
-    with store.open_output_stream(name) as out:
-        for array in arrays:
-            out.write(np.ascontiguousarray(array).data)
-
-
-def _map(path: str) -> np.ndarray:
-    """The bytes of a file, mapped where it lies, or from a copy if the shared folder isn't mounted."""
-    store, name = _store(path)
-    if not isinstance(store, fs.LocalFileSystem):
-        with store.open_input_stream(name) as source, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(source, copy)
-            copy.flush()
-            return np.memmap(copy.name, np.uint8, "r") if copy.tell() else np.zeros(0, np.uint8)
-    return np.memmap(name, np.uint8, "r") if store.get_file_info(name).size else np.zeros(0, np.uint8)
-
-
 def _sums(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each of ``values`` for each."""
     order = np.argsort(key, kind="stable")
@@ -113,21 +89,6 @@ def _count(groups: int, order: int):
     return work
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each part's arrays, joined over its rows, which come one after the other."""
-    now, rows = None, []
-    join = lambda: [np.frombuffer(b"".join(c), kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-    for batch in batches:
-        for part, *columns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if part != now and rows:
-                yield now, join()
-                rows = []
-            now = part
-            rows.append(columns)
-    if rows:
-        yield now, join()
-
-
 #: Of a word: times and distinct words before it. Of a context: the sum of its counts, how many there are, and how many are one to four.
 _STATS = 8
 
@@ -135,7 +96,7 @@ _STATS = 8
 def _write_grams(folder: str, groups: int, order: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of all runs of two words and more go to the group's file, statistics of words and contexts go on."""
-        for part, (*words, times) in _gathered(batches, *[np.uint64] * order, np.uint32):
+        for part, (*words, times) in gathered(batches, *[np.uint64] * order, np.uint32):
             by = np.lexsort(words)
             words = [w[by] for w in words]
             new = _distinct(words)
@@ -163,7 +124,7 @@ def _write_grams(folder: str, groups: int, order: int):
                 yield _dealt(context, np.stack([np.zeros_like(sums[0])] * 2 + sums, 1), groups, size - 2)
             key, n = (np.concatenate(c) for c in zip(*stored, strict=True))
             by = np.argsort(key)
-            _write(f"{folder}/grams-{part}", key[by], n[by])
+            write_arrays(f"{folder}/grams-{part}", key[by], n[by])
 
     return work
 
@@ -180,14 +141,14 @@ def _dealt(key: np.ndarray, stats: np.ndarray, groups: int, level: int) -> pa.Re
 def _write_contexts(folder: str, groups: int, order: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Totals over each group's words and contexts; what scoring needs of each goes to the group's files."""
-        for part, (key, stats) in _gathered(batches, np.uint64, np.int64):
+        for part, (key, stats) in gathered(batches, np.uint64, np.int64):
             level, group = divmod(part, groups)
             key, times, before, total, distinct, *counts = _sums(key, *stats.reshape(-1, _STATS).T)
             seen = times > 0
             if level == 0:
-                _write(f"{folder}/words-{group}", key[seen], times[seen].astype(np.uint64), before[seen].astype(np.float32))
+                write_arrays(f"{folder}/words-{group}", key[seen], times[seen].astype(np.uint64), before[seen].astype(np.float32))
             more = distinct - counts[0] - counts[1]
-            _write(f"{folder}/contexts{level}-{group}", key[total > 0], *(c[total > 0].astype(np.float32) for c in (total, counts[0], counts[1], more)))
+            write_arrays(f"{folder}/contexts{level}-{group}", key[total > 0], *(c[total > 0].astype(np.float32) for c in (total, counts[0], counts[1], more)))
             totals = [seen.sum(), times.sum(), before.sum(), *((before == k).sum() for k in (1, 2, 3, 4)), (before > 2).sum()]
             totals += [0] * 4 * level + [c.sum() for c in counts] + [0] * 4 * (order - 2 - level)
             yield pa.record_batch([pa.array([[int(t) for t in totals]], pa.list_(pa.int64()))], ["totals"])
@@ -234,11 +195,11 @@ def train(texts: DataFrame, folder: str | None = None, order: int = 2) -> Model:
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size * order / 2 / GROUP_BYTES))
     folder = folder or new_work_dir(spark, "language-model")
-    store, name = _store(folder)
+    store, name = store_of(folder)
     store.create_dir(name)
     for part in range(groups):
         for kind in ("grams", "words", *(f"contexts{level}" for level in range(order - 1))):
-            _write(f"{folder}/{kind}-{part}")
+            write_arrays(f"{folder}/{kind}-{part}")
     columns = "".join(f"word{k} binary, " for k in range(order))
     counted = source.mapInArrow(_count(groups, order), f"part long, {columns}times binary")
     stats = counted.repartition("part").sortWithinPartitions("part").mapInArrow(_write_grams(folder, groups, order), "part long, word binary, stats binary")
@@ -264,49 +225,37 @@ class Scorer:
         self.words, self.grams = [], []
         self.contexts: list[list[tuple]] = [[] for _ in model.discounts]
         for part in range(model.groups):
-            data = _map(f"{model.folder}/words-{part}")
+            data = map_bytes(f"{model.folder}/words-{part}")
             n = len(data) // 20
             self.words.append((data[: 8 * n].view(np.uint64), data[8 * n : 16 * n].view(np.uint64), data[16 * n :].view(np.float32)))
-            data = _map(f"{model.folder}/grams-{part}")
+            data = map_bytes(f"{model.folder}/grams-{part}")
             n = len(data) // 12
             self.grams.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(np.float32)))
             for level, files in enumerate(self.contexts):
-                data = _map(f"{model.folder}/contexts{level}-{part}")
+                data = map_bytes(f"{model.folder}/contexts{level}-{part}")
                 n = len(data) // 24
                 files.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(np.float32).reshape(4, n)))
 
-    def _search(self, files: list[tuple], key: np.ndarray, dealt_by: np.ndarray) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
-        """For each group's file: which keys it has, and where."""
-        group = (dealt_by % np.uint64(self.model.groups)).astype(np.int64)
-        order = np.lexsort((key, group))
-        cuts = runs(group[order])
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            file, at = files[group[order[a]]], order[a:b]
-            if len(file[0]):
-                place = np.minimum(np.searchsorted(file[0], key[at]), len(file[0]) - 1)
-                hit = file[0][place] == key[at]
-                yield file, at[hit], place[hit]
-
     def chances(self, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each of the last words was seen in training, and its log10 probability after the words before it."""
         model, token = self.model, words[-1]
         # Each distinct word, context and run is looked up once.
         word, here = np.unique(token, return_inverse=True)
         count, before = np.zeros(len(word)), np.zeros(len(word))
-        for file, at, place in self._search(self.words, word, word):
+        for file, at, place in search(self.words, word, word):
             count[at], before[at] = file[1][place], file[2][place]
         chance = ((before - _taken(before, model.word_discounts)) / max(model.pairs, 1) + model.shared / (model.vocabulary + 1))[here]
         for key, context, files, discounts in zip(_keys(words)[1:], _keys(words[:-1]), self.contexts, model.discounts, strict=False):
             context, after = np.unique(context, return_inverse=True)
             stats = np.zeros((4, len(context)))
-            for file, at, place in self._search(files, context, context):
+            for file, at, place in search(files, context, context):
                 stats[:, at] = file[1][:, place]
             total = np.maximum(stats[0], 1)
             # A context that was never seen leaves all to the shorter one.
             spare = np.where(stats[0] > 0, discounts @ stats[1:] / total, 1)
             key, first, back = np.unique(key, return_index=True, return_inverse=True)
             n = np.zeros(len(key))
-            for file, at, place in self._search(self.grams, key, token[first]):
+            for file, at, place in search(self.grams, key, token[first]):
                 n[at] = file[1][place]
             chance = ((n - _taken(n, discounts)) / total[after[first]])[back] + spare[after] * chance
         return count[here], np.log10(chance)

@@ -1,25 +1,31 @@
-"""Finds passages that several documents share, with a sparse suffix array.
-
-Only suffixes that start at a minimiser are kept: the least of the word runs in
-their neighbourhood. Equal passages have equal minimisers, wherever they stand, so
-every shared passage of the wanted length holds one. Suffixes whose minimiser
-occurs in one document only are dropped before any text moves. The others are
-extended to the left word by word; at each step they are sorted, and neighbours
-that are equal over the wanted length are a match.
+"""Finds passages that several documents share, by digests of word runs around minimisers.
+
+A minimiser is the least of the word runs in its neighbourhood. Equal passages have
+equal minimisers, wherever they stand, so every shared passage of the wanted length
+holds one, and only runs around minimisers of several documents are compared. Of each
+digest, a slice of text sends just the smallest and largest document that have it, so
+a passage that most documents hold gathers no more rows than there are slices. The
+digests that are shared go to files, in which every document then looks up its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 
-from trip_analytics.llm.words import PLAIN, mix, runs, slices, split_words, windows
+from trip_analytics.llm.hash_files import gathered, map_bytes, search, store_of, write_arrays
+from trip_analytics.llm.words import Words, packed, runs, slices, split_words, windows
+from trip_analytics.sources.storage import new_work_dir
 
+#: Bytes of text to a group of digests.
+GROUP_BYTES = 8 << 20
+#: Bytes of text whose digests are brought together before they are shuffled.
+_SLICE_BYTES = 8 << 20
 #: Words of the runs that minimisers are chosen from.
 _RUN = 10
 
@@ -48,88 +54,86 @@ def minimisers(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.n
     return at[chosen], value[chosen]
 
 
-def _anchors(length: int):
+def _owners(digest: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct digests in order, with the smallest and largest id of each."""
+    order = np.argsort(digest)
+    cuts = runs(digest[order])[:-1]
+    return digest[order][cuts], np.minimum.reduceat(low[order], cuts), np.maximum.reduceat(high[order], cuts)
+
+
+def _open(folder: str, kind: str, groups: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each group's shared digests and the first document of each."""
+    files = [map_bytes(f"{folder}/{kind}-{part}") for part in range(groups)]
+    return [(data[: len(data) // 2].view(np.uint64), data[len(data) // 2 :].view(np.int64)) for data in files]
+
+
+def _candidates(words: Words, length: int, anchors: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and digest of each run of ``length`` words around a minimiser that several documents have."""
+    at, value = minimisers(words.hash, words.first, length)
+    shared = np.zeros(len(at), bool)
+    for _, found, _ in search(anchors, value, value):
+        shared[found] = True
+    at, n = at[shared], len(words.hash) + 1
+    near = np.cumsum(np.bincount(np.maximum(at - length + _RUN, 0), minlength=n) - np.bincount(at + 1, minlength=n)) > 0
+    start, digest = windows(words.hash, words.first, length)
+    return start[near[start]], digest[near[start]]
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words]]:
+    for batch in batches:
+        done = 0
+        for text in slices(batch.column("text"), _SLICE_BYTES):
+            yield batch.column("id").slice(done, len(text)).to_numpy(), split_words(text)
+            done += len(text)
+
+
+def _digests(length: int, groups: int, folder: str, kind: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for text in slices(batch.column("text")):
-                ids = batch.column("id").slice(done, len(text)).to_numpy()
-                done += len(text)
-                words = split_words(text)
-                at, value = minimisers(words.hash, words.first, length)
-                row = np.searchsorted(words.first, at, "right") - 1
-                place = (at - words.first[row]).astype(np.int32)
-                yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(ids[row]), pa.array(place)], ["anchor", "id", "place"])
+        """Each digest once per slice of text, however many documents have it there."""
+        anchors = _open(folder, "anchors", groups) if kind == "passages" else []
+        for ids, words in _texts(batches):
+            at, digest = _candidates(words, length, anchors) if anchors else minimisers(words.hash, words.first, length)
+            if len(at):
+                id = ids[np.searchsorted(words.first, at, "right") - 1]
+                digest, low, high = _owners(digest, id, id)
+                part = (digest % np.uint64(groups)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                cuts = runs(part[order])
+                yield pa.record_batch([pa.array(part[order][cuts[:-1]]), *packed(order, cuts, digest, low, high)], ["part", "digest", "low", "high"])
 
     return work
 
 
-def _suffixes(length: int):
-    """The words around each kept minimiser, as four bytes each; zeros stand beyond the text's ends."""
-
+def _write_shared(folder: str, kind: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = length - _RUN
-        span = np.arange(-left, length)
-        for batch in batches:
-            for id, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes = split_words(pa.array([text]), PLAIN).hash
-                place = np.unique(np.array(places, np.int64))
-                codes = np.concatenate([np.zeros(left, np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | 1, np.zeros(length, np.uint32)])
-                around = codes[place[:, None] + span + left]
-                anchor = windows(hashes, np.array([0, len(hashes)]), _RUN)[1][place]
-                yield pa.record_batch(
-                    [pa.array(anchor.view(np.int64)), pa.array(np.full(len(place), id)), pa.array(place.astype(np.int32)), pa.array([r.tobytes() for r in around], pa.binary())],
-                    ["anchor", "id", "place", "around"],
-                )
+        for part, owned in gathered(batches, np.uint64, np.int64, np.int64):
+            digest, low, high = _owners(*owned)
+            write_arrays(f"{folder}/{kind}-{part}", digest[low < high], low[low < high])
+            yield pa.record_batch([pa.array([part])], ["part"])
 
     return work
 
 
-def _matches(length: int):
+def _stretches(length: int, groups: int, folder: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stretches of each document that another one has; rows come ordered by minimiser."""
-
-        def settle(table: pa.Table) -> pa.RecordBatch:
-            anchor, id, place = (table.column(k).to_numpy() for k in range(3))
-            around = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint32).reshape(len(id), -1).astype(np.uint64)
-            found = []
-            for extra in range(length - _RUN + 1):
-                start = length - _RUN - extra
-                suffix = around[:, start : start + length]
-                digest = anchor.view(np.uint64).copy()
-                for k in range(length):
-                    digest = digest * np.uint64(0x9E3779B97F4A7C15) + suffix[:, k]
-                digest = mix(digest)
-                whole = np.flatnonzero((suffix[:, 0] > 0) & (suffix[:, -1] > 0))
-                order = whole[np.lexsort((id[whole], digest[whole]))]
-                cuts = runs(digest[order])
-                first = np.repeat(id[order][cuts[:-1]], np.diff(cuts))
-                last = np.repeat(id[order][cuts[1:] - 1], np.diff(cuts))
-                order, first = order[shared := first != last], first[shared]
-                found.append((id[order], place[order] - extra, first))
-            id, start, first = (np.concatenate(c) for c in zip(*found, strict=True))
-            # Neighbouring starts make one stretch.
-            order = np.lexsort((start, first, id))
-            id, start, first = id[order], start[order], first[order]
-            new = np.ones(len(id), bool)
-            new[1:] = (np.diff(id) != 0) | (np.diff(first) != 0) | (np.diff(start) > length)
+        anchors, passages = (_open(folder, kind, groups) for kind in ("anchors", "passages"))
+        for ids, words in _texts(batches):
+            start, digest = _candidates(words, length, anchors)
+            first, shared = np.zeros(len(start), np.int64), np.zeros(len(start), bool)
+            for file, at, place in search(passages, digest, digest):
+                first[at], shared[at] = file[1][place], True
+            start, first = start[shared], first[shared]
+            row = np.searchsorted(words.first, start, "right") - 1
+            order = np.lexsort((start, first, row))
+            start, first, row = start[order], first[order], row[order]
+            # Starts that are no further apart than a run is long make one stretch.
+            new = np.arange(len(start)) == 0
+            new[1:] = (np.diff(row) != 0) | (np.diff(first) != 0) | (np.diff(start) > length)
             begin = np.flatnonzero(new)
-            end = start[np.append(begin[1:], len(id)) - 1] if len(id) else start
-            return pa.record_batch([pa.array(id[begin]), pa.array(start[begin].astype(np.int32)), pa.array((end + length).astype(np.int32)), pa.array(first[begin])], ["id", "start", "end", "first"])
-
-        kept: list[pa.RecordBatch] = []
-        rows = 0
-        for batch in batches:
-            # Cut where a minimiser ends, so that memory is bound by one of them and a batch.
-            anchor = batch.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-            if cut or (kept and len(anchor) and kept[-1].column("anchor")[-1].as_py() != anchor[0]):
-                kept.append(batch.slice(0, cut))
-                yield settle(pa.Table.from_batches(kept))
-                kept = []
-            kept.append(batch.slice(cut))
-        if kept:
-            yield settle(pa.Table.from_batches(kept))
+            last = np.append(begin, len(start))[1:] - 1
+            row, base = row[begin], words.first[row[begin]]
+            columns = ids[row], (start[begin] - base).astype(np.int32), (start[last] - base + length).astype(np.int32), first[begin]
+            yield pa.record_batch([pa.array(c) for c in columns], ["id", "start_word", "end_word", "first_doc_id"])
 
     return work
 
@@ -143,19 +147,18 @@ def shared_passages(docs: DataFrame, length: int = 50, id: str = "doc_id", text:
     without id or text, and texts that are shorter, share nothing.
     """
     source = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    anchors = source.mapInArrow(_anchors(length), "anchor long, id long, place int")
-    by_anchor = W.partitionBy("anchor")
-    repeated = anchors.select("*", F.min("id").over(by_anchor).alias("low"), F.max("id").over(by_anchor).alias("high")).where("low < high")
-    places = repeated.groupBy("id").agg(F.collect_list("place").alias("places"))
-    suffixes = source.join(places, "id").select("id", "text", "places").mapInArrow(_suffixes(length), "anchor long, id long, place int, around binary")
-    found = suffixes.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_matches(length), "id long, start int, end int, first long")
-
-    by_start = W.partitionBy("id", "first").orderBy("start", "end")
-    reach = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
-    islands = found.withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1))).withColumn("island", F.sum("new").over(by_start.rowsBetween(W.unboundedPreceding, 0)))
-    return islands.groupBy("id", "first", "island").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word")).select(
-        F.col("id").alias(id), "start_word", "end_word", F.col("first").alias("first_doc_id")
-    )
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_BYTES))
+    folder = new_work_dir(docs.sparkSession, "shared-passages")
+    store, name = store_of(folder)
+    store.create_dir(name)
+    for kind in ("anchors", "passages"):
+        for part in range(groups):
+            write_arrays(f"{folder}/{kind}-{part}")
+        owned = source.mapInArrow(_digests(length, groups, folder, kind), "part long, digest binary, low binary, high binary")
+        owned.repartition("part").sortWithinPartitions("part").mapInArrow(_write_shared(folder, kind), "part long").count()
+    found = source.mapInArrow(_stretches(length, groups, folder), "id long, start_word int, end_word int, first_doc_id long")
+    return found.withColumnRenamed("id", id)
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
