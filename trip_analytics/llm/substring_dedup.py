@@ -1,11 +1,8 @@
 """Removal of word runs that an earlier document already has.
 
-Every word starts a suffix. Two suffixes meet in an inner node of depth
-``window`` or more in the suffix tree exactly if they share their first
-``window`` words, so the tree is cut at that depth: a suffix is filed under the
-digest of those words. Groups of suffixes are split by a prefix of the digest
-that is as long as it takes for a group to fit in memory, and each group's
-repeated nodes are found by sorting it.
+Every run of ``window`` words is hashed. The digests are dealt into groups, as many
+as the size of the text asks for, and sorting a group shows which runs an earlier
+document has. Longer repeats need no search of their own: each is a chain of such runs.
 """
 
 from __future__ import annotations
