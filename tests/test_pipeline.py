@@ -14,7 +14,7 @@ from trip_analytics.operators.clustering import clustering_report, file_key_rang
 from trip_analytics.plans import pipeline
 from trip_analytics.plans.common import load_fact
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
-from trip_analytics.sources.gold import publish_fact, read_fact, refresh_fact_months
+from trip_analytics.sources.gold import publish_calendar, publish_fact, read_fact, refresh_fact_months
 from trip_analytics.sources.storage import TableStore
 
 
@@ -110,6 +110,10 @@ def test_monthly_run_logs_both_steps(spark, sf_dir):
     assert log[1].state == ("FAILED" if bad else "SUCCEEDED")
     assert log[1].error_code == (-20001 if bad else None)
     assert len(steps) == 2
+    stored = store.current_location("dim_date")
+    assert spark.read.parquet(stored).count() == 2600
+    publish_calendar(store, spark.range(1))
+    assert store.current_location("dim_date") == stored
 
 
 def test_monthly_run_skips_gate_after_failed_rebuild(spark, tmp_path):

@@ -17,12 +17,12 @@ from trip_analytics.operators import dashboards as dash_ops
 from trip_analytics.operators import quality as quality_ops
 from trip_analytics.operators.clustering import clustering_report as overlap_report
 from trip_analytics.operators.clustering import file_key_ranges
-from trip_analytics.operators.gold import dim_providers, dim_zones
+from trip_analytics.operators.gold import dim_date, dim_providers, dim_zones
 from trip_analytics.operators.reports import provider_market_share
 from trip_analytics.operators.runs import run_history as recent_runs
 from trip_analytics.plans.common import load_fact, load_staged, load_zones
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
-from trip_analytics.sources.gold import publish_datasets, publish_fact, read_fact
+from trip_analytics.sources.gold import publish_calendar, publish_datasets, publish_fact, read_fact
 from trip_analytics.sources.gold import rebuild_gold as rebuild_tables
 from trip_analytics.sources.gold import refresh_fact_months as refresh_months
 from trip_analytics.sources.storage import TableStore, append_rows, new_work_dir
@@ -76,12 +76,13 @@ def run_monthly(
     """Rebuild gold, then run the gate only if the rebuild succeeded; log both steps.
 
     Appends one run-log row per step to ``<store>/run_log`` and returns this run's
-    rows. Raises :class:`PipelineFailed` after logging when a step failed; a
+    rows. The first run also stores the date dimension. Raises :class:`PipelineFailed` after logging when a step failed; a
     failed gate leaves the new gold published.
     """
     steps: list[tuple] = []
     try:
         message = rebuild_gold_tables(spark, data_dir, store)["message"]
+        publish_calendar(store, dim_date(spark))
         steps.append((run_id, "rebuild", "SUCCEEDED", scheduled_time, clock(), None, message))
         rebuilt = True
     except Exception as err:

@@ -62,6 +62,12 @@ def read_dim_providers(store: TableStore) -> DataFrame:
     return store.read(PROVIDERS_TABLE, DIM_PROVIDERS_SCHEMA)
 
 
+def publish_calendar(store: TableStore, calendar: DataFrame) -> None:
+    """Store the date dimension if there is none yet; rebuilds leave it as it is."""
+    if not store.exists(DATE_TABLE):
+        publish_dim(store, DATE_TABLE, calendar)
+
+
 REBUILD_MESSAGE = "Gold layer rebuilt successfully"
 
 
