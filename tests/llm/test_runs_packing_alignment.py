@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -177,18 +178,13 @@ def test_alignment_equals_comparing_all_tokens(docs, texts, nothing):
     for (first, _), n in counts.items():
         best[first] = max(best[first], n)
     want = Counter(
-        (i, tuple(ids_a), tuple(ids_b), tuple((len(x), len(y)) for x, y in groups), len(links), sum(counts[p] == best[p[0]] for p in links), sum(counts[p] for p in links))
+        (
+            i, tuple(ids_a), tuple(ids_b), tuple((len(x), len(y)) for x, y in groups), len(links), sum(counts[p] == best[p[0]] for p in links),
+            sum(counts[p] for p in links), hashlib.sha256(";".join("|".join(",".join(map(str, side)) for side in g) for g in groups).encode()).hexdigest(),
+        )
         for i, ids_a, ids_b, groups, links in rows
     )
     found = alignment.token_alignment(docs, *files).collect()
     got = Counter((r.id, tuple(r.ids_a), tuple(r.ids_b), tuple(zip(r.sizes_a, r.sizes_b, strict=True)), *r.links) for r in found)
     assert got == want
     assert alignment.token_alignment(nothing, *files).count() == 0
-
-
-def test_long_texts_are_encoded_in_chunks(texts):
-    folder = os.environ["TOKENIZER_DIR"]
-    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
-        a, b = alignment.ByteTokenizer(read_tokenizer(f"{folder}/byte_bpe_50k.json")), alignment.PieceTokenizer(file.read())
-    for _, text in texts:
-        assert alignment.encode_both(a, b, text or "", chunk=10) == alignment.encode_both(a, b, text or "")

@@ -8,24 +8,30 @@ which token of one vocabulary stands for which of the other.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
+from trip_analytics.llm.bpe import _gather
 from trip_analytics.llm.hash_files import map_bytes, search, store_of, write_arrays
 from trip_analytics.llm.tokenizer import load_tokenizer, read_tokenizer
 from trip_analytics.llm.words import release_memory, slices
 from trip_analytics.sources.storage import new_work_dir
 
-#: Characters of a text that are encoded at once.
-_CHUNK = 1 << 20
+#: Characters of words that a task remembers, with 20 more for each word; beyond that it starts to remember anew.
+_REMEMBERED = 10_000_000
+#: Bytes of text that are aligned at once.
+_AT_ONCE = 2 << 20
+#: A single blank between words. A token of either kind may start with it, but none spans it.
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: Pairs that a task counts before it hands them on, and files that hold all counted pairs.
 _COUNTED = 4_000_000
 FILES = 64
@@ -71,7 +77,9 @@ class ByteTokenizer:
             ranks = {word: id for id, word in vocabulary.items() if id not in special}
             self.fast = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, words: list[str]) -> list[int]:
+        """Ids of all words, each with a blank before it."""
+        text = f" {' '.join(words)}"
         if self.fast is None or _BLANKS.search(text):
             return self.library.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
@@ -87,38 +95,80 @@ class PieceTokenizer:
         pieces = [library.id_to_piece(id) for id in range(library.get_piece_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if library.is_byte(id) else p.replace("▁", " ").encode() for id, p in enumerate(pieces)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.library.encode(text)
+    def encode(self, words: list[str]) -> list[int]:
+        """Ids of all words, each with a blank before it."""
+        # A few words at a time: long texts take the library much longer.
+        parts = self.library.encode([" ".join(words[at : at + 50]) for at in range(0, len(words), 50)])
+        return list(chain.from_iterable(parts))
 
 
-def _chunks(text: str, size: int) -> Iterator[str]:
-    """``text`` cut at single blanks, which are left out. A token of either kind may start with such a blank, but none spans it."""
-    at, blank = 0, re.compile(r"(?<=\S) (?=\S)")
-    while len(text) - at > size and (cut := blank.search(text, at + size)):
-        yield text[at : cut.start()]
-        at = cut.end()
-    yield text[at:]
-
-
-def encode_both(a: ByteTokenizer, b: PieceTokenizer, text: str, chunk: int = _CHUNK) -> tuple[list[int], list[int]]:
-    """Ids of a blank and ``text`` by both; none if the text is empty or the tokens of either don't spell it."""
-    ids: tuple[list[int], list[int]] = [], []
-    if text:
-        for part in _chunks(text, chunk):
-            spelt, found = f" {part}".encode(), (a.encode(f" {part}"), b.encode(part))
-            for known, new, tokens in zip(ids, found, (a.bytes, b.bytes), strict=True):
-                if b"".join(map(tokens.__getitem__, new)) != spelt:
-                    return [], []
-                known += new
-    return ids
-
-
-def group_sizes(sizes_a: Iterator[int], sizes_b: Iterator[int]) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of either side each group has, from the tokens' sizes in bytes."""
+def group_ends(sizes_a: list[int], sizes_b: list[int]) -> np.ndarray:
+    """Where both sides end a token: the number of bytes, of tokens of the first and of the second side up to there, from the tokens' sizes in bytes."""
     # The number of tokens up to each end.
     upto_a, upto_b = ({end: n for n, end in enumerate(accumulate(sizes), 1)} for sizes in (sizes_a, sizes_b))
     common = sorted(upto_a.keys() & upto_b.keys())
-    return tuple(np.diff(np.fromiter(map(upto.__getitem__, common), np.int32, len(common)), prepend=0).astype(np.int32) for upto in (upto_a, upto_b))
+    return np.array([common, list(map(upto_a.__getitem__, common)), list(map(upto_b.__getitem__, common))], np.int64)
+
+
+class Aligner:
+    """Aligns texts word by word; words that it has met are looked up. A word has the blank before it."""
+
+    def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
+        self.a, self.b = a, b
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.size = 0
+        #: Ids by ``a``, by ``b``, and how many of either make up each group, for all words, and where each word starts.
+        self.values, self.first = [np.zeros(0, np.int32)] * 4, [np.zeros(1, np.int64)] * 4
+
+    def _learn(self, words: list[str]) -> None:
+        text, ids = f" {' '.join(words)}", (self.a.encode(words), self.b.encode(words))
+        tokens = [list(map(side.bytes.__getitem__, found)) for side, found in zip((self.a, self.b), ids, strict=True)]
+        if not all(b"".join(side) == text.encode() for side in tokens):
+            if len(words) == 1:
+                # The tokens of one side don't spell it.
+                self.number[words[0]] = -1
+            else:
+                self._learn(words[: len(words) // 2])
+                self._learn(words[len(words) // 2 :])
+            return
+        end, *upto = group_ends(*(list(map(len, side)) for side in tokens))
+        # Every word ends a group.
+        last = np.searchsorted(end, np.cumsum([len(word.encode()) + 1 for word in words]))
+        found = *ids, *(np.diff(side, prepend=0) for side in upto)
+        ends = *(side[last] for side in upto), last + 1, last + 1
+        start = len(self.first[0]) - 1
+        self.number.update(zip(words, range(start, start + len(words)), strict=True))
+        self.first = [np.concatenate([first, first[-1] + end]) for first, end in zip(self.first, ends, strict=True)]
+        self.values = [np.concatenate([old, np.array(new, np.int32)]) for old, new in zip(self.values, found, strict=True)]
+
+    def align(self, texts: list[str]) -> list[pa.ListArray]:
+        """The ids of each text by both sides, and how many of either make up each group; none if it is empty or isn't spelt."""
+        split = [_BETWEEN.split(text) if text else [] for text in texts]
+        new = set().union(*split).difference(self.number)
+        if self.size > _REMEMBERED:
+            self._forget()
+            new = set().union(*split)
+        self.size += sum(map(len, new)) + 20 * len(new)
+        # At the edges of a text, a word may have further blanks, which must not meet those of other words.
+        inner = [word for word in new if word.strip() == word != ""]
+        for words in ([inner] if inner else []) + [[word] for word in new.difference(inner)]:
+            self._learn(words)
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        row = np.repeat(np.arange(len(texts)), list(map(len, split)))
+        spelt = np.bincount(row[numbers < 0], minlength=len(texts)) == 0
+        numbers, row = numbers[spelt[row]], row[spelt[row]]
+        rows = np.searchsorted(row, np.arange(len(texts) + 1))
+        columns = (_gather(values, first, numbers) for values, first in zip(self.values, self.first, strict=True))
+        return [pa.ListArray.from_arrays(start[rows].astype(np.int32), values) for values, start in columns]
+
+
+def align(self, text: str) -> tuple[bytes, bytes, bytes, bytes]:
+        """The four arrays for a whole text; empty ones if it is empty or isn't spelt."""
+        words = list(map(self.__getitem__, _BETWEEN.split(text))) if text else []
+        return tuple(map(b"".join, zip(*words, strict=True))) if words and None not in words else (b"",) * 4
 
 
 def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,19 +182,11 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id: str =
         models = context.broadcast((read_tokenizer(byte_tokenizer), file.read()))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = ByteTokenizer(models.value[0]), PieceTokenizer(models.value[1])
-        size_a, size_b = list(map(len, a.bytes)), list(map(len, b.bytes))
+        aligner = Aligner(ByteTokenizer(models.value[0]), PieceTokenizer(models.value[1]))
         for batch in batches:
             at = 0
-            for some in slices(batch.column("text"), 1 << 20):
-                columns: list[list] = [[], [], [], []]
-                for content in some.to_pylist():
-                    ids_a, ids_b = encode_both(a, b, content)
-                    groups = group_sizes(map(size_a.__getitem__, ids_a), map(size_b.__getitem__, ids_b))
-                    for column, values in zip(columns, (ids_a, ids_b, *groups), strict=True):
-                        column.append(np.array(values, np.int32))
-                lists = (pa.ListArray.from_arrays(np.cumsum([0, *map(len, c)]).astype(np.int32), pa.array(np.concatenate(c))) for c in columns)
-                yield pa.record_batch([batch.column("id").slice(at, len(some)), *lists], ["id", "ids_a", "ids_b", "sizes_a", "sizes_b"])
+            for some in slices(batch.column("text"), _AT_ONCE):
+                yield pa.record_batch([batch.column("id").slice(at, len(some)), *aligner.align(some.to_pylist())], ["id", "ids_a", "ids_b", "sizes_a", "sizes_b"])
                 at += len(some)
 
     return docs.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(work, _ALIGNED)
@@ -225,17 +267,40 @@ def store_pairs(counts: DataFrame, folder: str) -> list[str | None]:
     return [paths.get(part) for part in range(FILES)]
 
 
-def link_statistics(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFrame:
-    """``aligned`` with ``links``: how many there are, how many have the highest count of their first id, and the sum of their counts."""
+class Speller:
+    """Writes groups as text: ids of one side, a bar, ids of the other; semicolons between groups."""
+
+    def __init__(self, tokens: int):
+        self.tokens = tokens
+        self.words = [f"{id}{mark}" for mark in ",|;" for id in range(tokens)]
+
+    def spell(self, ids_a: pa.ListArray, ids_b: pa.ListArray, sizes_a: pa.ListArray, sizes_b: pa.ListArray) -> Iterator[str]:
+        a, b, in_a, in_b = (c.flatten().to_numpy().astype(np.int64) for c in (ids_a, ids_b, sizes_a, sizes_b))
+        upto_a, upto_b = np.cumsum(in_a), np.cumsum(in_b)
+        word = np.zeros(len(a) + len(b), np.int64)
+        # Tokens of one side come after those of the other in all groups before theirs, and for the second side in its own too.
+        at_a, at_b = np.arange(len(a)) + np.repeat(upto_b - in_b, in_a), np.arange(len(b)) + np.repeat(upto_a, in_b)
+        word[at_a], word[at_b] = a, b
+        word[at_a[upto_a - 1]] += self.tokens
+        word[at_b[upto_b - 1]] += 2 * self.tokens
+        ends = np.cumsum(ids_a.value_lengths().to_numpy() + ids_b.value_lengths().to_numpy()).tolist()
+        for start, end in zip([0, *ends], ends, strict=False):
+            yield "".join(map(self.words.__getitem__, word[start:end].tolist()))[:-1]
+
 
-    def work(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFrame:
+    """``aligned`` with ``links``: how many there are (``n``), how many have the highest count of their first id (``best``),
+    the sum of their counts (``count_sum``), and ``sha256`` of the groups as text, to compare alignments by."""
+    names = ["n", "best", "count_sum", "sha256"]
+
+    def work(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         files = []
         for path in paths:
-            pair, n, best = map_bytes(path).view(np.int64).reshape(3, -1) if path else np.zeros((3, 0), np.int64)
-            files.append((pair, n, best))
-        for ids_a, ids_b in columns:
-            done = []
-            for part in _parts(pa.record_batch([ids_a, ids_b], ["a", "b"])):
+            files.append(tuple(map_bytes(path).view(np.int64).reshape(3, -1) if path else np.zeros((3, 0), np.int64)))
+        speller = Speller(max(len(sizes.value.a), len(sizes.value.b)))
+        for lists in columns:
+            done = [pa.StructArray.from_arrays([*[pa.array([], pa.int64())] * 3, pa.array([], pa.string())], names)]
+            for part in _parts(pa.record_batch(list(lists), ["a", "b", "sizes_a", "sizes_b"])):
                 row, links = sizes.value.links(part.column(0), part.column(1))
                 pair, back = np.unique(links, return_inverse=True)
                 n, best = np.zeros(len(pair), np.int64), np.zeros(len(pair), np.int64)
@@ -244,23 +309,12 @@ def link_statistics(aligned: DataFrame, sizes, paths: list[str | None]) -> DataF
                 total = np.zeros((3, len(part)), np.int64)
                 for k, values in enumerate((np.ones(len(row), np.int64), best[back], n[back])):
                     np.add.at(total[k], row, values)
-                done.append(pa.StructArray.from_arrays([pa.array(t) for t in total], ["n", "best", "count_sum"]))
-            yield pa.concat_arrays(done) if done else pa.array([], pa.struct([(c, pa.int64()) for c in ("n", "best", "count_sum")]))
-
-    found = F.arrow_udf(work, "n long, best long, count_sum long")
-    return aligned.withColumn("links", found("ids_a", "ids_b"))
-
+                digests = [hashlib.sha256(text.encode()).hexdigest() for text in speller.spell(*part.columns)]
+                done.append(pa.StructArray.from_arrays([*map(pa.array, total), pa.array(digests, pa.string())], names))
+            yield pa.concat_arrays(done)
 
-def _spell(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """Groups as text: ids of one side, a bar, ids of the other; groups between semicolons."""
-    for batch in columns:
-        done = []
-        for row in zip(*batch, strict=True):
-            a, b, sizes_a, sizes_b = (value.values.to_pylist() for value in row)
-            a, b = list(map(str, a)), list(map(str, b))
-            ends = zip(accumulate(sizes_a), accumulate(sizes_b), sizes_a, sizes_b, strict=True)
-            done.append(";".join([f"{','.join(a[i - m : i])}|{','.join(b[j - n : j])}" for i, j, m, n in ends]))
-        yield pa.array(done, pa.string())
+    found = F.arrow_udf(work, "n long, best long, count_sum long, sha256 string")
+    return aligned.withColumn("links", found("ids_a", "ids_b", "sizes_a", "sizes_b"))
 
 
 def token_alignment(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
@@ -271,7 +325,7 @@ def token_alignment(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     aligned = spark.read.parquet(f"{folder}/aligned")
     with open(piece_tokenizer, "rb") as file:
         sizes = spark.sparkContext.broadcast(TokenSizes(ByteTokenizer(read_tokenizer(byte_tokenizer)), PieceTokenizer(file.read())))
-    return link_statistics(aligned, sizes, store_pairs(count_pairs(aligned, sizes), f"{folder}/pairs"))
+    return describe_links(aligned, sizes, store_pairs(count_pairs(aligned, sizes), f"{folder}/pairs"))
 
 
 def document_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -281,10 +335,9 @@ def document_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     aligned = token_alignment(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    spelt = F.arrow_udf(_spell, "string")("ids_a", "ids_b", "sizes_a", "sizes_b")
     return aligned.select(
         F.col("id").alias("doc_id"),
         *(F.size(c).cast("long").alias(name) for c, name in (("ids_a", "n_a"), ("ids_b", "n_b"), ("sizes_a", "n_groups"))),
         F.col("links.n").alias("n_links"), F.col("links.best").alias("n_best"), "links.count_sum",
-        F.when(F.size("ids_a") > 0, F.sha2(spelt, 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.size("ids_a") > 0, F.col("links.sha256")).otherwise("").alias("groups_sha256"),
     )
