@@ -179,12 +179,12 @@ def test_alignment_equals_comparing_all_tokens(docs, texts, nothing):
         best[first] = max(best[first], n)
     want = Counter(
         (
-            i, tuple(ids_a), tuple(ids_b), tuple((len(x), len(y)) for x, y in groups), len(links), sum(counts[p] == best[p[0]] for p in links),
-            sum(counts[p] for p in links), hashlib.sha256(";".join("|".join(",".join(map(str, side)) for side in g) for g in groups).encode()).hexdigest(),
+            i, *(tuple(n for g in groups for n in (*g[side][:-1], -1 - g[side][-1])) for side in (0, 1)), len(links), sum(counts[p] == best[p[0]] for p in links),
+            sum(counts[p] for p in links), len(groups), hashlib.sha256(";".join("|".join(",".join(map(str, side)) for side in g) for g in groups).encode()).hexdigest(),
         )
         for i, ids_a, ids_b, groups, links in rows
     )
     found = alignment.token_alignment(docs, *files).collect()
-    got = Counter((r.id, tuple(r.ids_a), tuple(r.ids_b), tuple(zip(r.sizes_a, r.sizes_b, strict=True)), *r.links) for r in found)
+    got = Counter((r.id, tuple(r.ids_a), tuple(r.ids_b), *r.links) for r in found)
     assert got == want
     assert alignment.token_alignment(nothing, *files).count() == 0

@@ -36,9 +36,9 @@ _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 _COUNTED = 4_000_000
 FILES = 64
 
-#: Bits of an id in a pair, and rows whose links are in memory at once; a row's number must fit beside a pair.
+#: Bits of an id in a pair, and texts whose links are in memory at once; a row's number must fit beside a pair.
 _BITS = 24
-_ROWS = 500
+_ROWS = 200
 
 #: How the byte-level tokenizer cuts texts into words, and the tokenizer step for which this holds.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -46,7 +46,7 @@ _STEP = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "
 #: Blanks in a row that are left to the slower library.
 _BLANKS = re.compile(r"\s{1000}")
 
-_ALIGNED = "id long, ids_a array<int>, ids_b array<int>, sizes_a array<int>, sizes_b array<int>"
+_ALIGNED = "id long, ids_a array<int>, ids_b array<int>"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -120,8 +120,8 @@ class Aligner:
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.size = 0
-        #: Ids by ``a``, by ``b``, and how many of either make up each group, for all words, and where each word starts.
-        self.values, self.first = [np.zeros(0, np.int32)] * 4, [np.zeros(1, np.int64)] * 4
+        #: Ids by ``a`` and by ``b`` of all words, and where each word starts.
+        self.values, self.first = [np.zeros(0, np.int32)] * 2, [np.zeros(1, np.int64)] * 2
 
     def _learn(self, words: list[str]) -> None:
         text, ids = f" {' '.join(words)}", (self.a.encode(words), self.b.encode(words))
@@ -137,15 +137,16 @@ class Aligner:
         end, *upto = group_ends(*(list(map(len, side)) for side in tokens))
         # Every word ends a group.
         last = np.searchsorted(end, np.cumsum([len(word.encode()) + 1 for word in words]))
-        found = *ids, *(np.diff(side, prepend=0) for side in upto)
-        ends = *(side[last] for side in upto), last + 1, last + 1
         start = len(self.first[0]) - 1
         self.number.update(zip(words, range(start, start + len(words)), strict=True))
-        self.first = [np.concatenate([first, first[-1] + end]) for first, end in zip(self.first, ends, strict=True)]
-        self.values = [np.concatenate([old, np.array(new, np.int32)]) for old, new in zip(self.values, found, strict=True)]
+        for side, (found, ends) in enumerate(zip(ids, upto, strict=True)):
+            found = np.array(found, np.int32)
+            found[ends - 1] = ~found[ends - 1]
+            self.values[side] = np.concatenate([self.values[side], found])
+            self.first[side] = np.concatenate([self.first[side], self.first[side][-1] + ends[last]])
 
     def align(self, texts: list[str]) -> list[pa.ListArray]:
-        """The ids of each text by both sides, and how many of either make up each group; none if it is empty or isn't spelt."""
+        """The ids of each text by both sides, the last of each group marked; none if it is empty or isn't spelt."""
         split = [_BETWEEN.split(text) if text else [] for text in texts]
         new = set().union(*split).difference(self.number)
         if self.size > _REMEMBERED:
@@ -165,14 +166,8 @@ class Aligner:
         return [pa.ListArray.from_arrays(start[rows].astype(np.int32), values) for values, start in columns]
 
 
-def align(self, text: str) -> tuple[bytes, bytes, bytes, bytes]:
-        """The four arrays for a whole text; empty ones if it is empty or isn't spelt."""
-        words = list(map(self.__getitem__, _BETWEEN.split(text))) if text else []
-        return tuple(map(b"".join, zip(*words, strict=True))) if words and None not in words else (b"",) * 4
-
-
 def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id``, each text's ids by both tokenizers, and how many of either make up each group.
+    """``id, ids_a, ids_b``: each text's ids by both tokenizers. The last id of each group is marked: in place of n stands -1 - n.
 
     ``byte_tokenizer`` is a ``tokenizers`` JSON file, ``piece_tokenizer`` a ``sentencepiece`` model.
     A text that is null or empty, or that the tokens of either don't spell, has no tokens and no groups.
@@ -186,12 +181,18 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id: str =
         for batch in batches:
             at = 0
             for some in slices(batch.column("text"), _AT_ONCE):
-                yield pa.record_batch([batch.column("id").slice(at, len(some)), *aligner.align(some.to_pylist())], ["id", "ids_a", "ids_b", "sizes_a", "sizes_b"])
+                yield pa.record_batch([batch.column("id").slice(at, len(some)), *aligner.align(some.to_pylist())], ["id", "ids_a", "ids_b"])
                 at += len(some)
 
     return docs.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(work, _ALIGNED)
 
 
+def _marked(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column, and which of them end a group."""
+    ids = ids.flatten().to_numpy().astype(np.int64)
+    return np.where(ids < 0, ~ids, ids), ids < 0
+
+
 class TokenSizes:
     """Bytes of each token of both vocabularies, for finding links."""
 
@@ -200,7 +201,7 @@ class TokenSizes:
 
     def links(self, ids_a: pa.ListArray, ids_b: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the id pair of every link: of all tokens that share bytes. A pair is one number."""
-        a, b = (ids.flatten().to_numpy().astype(np.int64) for ids in (ids_a, ids_b))
+        a, b = _marked(ids_a)[0], _marked(ids_b)[0]
         # Both sides of a text have the same size, so the texts can follow one another.
         end_a, end_b = np.cumsum(self.a[a]), np.cumsum(self.b[b])
         is_end = np.zeros((2, end_a[-1] + 1 if len(a) else 0), bool)
@@ -274,15 +275,14 @@ class Speller:
         self.tokens = tokens
         self.words = [f"{id}{mark}" for mark in ",|;" for id in range(tokens)]
 
-    def spell(self, ids_a: pa.ListArray, ids_b: pa.ListArray, sizes_a: pa.ListArray, sizes_b: pa.ListArray) -> Iterator[str]:
-        a, b, in_a, in_b = (c.flatten().to_numpy().astype(np.int64) for c in (ids_a, ids_b, sizes_a, sizes_b))
-        upto_a, upto_b = np.cumsum(in_a), np.cumsum(in_b)
-        word = np.zeros(len(a) + len(b), np.int64)
+    def spell(self, ids_a: pa.ListArray, ids_b: pa.ListArray) -> Iterator[str]:
+        (a, last_a), (b, last_b) = _marked(ids_a), _marked(ids_b)
         # Tokens of one side come after those of the other in all groups before theirs, and for the second side in its own too.
-        at_a, at_b = np.arange(len(a)) + np.repeat(upto_b - in_b, in_a), np.arange(len(b)) + np.repeat(upto_a, in_b)
-        word[at_a], word[at_b] = a, b
-        word[at_a[upto_a - 1]] += self.tokens
-        word[at_b[upto_b - 1]] += 2 * self.tokens
+        upto_a, upto_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        word = np.zeros(len(a) + len(b), np.int64)
+        word[np.arange(len(a)) + np.concatenate([[0], upto_b])[group_a]] = a + self.tokens * last_a
+        word[np.arange(len(b)) + upto_a[group_b]] = b + 2 * self.tokens * last_b
         ends = np.cumsum(ids_a.value_lengths().to_numpy() + ids_b.value_lengths().to_numpy()).tolist()
         for start, end in zip([0, *ends], ends, strict=False):
             yield "".join(map(self.words.__getitem__, word[start:end].tolist()))[:-1]
@@ -290,8 +290,8 @@ class Speller:
 
 def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFrame:
     """``aligned`` with ``links``: how many there are (``n``), how many have the highest count of their first id (``best``),
-    the sum of their counts (``count_sum``), and ``sha256`` of the groups as text, to compare alignments by."""
-    names = ["n", "best", "count_sum", "sha256"]
+    the sum of their counts (``count_sum``), the number of ``groups``, and ``sha256`` of these as text, to compare alignments by."""
+    names = ["n", "best", "count_sum", "groups", "sha256"]
 
     def work(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         files = []
@@ -299,8 +299,8 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
             files.append(tuple(map_bytes(path).view(np.int64).reshape(3, -1) if path else np.zeros((3, 0), np.int64)))
         speller = Speller(max(len(sizes.value.a), len(sizes.value.b)))
         for lists in columns:
-            done = [pa.StructArray.from_arrays([*[pa.array([], pa.int64())] * 3, pa.array([], pa.string())], names)]
-            for part in _parts(pa.record_batch(list(lists), ["a", "b", "sizes_a", "sizes_b"])):
+            done = [pa.StructArray.from_arrays([*[pa.array([], pa.int64())] * 4, pa.array([], pa.string())], names)]
+            for part in _parts(pa.record_batch(list(lists), ["a", "b"])):
                 row, links = sizes.value.links(part.column(0), part.column(1))
                 pair, back = np.unique(links, return_inverse=True)
                 n, best = np.zeros(len(pair), np.int64), np.zeros(len(pair), np.int64)
@@ -309,12 +309,14 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
                 total = np.zeros((3, len(part)), np.int64)
                 for k, values in enumerate((np.ones(len(row), np.int64), best[back], n[back])):
                     np.add.at(total[k], row, values)
-                digests = [hashlib.sha256(text.encode()).hexdigest() for text in speller.spell(*part.columns)]
-                done.append(pa.StructArray.from_arrays([*map(pa.array, total), pa.array(digests, pa.string())], names))
+                texts = list(speller.spell(*part.columns))
+                groups = [text.count("|") for text in texts]
+                digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+                done.append(pa.StructArray.from_arrays([*map(pa.array, total), pa.array(groups, pa.int64()), pa.array(digests, pa.string())], names))
             yield pa.concat_arrays(done)
 
-    found = F.arrow_udf(work, "n long, best long, count_sum long, sha256 string")
-    return aligned.withColumn("links", found("ids_a", "ids_b", "sizes_a", "sizes_b"))
+    found = F.arrow_udf(work, "n long, best long, count_sum long, groups long, sha256 string")
+    return aligned.withColumn("links", found("ids_a", "ids_b"))
 
 
 def token_alignment(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
@@ -337,7 +339,8 @@ def document_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | No
     aligned = token_alignment(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     return aligned.select(
         F.col("id").alias("doc_id"),
-        *(F.size(c).cast("long").alias(name) for c, name in (("ids_a", "n_a"), ("ids_b", "n_b"), ("sizes_a", "n_groups"))),
+        *(F.size(c).cast("long").alias(name) for c, name in (("ids_a", "n_a"), ("ids_b", "n_b"))),
+        F.col("links.groups").alias("n_groups"),
         F.col("links.n").alias("n_links"), F.col("links.best").alias("n_best"), "links.count_sum",
         F.when(F.size("ids_a") > 0, F.col("links.sha256")).otherwise("").alias("groups_sha256"),
     )
