@@ -27,7 +27,7 @@ from trip_analytics.llm.words import release_memory, slices
 from trip_analytics.sources.storage import new_work_dir
 
 #: Characters of words that a task remembers, with 20 more for each word; beyond that it starts to remember anew.
-_REMEMBERED = 10_000_000
+_REMEMBERED = 5_000_000
 #: Bytes of text that are aligned at once.
 _AT_ONCE = 2 << 20
 #: A single blank between words. A token of either kind may start with it, but none spans it.
@@ -183,6 +183,9 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id: str =
             for some in slices(batch.column("text"), _AT_ONCE):
                 yield pa.record_batch([batch.column("id").slice(at, len(some)), *aligner.align(some.to_pylist())], ["id", "ids_a", "ids_b"])
                 at += len(some)
+        # Spark keeps the worker for later stages, so the words that it knows must go.
+        del aligner
+        release_memory()
 
     return docs.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(work, _ALIGNED)
 
@@ -299,7 +302,7 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
             files.append(tuple(map_bytes(path).view(np.int64).reshape(3, -1) if path else np.zeros((3, 0), np.int64)))
         speller = Speller(max(len(sizes.value.a), len(sizes.value.b)))
         for lists in columns:
-            done = [pa.StructArray.from_arrays([*[pa.array([], pa.int64())] * 4, pa.array([], pa.string())], names)]
+            part, done = None, [pa.StructArray.from_arrays([*[pa.array([], pa.int64())] * 4, pa.array([], pa.string())], names)]
             for part in _parts(pa.record_batch(list(lists), ["a", "b"])):
                 row, links = sizes.value.links(part.column(0), part.column(1))
                 pair, back = np.unique(links, return_inverse=True)
@@ -313,6 +316,8 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
                 groups = [text.count("|") for text in texts]
                 digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
                 done.append(pa.StructArray.from_arrays([*map(pa.array, total), pa.array(groups, pa.int64()), pa.array(digests, pa.string())], names))
+            # The next rows come in while these are still held otherwise.
+            del lists, part
             yield pa.concat_arrays(done)
 
     found = F.arrow_udf(work, "n long, best long, count_sum long, groups long, sha256 string")
