@@ -1,41 +1,167 @@
-"""Catalog layers: namespaces, typed raw tables, layer views and gold registration."""
+"""The warehouse in the session catalog: layers by name, months replaced by themselves, drifting files, corrections."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
-from trip_analytics.operators.gold import dim_date
-from trip_analytics.plans.common import load_fact, load_staged, load_zones
-from trip_analytics.sources import catalog
-from trip_analytics.sources.gold import DATE_TABLE, rebuild_gold
-from trip_analytics.sources.raw import backfill_trip_months
-from trip_analytics.sources.storage import TableStore
+import pytest
+from pyspark.sql import functions as F
+
+from trip_analytics.operators.relationships import star_relationships
+from trip_analytics.plans import pipeline, warehouse as jobs
+from trip_analytics.plans.common import load_fact, load_raw, load_staged, load_zoned, load_zones
+from trip_analytics.schemas import FACT_COLUMNS, TRIP_FILE_COLUMNS
+from trip_analytics.sources.catalog import MONTH, VIEWS, Warehouse
+from trip_analytics.sources.storage import ranges_for
 from trip_analytics.sources.tables import read_trip_rows, read_zone_lookup
-from trip_analytics.operators.gold import dim_providers, dim_zones
-
-
-def test_layers_views_and_gold_by_name(spark, data_root):
-    sf_dir = f"{data_root}/sf0.001"
-    root = tempfile.mkdtemp(prefix="catalog-")
-    catalog.create_layers(spark, root)
-    assert {r.namespace for r in spark.sql("SHOW DATABASES").collect()} >= set(catalog.LAYERS)
-
-    backfill_trip_months(read_trip_rows(spark, sf_dir), f"{root}/raw.db/trips", dt.datetime(2024, 1, 1))
-    read_zone_lookup(spark, sf_dir).write.mode("overwrite").parquet(f"{root}/raw.db/zone_lookup")
-    catalog.create_layers(spark, root)
-    raw = catalog.scan_table(spark, "raw.trips")
-    assert raw.count() == read_trip_rows(spark, sf_dir).count()
-    assert spark.table("raw.zone_lookup").count() == read_zone_lookup(spark, sf_dir).count()
-
-    names = catalog.register_views(spark, f"{root}/raw.db/trips", spark.table("raw.zone_lookup"))
-    assert names == ["raw_trips", "zone_lookup", "stg_trips", "stg_zones", "int_trips_zoned"]
-    assert spark.sql("SELECT count(*) FROM stg_trips").first()[0] == load_staged(spark, sf_dir).count()
-    assert spark.sql("SELECT count(*) FROM int_trips_zoned").first()[0] == load_fact(spark, sf_dir).count()
-
-    store = TableStore(spark, f"{root}/gold.db")
-    rebuild_gold(store, load_fact(spark, sf_dir), dim_providers(load_staged(spark, sf_dir)), dim_zones(load_zones(spark, sf_dir)))
-    store.replace(DATE_TABLE, dim_date(spark))
-    assert catalog.register_gold(store) == ["fact_trips", "dim_providers", "dim_zones", "dim_date"]
-    assert spark.sql("SELECT count(*) FROM fact_trips").first()[0] == load_fact(spark, sf_dir).count()
-    assert spark.table("dim_date").count() == 2600
+
+LOADED_AT = dt.datetime(2024, 1, 1)
+
+
+@pytest.fixture(scope="module")
+def sf_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def filled(spark, sf_dir):
+    warehouse = jobs.new_warehouse(spark)
+    jobs.fill_warehouse(warehouse, read_trip_rows(spark, sf_dir), read_zone_lookup(spark, sf_dir), LOADED_AT)
+    return warehouse
+
+
+def _same(a, b):
+    return a.exceptAll(b.select(a.columns)).isEmpty() and b.select(a.columns).exceptAll(a).isEmpty()
+
+
+def test_other_sessions_read_all_layers_by_name(spark, sf_dir, filled):
+    other = spark.newSession()
+    # The views' SQL says the same as the DataFrame functions.
+    for view, rows in {"stg_trips": load_staged, "stg_zones": load_zones, "int_trips_zoned": load_zoned}.items():
+        layer = next(layer for layer, name in VIEWS if name == view)
+        found, want = other.table(filled.name(layer, view)), rows(spark, sf_dir)
+        assert found.dtypes == want.dtypes
+        assert _same(spark.table(filled.name(layer, view)), want)
+    assert other.table(filled.name("gold", "fact_trips")).count() == load_fact(spark, sf_dir).count()
+    assert other.table(filled.name("gold", "dim_date")).count() == 2600
+    # Views show a later load at once, the fact only after a refresh.
+    fact_rows = other.table(filled.name("gold", "fact_trips")).count()
+    filled.replace_months(("raw", "trips"), filled.read("raw", "trips").limit(0), ["2021-05"])
+    assert other.table(filled.name("staging", "stg_trips")).where(F.col(MONTH) == "2021-05").isEmpty()
+    assert other.table(filled.name("gold", "fact_trips")).count() == fact_rows
+    # Creating it again changes nothing.
+    filled.create()
+    assert other.table(filled.name("gold", "fact_trips")).count() == fact_rows
+
+
+def test_refreshing_months_writes_only_these(spark, sf_dir, filled):
+    def files():
+        rows = spark.table(filled.name("gold", "fact_trips")).groupBy(MONTH).agg(F.collect_set("_metadata.file_path").alias("files"))
+        return {row[MONTH]: set(row.files) for row in rows.collect()}
+
+    before, months = files(), ["2021-11", "2021-12"]
+    filled.refresh_gold(months)
+    after = files()
+    assert {month for month in before if before[month] != after[month]} == set(months)
+    assert _same(filled.read("gold", "fact_trips"), load_fact(spark, sf_dir).select(FACT_COLUMNS))
+
+
+def test_a_failed_write_leaves_every_month_as_it_was(filled):
+    raw = filled.read("raw", "trips")
+    before = raw.count()
+    broken = raw.withColumn("trip_miles", F.when(F.col(MONTH) == "2021-12", F.raise_error(F.lit("made to fail")).cast("double")).otherwise(0.0))
+    with pytest.raises(Exception, match="made to fail"):
+        filled.replace_months(("raw", "trips"), broken, ["2021-11", "2021-12"])
+    assert filled.read("raw", "trips").count() == before
+    assert filled.read("raw", "trips").where("trip_miles > 0").count() > 0
+
+
+def test_names_that_are_no_months_or_prefixes_are_refused(spark, filled):
+    with pytest.raises(ValueError, match="not a month"):
+        filled.replace_months(("raw", "trips"), filled.read("raw", "trips"), ["2021-1' OR '1"])
+    with pytest.raises(ValueError, match="prefix"):
+        Warehouse(spark, "/nowhere", "a.b")
+
+
+def test_more_data_gets_more_ranges(spark, sf_dir, data_root):
+    small, large = (read_trip_rows(spark, folder) for folder in (sf_dir, f"{data_root}/sf0.01"))
+    assert ranges_for(small) == ranges_for(large) == 1
+    assert 1 <= ranges_for(small, 1 << 16) * 4 < ranges_for(large, 1 << 16)
+    assert ranges_for(spark.range(10)) == 1
+
+
+@pytest.fixture
+def landing():
+    return tempfile.mkdtemp(prefix="landing-", dir=os.environ.get("TMPDIR", "/tmp"))
+
+
+def test_drifting_files_load_by_name_and_exactly(spark, landing):
+    # Made-up files: other types, order and case; a column absent; a month without rows.
+    files = {
+        "2021-01": "SELECT CAST(7 AS INT) AS pulocationid, 1.5D AS trip_miles, 'HV0003' AS hvfhs_license_num",
+        "2021-02": "SELECT 'HV0005' AS hvfhs_license_num, 8D AS PULocationID, 2 AS trip_miles, CAST(NULL AS DOUBLE) AS trip_time",
+        "2021-03": "SELECT 'HV0005' AS hvfhs_license_num, 9D AS PULocationID WHERE false",
+    }
+    paths = []
+    for month, text in files.items():
+        paths.append(f"{landing}/tripdata_hv_{month}.parquet")
+        spark.sql(text).write.parquet(paths[-1])
+    warehouse = jobs.new_warehouse(spark)
+    for _ in range(2):
+        jobs.load_trip_files(warehouse, paths, LOADED_AT)
+    rows = warehouse.read("raw", "trips").orderBy(MONTH).collect()
+    assert [(r.hvfhs_license_num, r.PULocationID, r.trip_miles, r.trip_time, r[MONTH]) for r in rows] == [
+        ("HV0003", 7, 1.5, None, "2021-01"), ("HV0005", 8, 2.0, None, "2021-02"),
+    ]
+    assert rows[0]._loaded_at == LOADED_AT
+    # A value that the declared type can't hold fails the load, and no month changes.
+    for number, value in enumerate(("8.5D", "1e30D", "double('NaN')")):
+        path = f"{landing}/{number}/tripdata_hv_2021-02.parquet"
+        spark.sql(f"SELECT {value} AS PULocationID").write.parquet(path)
+        with pytest.raises(Exception, match="PULocationID: bigint can't hold"):
+            jobs.load_trip_files(warehouse, [paths[0], path], LOADED_AT)
+    assert warehouse.read("raw", "trips").orderBy(MONTH).collect() == rows
+    with pytest.raises(ValueError, match="no YYYY-MM month"):
+        jobs.load_trip_files(warehouse, [f"{landing}/trips.parquet"], LOADED_AT)
+
+
+def test_corrections_reach_fact_and_dashboards(spark, sf_dir, filled, landing):
+    rows = load_raw(spark, sf_dir).select(*TRIP_FILE_COLUMNS, MONTH)
+    paths = [f"{landing}/tripdata_hv_{month}.parquet" for month in ("2021-06", "2021-07")]
+    # June comes with doubled fares, July is withdrawn.
+    june = rows.where(F.col(MONTH) == "2021-06").withColumn("base_passenger_fare", F.col("base_passenger_fare") * 2)
+    june.drop(MONTH).write.parquet(paths[0])
+    june.drop(MONTH).limit(0).write.parquet(paths[1])
+    for delivery in range(2):
+        changes = {r[MONTH]: r for r in jobs.deliver_corrections(filled, paths, LOADED_AT).collect()}
+        if not delivery:
+            assert len(changes) == 12
+            assert changes["2021-06"].revenue_after == pytest.approx(2 * changes["2021-06"].revenue_before)
+            assert (changes["2021-07"].raw_rows_after, changes["2021-07"].fact_rows_after, changes["2021-07"].revenue_after) == (0, 0, 0.0)
+        # The second delivery changes nothing, nor does the first in other months.
+        for month, r in changes.items():
+            if delivery or month not in ("2021-06", "2021-07"):
+                assert (r.raw_rows_before, r.fact_rows_before, r.revenue_before) == (r.raw_rows_after, r.fact_rows_after, r.revenue_after)
+    for name, figures in pipeline.dashboard_datasets(filled.read("intermediate", "int_trips_zoned")).items():
+        assert _same(spark.table(filled.name("gold", name)), figures), name
+
+
+def test_relationships_count_bad_keys(spark):
+    fact = spark.createDataFrame(
+        [("a", 1, 1, None), ("a", 1, 9, dt.date(2021, 1, 1)), (None, 2, None, dt.date(2021, 1, 1))],
+        "hvfhs_license_num string, pu_location_id long, do_location_id long, pickup_date date",
+    )
+    dimensions = {
+        "dim_providers": spark.createDataFrame([("a",), (None,)], "hvfhs_license_num string"),
+        "dim_zones": spark.createDataFrame([(1,), (1,), (2,)], "location_id long"),
+        "dim_date": spark.createDataFrame([(dt.date(2021, 1, 1),)], "date_key date"),
+    }
+    got = {r.fact_column: tuple(r)[2:] for r in star_relationships(fact, dimensions).collect()}
+    assert got == {
+        "hvfhs_license_num": (3, 1, 0, 0, 1, 3, False),
+        "pu_location_id": (3, 0, 0, 1, 0, 5, False),
+        "do_location_id": (3, 1, 1, 1, 0, 4, False),
+        "pickup_date": (3, 1, 0, 0, 0, 3, True),
+    }

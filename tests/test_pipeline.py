@@ -14,7 +14,7 @@ from trip_analytics.operators.clustering import clustering_report, file_key_rang
 from trip_analytics.plans import pipeline
 from trip_analytics.plans.common import load_fact
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
-from trip_analytics.sources.gold import publish_calendar, publish_fact, read_fact, refresh_fact_months
+from trip_analytics.sources.gold import publish_calendar, publish_fact, read_fact
 from trip_analytics.sources.storage import TableStore
 
 
@@ -71,25 +71,6 @@ def test_clustering_overlaps_match_brute_force(spark, sf_dir):
     assert shuffled.agg(F.max("overlaps")).first()[0] == 3
 
 
-def test_refresh_months_equals_rebuild_and_is_idempotent(spark, sf_dir):
-    store = _store(spark)
-    fact = load_fact(spark, sf_dir)
-    publish_fact(store, fact)
-    months = ["2021-11", "2021-12"]
-    month_rows = fact.filter(F.col("_source_month").isin(*months))
-    refresh_fact_months(store, month_rows, months)
-    refresh_fact_months(store, month_rows, months)
-    assert read_fact(store).exceptAll(fact).count() == 0
-    assert fact.exceptAll(read_fact(store)).count() == 0
-    # Refreshing with changed rows replaces only those months.
-    changed = month_rows.withColumn("tips", F.lit(1.0))
-    refresh_fact_months(store, changed, months)
-    after = read_fact(store)
-    assert after.filter(F.col("_source_month").isin(*months)).agg(F.min("tips"), F.max("tips")).first() == (1.0, 1.0)
-    others = F.col("_source_month").isNull() | ~F.col("_source_month").isin(*months)
-    assert after.filter(others).exceptAll(fact.filter(others)).count() == 0
-
-
 def test_monthly_run_logs_both_steps(spark, sf_dir):
     store = _store(spark)
     clock = iter([dt.datetime(2022, 1, 1, 6, 5), dt.datetime(2022, 1, 1, 6, 9)])

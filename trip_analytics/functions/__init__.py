@@ -6,6 +6,8 @@ from trip_analytics.functions.columns import (
     airport_flag,
     decode_provider,
     epoch_micros,
+    exact_mean,
+    exact_sum,
     hour_start,
     is_valid_trip,
     month_of,
@@ -23,6 +25,8 @@ __all__ = [
     "airport_flag",
     "decode_provider",
     "epoch_micros",
+    "exact_mean",
+    "exact_sum",
     "hour_start",
     "is_valid_trip",
     "month_of",

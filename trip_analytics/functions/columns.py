@@ -136,6 +136,26 @@ def round_half_up(value: Column | str, digits: int) -> Column:
     return F.when(F.abs(value) < F.lit(_ROUNDING_LIMIT), exact).otherwise(value)
 
 
+#: From here on a double stands for itself in :func:`exact_sum`; smaller ones are summed in fixed point.
+_FIXED_POINT_LIMIT = 1e15
+
+
+def exact_sum(value: Column | str) -> Column:
+    """The sum of an amount, the same in every order of rows; NULL counts as 0.
+
+    Amounts are added as decimals, which lose nothing to rounding. Only amounts too large for them are added as doubles.
+    """
+    value = _col(value)
+    small = F.abs(value) < _FIXED_POINT_LIMIT
+    fixed = F.sum(F.when(small, value).cast("decimal(24,9)")).cast("double")
+    return F.coalesce(fixed, F.lit(0.0)) + F.coalesce(F.sum(F.when(~small, value)), F.lit(0.0))
+
+
+def exact_mean(value: Column | str) -> Column:
+    """The mean of the known amounts, the same in every order of rows."""
+    return exact_sum(value) / F.nullif(F.count(_col(value)), F.lit(0))
+
+
 def percent(part: Column | str, whole: Column | str, digits: int | None = None) -> Column:
     """100 * part / whole, NULL when whole is 0 or NULL; optionally rounded."""
     pct = F.lit(100.0) * _col(part).cast("double") / F.nullif(_col(whole).cast("double"), F.lit(0.0))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, percent, round_half_up
-from trip_analytics.operators.reports import _mean, _money_sum, _sum0
+from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, exact_sum, percent, round_half_up
+from trip_analytics.operators.reports import _mean, _money_sum
 
 UNKNOWN = "Unknown"
 ZONE_NAME_COLUMNS = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
@@ -87,7 +87,7 @@ def _top_zones(fact: DataFrame, role: str, by: str, k: int) -> DataFrame:
             F.col(f"{role}_borough").alias("borough"),
             F.col(f"{role}_zone").alias("zone"),
         )
-        .agg(F.count(F.lit(1)).alias("trips"), _sum0("base_passenger_fare").alias("_revenue"))
+        .agg(F.count(F.lit(1)).alias("trips"), exact_sum("base_passenger_fare").alias("_revenue"))
     )
     measure = "trips" if by == "trips" else "_revenue"
     return (

@@ -18,17 +18,6 @@ def fact_trips(zoned: DataFrame) -> DataFrame:
     return zoned.select(*ZONED_TRIP_COLUMNS, F.to_date("pickup_datetime").alias("pickup_date"))
 
 
-def cluster_by_pickup(fact: DataFrame, files: int) -> DataFrame:
-    """Order the fact physically by pickup time into ``files`` contiguous ranges.
-
-    A range shuffle gives each output task one slice of pickup time, and the
-    sort inside each task keeps row groups ordered, so Parquet min/max
-    statistics on ``pickup_date`` and ``pickup_datetime`` let a one-day filter
-    skip every other file. Rows are unchanged.
-    """
-    return fact.repartitionByRange(files, "pickup_datetime").sortWithinPartitions("pickup_datetime")
-
-
 def dim_providers(staged: DataFrame) -> DataFrame:
     """Distinct (licence, provider name) pairs seen among valid trips, NULLs included."""
     return staged.select("hvfhs_license_num", "provider_name").distinct()

@@ -11,20 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, hour_start, percent, round_half_up, whole_seconds_between
-
-
-def _sum0(c: str) -> F.Column:
-    """Sum counting NULL as 0, so an all-NULL group gives 0."""
-    return F.sum(F.coalesce(F.col(c), F.lit(0.0)))
+from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, exact_mean, exact_sum, hour_start, percent, round_half_up, whole_seconds_between
 
 
 def _mean(c: str, digits: int = 2) -> F.Column:
-    return round_half_up(F.avg(c), digits)
+    return round_half_up(exact_mean(c), digits)
 
 
 def _money_sum(c: str) -> F.Column:
-    return round_half_up(_sum0(c), 2)
+    return round_half_up(exact_sum(c), 2)
 
 
 def _all_rows() -> Window:
@@ -61,7 +56,7 @@ def driver_pay_ratio(fact: DataFrame) -> DataFrame:
     """Mean pay, mean fare and the ratio of the unrounded means, per provider."""
     return (
         fact.groupBy("provider_name")
-        .agg(F.avg("driver_pay").alias("_pay"), F.avg("base_passenger_fare").alias("_fare"))
+        .agg(exact_mean("driver_pay").alias("_pay"), exact_mean("base_passenger_fare").alias("_fare"))
         .select(
             "provider_name",
             round_half_up("_pay", 2).alias("avg_driver_pay"),
@@ -339,7 +334,7 @@ def zone_revenue_rank(fact: DataFrame, top: int = 5) -> DataFrame:
             & F.col("pickup_zone").isNotNull()
         )
         .groupBy("pickup_borough", "pu_location_id", "pickup_zone")
-        .agg(F.count(F.lit(1)).alias("trips"), _sum0("base_passenger_fare").alias("_revenue"))
+        .agg(F.count(F.lit(1)).alias("trips"), exact_sum("base_passenger_fare").alias("_revenue"))
     )
     rank = F.rank().over(Window.partitionBy("pickup_borough").orderBy(F.desc("_revenue")))
     return (

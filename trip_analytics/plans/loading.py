@@ -13,36 +13,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trip_analytics.plans.warehouse import DEFAULT_LOADED_AT, load_trip_rows, new_warehouse
 from trip_analytics.schemas import TRIP_FILE_COLUMNS
-from trip_analytics.sources.raw import (
-    backfill_trip_months as backfill,
-    load_trips_month,
-    month_file_name,
-    read_raw_table,
-)
-from trip_analytics.sources.storage import new_work_dir
+from trip_analytics.sources.catalog import MONTH
+from trip_analytics.sources.raw import month_file_name, stamp_month
 from trip_analytics.sources.tables import read_trip_rows
 
 DEFAULT_MONTH = "2021-03"
-# A fixed load time keeps the loaded rows reproducible; callers pass their own.
-DEFAULT_LOADED_AT = dt.datetime(2022, 1, 1, 6, 0, 0)
 
 
 def load_trip_month(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, loaded_at: dt.datetime = DEFAULT_LOADED_AT
 ) -> DataFrame:
-    """Load one month's file into a raw table twice and return that month's raw rows.
+    """Load one month's file into the raw table twice and return that month's rows.
 
-    The raw table starts with every other month loaded, so the result also shows
-    that a reload neither duplicates the month nor touches its neighbours.
+    The other months are loaded before, so the result also shows that a reload
+    neither duplicates the month nor touches its neighbours.
     """
-    raw_location = new_work_dir(spark, "raw")
-    rows = read_trip_rows(spark, data_dir)
-    backfill(rows.filter(F.col("source_file") != month_file_name(month)), raw_location, loaded_at)
-    file_rows = rows.filter(F.col("source_file") == month_file_name(month))
-    load_trips_month(file_rows, month, raw_location, loaded_at)
-    load_trips_month(file_rows, month, raw_location, loaded_at)
-    return read_raw_table(spark, raw_location).filter(F.col("_source_month") == month)
+    warehouse, rows = new_warehouse(spark), read_trip_rows(spark, data_dir)
+    load_trip_rows(warehouse, rows.where(F.col("source_file") != month_file_name(month)), loaded_at)
+    file_rows = stamp_month(rows.where(F.col("source_file") == month_file_name(month)), month, loaded_at)
+    for _ in range(2):
+        warehouse.replace_months(("raw", "trips"), file_rows, [month])
+    return warehouse.read("raw", "trips").where(F.col(MONTH) == month)
 
 
 def _raw_select_sql(month_expr: str, loaded_at: dt.datetime) -> str:
@@ -57,15 +50,11 @@ LOAD_TRIP_MONTH_SQL = (
 )
 
 
-def backfill_trip_months(
-    spark: SparkSession, data_dir: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT
-) -> DataFrame:
-    """Load every monthly file into an empty raw table, twice, and return the table."""
-    raw_location = new_work_dir(spark, "raw")
-    rows = read_trip_rows(spark, data_dir)
-    backfill(rows, raw_location, loaded_at)
-    backfill(rows, raw_location, loaded_at)
-    return read_raw_table(spark, raw_location)
+def backfill_trip_months(spark: SparkSession, data_dir: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Load every monthly file into an empty raw table and return the table; a later run replaces what it loads."""
+    warehouse = new_warehouse(spark)
+    load_trip_rows(warehouse, read_trip_rows(spark, data_dir), loaded_at)
+    return warehouse.read("raw", "trips")
 
 
 BACKFILL_TRIP_MONTHS_SQL = _raw_select_sql(

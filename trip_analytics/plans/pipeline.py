@@ -24,11 +24,9 @@ from trip_analytics.plans.common import load_fact, load_staged, load_zones
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
 from trip_analytics.sources.gold import publish_calendar, publish_datasets, publish_fact, read_fact
 from trip_analytics.sources.gold import rebuild_gold as rebuild_tables
-from trip_analytics.sources.gold import refresh_fact_months as refresh_months
 from trip_analytics.sources.storage import TableStore, append_rows, new_work_dir
 from trip_analytics.sources.tables import read_task_history
 
-REFRESH_MONTHS = ["2021-11", "2021-12"]
 RUN_LOG = "run_log"
 
 
@@ -145,16 +143,6 @@ def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_report(file_key_ranges(stored, "pickup_datetime"))
 
 
-def refresh_fact_months(spark: SparkSession, data_dir: str, months: list[str] | None = None) -> DataFrame:
-    """Build the fact, then refresh the given source months from the current raw rows; return the fact."""
-    months = months or REFRESH_MONTHS
-    store = _store(spark, "gold")
-    publish_fact(store, load_fact(spark, data_dir))
-    month_rows = load_fact(spark, data_dir).filter(F.col("_source_month").isin(*months))
-    refresh_months(store, month_rows, months)
-    return read_fact(store)
-
-
 DASHBOARD_DATASETS = [
     "executive_kpis",
     "provider_market_share",

@@ -137,3 +137,6 @@ FACT_SCHEMA = _struct([(c, _FACT_TYPES[c]) for c in FACT_COLUMNS])
 
 DIM_ZONES_SCHEMA = _struct([("location_id", _L), ("borough", _S), ("zone", _S), ("service_zone", _S)])
 DIM_PROVIDERS_SCHEMA = _struct([("hvfhs_license_num", _S), ("provider_name", _S)])
+DIM_DATE_SCHEMA = _struct(
+    [("date_key", T.DateType())] + [(c, T.IntegerType()) for c in ("year", "month", "day", "day_of_week")] + [("day_name", _S), ("is_weekend", _B)]
+)

@@ -10,7 +10,6 @@ opening every file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trip_analytics.schemas import (
     DIM_PROVIDERS_SCHEMA,
@@ -18,7 +17,7 @@ from trip_analytics.schemas import (
     FACT_COLUMNS,
     FACT_SCHEMA,
 )
-from trip_analytics.sources.storage import TableStore
+from trip_analytics.sources.storage import TableStore, ranges_for
 
 FACT_TABLE = "fact_trips"
 PROVIDERS_TABLE = "dim_providers"
@@ -26,14 +25,9 @@ ZONES_TABLE = "dim_zones"
 DATE_TABLE = "dim_date"
 
 
-def default_file_count(df: DataFrame) -> int:
-    """One range slice per shuffle partition, so the write scales with the cluster setting."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def publish_fact(store: TableStore, fact: DataFrame, files: int | None = None) -> str:
     """Replace the fact with ``fact``, stored ordered by pickup time and split by pickup date."""
-    n = files or default_file_count(fact)
+    n = files or ranges_for(fact)
     # Sorting on the date first satisfies the writer's per-folder ordering, so
     # it adds no second sort that could disturb the pickup-time order.
     ordered = (
@@ -91,19 +85,6 @@ def rebuild_gold(store: TableStore, fact: DataFrame, providers: DataFrame, zones
     }
 
 
-def refresh_fact_months(store: TableStore, month_rows: DataFrame, months: list[str]) -> str:
-    """Replace the fact rows of ``months`` with ``month_rows`` and keep every other month's rows.
-
-    ``month_rows`` are the fact rows recomputed for exactly those source months.
-    The refreshed fact is published as a new version through the same clustered
-    write as a rebuild, so readers see either the old or the new fact, never a
-    mix, and a rerun with the same inputs gives the same fact.
-    """
-    kept = read_fact(store).filter(~F.col("_source_month").isin(*months) | F.col("_source_month").isNull())
-    refreshed = month_rows.select(FACT_COLUMNS).filter(F.col("_source_month").isin(*months))
-    return publish_fact(store, kept.unionByName(refreshed))
-
-
 def publish_datasets(store: TableStore, datasets: dict[str, DataFrame]) -> list[tuple[str, int]]:
     """Write each dataset as a table named after it and return (name, rows) as stored."""
     counts = []

@@ -1,19 +1,20 @@
 """The raw trips table: file rows stamped with their month and load time.
 
-The raw table is partitioned by ``_source_month`` so that loading a month
-replaces exactly that month (dynamic partition overwrite) and leaves the other
-months alone; reloading a month is therefore idempotent.
+A month is that of the file, not of its pickups, so late rows stay in the month that delivered them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trip_analytics.functions.columns import source_month, wall_clock
-from trip_analytics.schemas import RAW_TRIPS_COLUMNS, TRIP_FILE_COLUMNS, TRIP_FILE_FIELDS, TRIP_FILE_SCHEMA
+from trip_analytics.functions.columns import MONTH_IN_FILE_NAME, source_month, wall_clock
+from trip_analytics.schemas import RAW_TRIPS_COLUMNS, TRIP_FILE_COLUMNS, TRIP_FILE_FIELDS
 
 
 def raw_trips(trip_rows: DataFrame) -> DataFrame:
@@ -25,26 +26,37 @@ def raw_trips(trip_rows: DataFrame) -> DataFrame:
     return trip_rows.withColumn("_source_month", source_month("source_file"))
 
 
-def read_trip_file(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read monthly trip files into the 24 declared columns.
+def _exactly(column: str, stored: T.DataType, declared: T.DataType) -> Column:
+    """A column in its declared type; a value that this type can't hold exactly fails the job."""
+    value = F.col(column)
+    if stored == declared:
+        return value
+    cast = value.try_cast(declared)
+    kept = value.isNull() | F.coalesce(cast.try_cast(stored) == value, F.lit(False))
+    message = F.concat(F.lit(f"{column}: {declared.simpleString()} can't hold "), value.cast("string"))
+    return F.when(kept, cast).otherwise(F.raise_error(message).cast(declared))
 
-    A declared schema reads files whose columns are missing (all NULL), or
-    stored as 32-bit integers. For files whose physical types drifted further
-    (for example an int64 fare), use :func:`read_trip_file_by_name`.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(TRIP_FILE_SCHEMA).parquet(*paths)
 
+def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Monthly trip files in the 24 declared columns, with ``_source_month`` from each file's name.
 
-def read_trip_file_by_name(spark: SparkSession, path: str) -> DataFrame:
-    """Read one file with its own schema and cast each declared column by name."""
-    df = spark.read.parquet(path)
-    present = {c.lower(): c for c in df.columns}
-    cols = []
-    for name, dtype in TRIP_FILE_FIELDS:
-        src = present.get(name.lower())
-        cols.append((F.col(src) if src else F.lit(None)).cast(dtype).alias(name))
-    return df.select(cols)
+    Files may differ in the order, presence and types of their columns. Those stored alike
+    are read together. Columns are found by name, in any case; an absent one is NULL.
+    """
+    alike: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path in paths:
+        # Only the file's footer is read.
+        schema = spark.read.parquet(path).schema
+        alike.setdefault(schema.json(), (schema, []))[1].append(path)
+    groups = []
+    for schema, files in alike.values():
+        stored = {field.name.lower(): field for field in schema.fields}
+        columns = [
+            (_exactly(found.name, found.dataType, declared) if (found := stored.get(name.lower())) else F.lit(None).cast(declared)).alias(name)
+            for name, declared in TRIP_FILE_FIELDS
+        ]
+        groups.append(spark.read.schema(schema).parquet(*files).select(*columns, source_month("_metadata.file_path").alias("_source_month")))
+    return reduce(DataFrame.unionByName, groups)
 
 
 def stamp_month(file_rows: DataFrame, month: str | Column, loaded_at: dt.datetime | Column) -> DataFrame:
@@ -58,21 +70,6 @@ def stamp_month(file_rows: DataFrame, month: str | Column, loaded_at: dt.datetim
     )
 
 
-def write_raw_months(rows: DataFrame, raw_location: str) -> None:
-    """Replace the months present in ``rows`` in the raw table; keep the others.
-
-    Uses a path write with dynamic partition overwrite: each ``_source_month``
-    directory written here replaces the old one, untouched months stay.
-    """
-    (
-        rows.select(RAW_TRIPS_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_source_month")
-        .parquet(raw_location)
-    )
-
-
 def write_delivered_files(rows: DataFrame, raw_location: str) -> None:
     """Replace the rows of the files that ``rows`` came from (column ``_delivery``); keep all others.
 
@@ -105,24 +102,9 @@ def month_file_name(month: str) -> str:
     return f"tripdata_hv_{month}.parquet"
 
 
-def load_trips_month(
-    file_rows: DataFrame, month: str, raw_location: str, loaded_at: dt.datetime | Column
-) -> None:
-    """Load one monthly file's rows into the raw table, replacing that month only.
-
-    ``file_rows`` holds the file's 24 declared columns (any extra columns are
-    ignored). The month is the file's, not the pickups', so late rows stay in
-    it. Loading the same file again leaves exactly one copy.
-    """
-    write_raw_months(stamp_month(file_rows, month, loaded_at), raw_location)
-
-
-def backfill_trip_months(trip_rows: DataFrame, raw_location: str, loaded_at: dt.datetime | Column) -> None:
-    """Load every monthly file at once: one raw partition per file month.
-
-    ``trip_rows`` carries ``source_file``; a file name without a YYYY-MM month
-    fails the job. The months written replace their earlier copies, so running
-    the backfill again gives the same rows, not twice as many.
-    """
-    month = month_file_name_check(source_month("source_file"))
-    write_raw_months(stamp_month(trip_rows, month, loaded_at), raw_location)
+def month_of_file_name(path: str) -> str:
+    """The YYYY-MM in the name of a monthly file."""
+    found = re.search(MONTH_IN_FILE_NAME, path)
+    if not found:
+        raise ValueError(f"trip file name carries no YYYY-MM month: {path}")
+    return found[1]

@@ -155,6 +155,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)
 
 
+#: Bytes of input for each range of an ordered table.
+RANGE_BYTES = 256 << 20
+
+
+def ranges_for(df: DataFrame, range_bytes: int | None = None) -> int:
+    """How many ranges to write ``df`` in, from the size of the files that it reads, so that files stay alike as data grows.
+
+    Rows that come from no file count as none.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    return max(1, -(-sum(leaf.stats().sizeInBytes() for leaf in files) // (range_bytes or RANGE_BYTES)))
+
+
 def append_rows(df: DataFrame, location: str) -> None:
     """Append rows to a log-style Parquet folder; each append commits its own files."""
     df.write.mode("append").parquet(location)
