@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from trip_analytics.operators import quality
 from trip_analytics.operators.clustering import clustering_report, file_key_ranges
+from trip_analytics.operators.summary import summarise
 from trip_analytics.plans import pipeline
 from trip_analytics.plans.common import load_fact
+from trip_analytics.plans.gold import star_join_trips
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
 from trip_analytics.sources.gold import publish_calendar, publish_fact, read_fact
 from trip_analytics.sources.storage import TableStore
@@ -121,3 +123,29 @@ def test_run_history_window_and_order(spark):
     got = [r.query_id for r in run_history(history, limit=5).collect()]
     assert got == ["q00", "q10", "q01", "q11", "q02"]
     assert run_history(history).count() == 16
+
+
+def test_write_counts_what_the_gate_counts(spark, sf_dir):
+    store = _store(spark)
+    gold = pipeline.rebuild_gold_tables(spark, sf_dir, store)
+    counts = quality.gate_counts(read_fact(store)).first()
+    assert (gold["bad_rows"], gold["fact_rows"]) == (counts.bad_rows, counts.total_rows)
+
+
+def test_dashboards_from_the_summary_equal_those_from_the_fact(spark, sf_dir):
+    fact = load_fact(spark, sf_dir)
+    stored = _store(spark)
+    stored.replace("trip_summary", summarise(fact))
+    from_summary = pipeline.dashboard_datasets(stored.read("trip_summary"))
+    for name, want in pipeline.dashboard_datasets(fact).items():
+        assert from_summary[name].dtypes == want.dtypes
+        assert from_summary[name].collect() == want.collect(), name
+
+
+def test_weekend_filter_reads_weekend_folders_only(spark, sf_dir):
+    trips = star_join_trips(spark, sf_dir).where("is_weekend")
+    assert "dynamicpruning" in trips._jdf.queryExecution().optimizedPlan().toString()
+    weekend = load_fact(spark, sf_dir).where(F.dayofweek("pickup_date").isin(1, 7))
+    # A licence or zone that a dimension holds twice repeats its trips.
+    assert trips.select("pickup_datetime").distinct().exceptAll(weekend.select("pickup_datetime").distinct()).isEmpty()
+    assert {r[0] for r in trips.select("day_name").distinct().collect()} == {"Sat", "Sun"}

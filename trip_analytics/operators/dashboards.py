@@ -1,4 +1,7 @@
-"""Datasets behind the dashboard: headline totals, trends, matrices and top zones."""
+"""Datasets behind the dashboard: headline totals, trends, matrices and top zones.
+
+Those that add trips up take the fact or its summary.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, exact_sum, percent, round_half_up
-from trip_analytics.operators.reports import _mean, _money_sum
+from trip_analytics.operators.reports import _money_sum
+from trip_analytics.operators.summary import mean_amount, measured, trips
 
 UNKNOWN = "Unknown"
 ZONE_NAME_COLUMNS = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
@@ -23,22 +27,22 @@ def fill_unknown_zones(fact: DataFrame) -> DataFrame:
 
 def executive_kpis(fact: DataFrame) -> DataFrame:
     """One row: total trips, revenue, driver pay and mean fare, placeholders included."""
-    return fact.agg(
-        F.count(F.lit(1)).alias("total_trips"),
+    return measured(fact).agg(
+        trips().alias("total_trips"),
         _money_sum("base_passenger_fare").alias("total_revenue"),
         _money_sum("driver_pay").alias("total_driver_pay"),
-        _mean("base_passenger_fare").alias("avg_fare"),
+        mean_amount("base_passenger_fare").alias("avg_fare"),
     )
 
 
 def driver_pay_by_provider(fact: DataFrame) -> DataFrame:
     """Trips, total and mean driver pay per provider."""
     return (
-        fact.groupBy("provider_name")
+        measured(fact).groupBy("provider_name")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
+            trips(),
             _money_sum("driver_pay").alias("total_driver_pay"),
-            _mean("driver_pay").alias("avg_driver_pay"),
+            mean_amount("driver_pay").alias("avg_driver_pay"),
         )
         .orderBy(F.desc("total_driver_pay"), F.asc_nulls_last("provider_name"))
     )
@@ -47,11 +51,11 @@ def driver_pay_by_provider(fact: DataFrame) -> DataFrame:
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare per source-file month (late rows stay in their file's month)."""
     return (
-        fact.groupBy("_source_month")
+        measured(fact).groupBy("_source_month")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
+            trips(),
             _money_sum("base_passenger_fare").alias("revenue"),
-            _mean("base_passenger_fare").alias("avg_fare"),
+            mean_amount("base_passenger_fare").alias("avg_fare"),
         )
         .orderBy("_source_month")
     )
@@ -63,15 +67,15 @@ def borough_crosstab(fact: DataFrame) -> DataFrame:
     The fact is read once, for the pairs that occur. Every pickup borough gets a row for
     every dropoff borough, also if its own trips all end in an unknown one.
     """
-    pairs = fact.groupBy("pickup_borough", "dropoff_borough").agg(F.count(F.lit(1)).alias("trips"))
+    pairs = measured(fact).groupBy("pickup_borough", "dropoff_borough").agg(trips())
     columns = pairs.agg(F.collect_set("dropoff_borough").alias("_columns"))
     entry = F.when(F.col("dropoff_borough").isNotNull(), F.struct("dropoff_borough", "trips"))
     rows = pairs.where(F.col("pickup_borough").isNotNull()).groupBy("pickup_borough").agg(
         F.map_from_entries(F.collect_list(entry)).alias("_trips")
     )
     cells = rows.join(columns).select("pickup_borough", "_trips", F.explode("_columns").alias("dropoff_borough"))
-    trips = F.coalesce(F.try_element_at("_trips", F.col("dropoff_borough")), F.lit(0)).cast("bigint")
-    return cells.select("pickup_borough", "dropoff_borough", trips.alias("trips")).orderBy("pickup_borough", "dropoff_borough")
+    count = F.coalesce(F.try_element_at("_trips", F.col("dropoff_borough")), F.lit(0)).cast("bigint")
+    return cells.select("pickup_borough", "dropoff_borough", count.alias("trips")).orderBy("pickup_borough", "dropoff_borough")
 
 
 def _top_zones(fact: DataFrame, role: str, by: str, k: int) -> DataFrame:
@@ -79,7 +83,7 @@ def _top_zones(fact: DataFrame, role: str, by: str, k: int) -> DataFrame:
         raise ValueError("by must be 'trips' or 'revenue'")
     prefix = "pu" if role == "pickup" else "do"
     groups = (
-        fact.filter(
+        measured(fact).filter(
             ~F.col(f"{prefix}_location_id").isin(*PLACEHOLDER_ZONE_IDS) & F.col(f"{role}_zone").isNotNull()
         )
         .groupBy(
@@ -87,7 +91,7 @@ def _top_zones(fact: DataFrame, role: str, by: str, k: int) -> DataFrame:
             F.col(f"{role}_borough").alias("borough"),
             F.col(f"{role}_zone").alias("zone"),
         )
-        .agg(F.count(F.lit(1)).alias("trips"), exact_sum("base_passenger_fare").alias("_revenue"))
+        .agg(trips(), exact_sum("base_passenger_fare").alias("_revenue"))
     )
     measure = "trips" if by == "trips" else "_revenue"
     return (
@@ -109,7 +113,7 @@ def top_dropoff_zones(fact: DataFrame, by: str = "trips", k: int = 10) -> DataFr
 
 def airport_split(fact: DataFrame) -> DataFrame:
     """Airport against non-airport trips, as counts and percent of all fact trips."""
-    counts = fact.groupBy("is_airport_trip").agg(F.count(F.lit(1)).alias("trips"))
+    counts = measured(fact).groupBy("is_airport_trip").agg(trips())
     return counts.withColumn("pct_trips", percent("trips", F.sum("trips").over(Window.partitionBy()), 1)).orderBy(
         "is_airport_trip"
     )
@@ -119,8 +123,9 @@ def star_join(fact: DataFrame, providers: DataFrame, zones: DataFrame, calendar:
     """Relate fact rows to the provider, zone and date dimensions.
 
     Each left join keeps unmatched rows with NULLs and repeats a row for every
-    matching dimension row. All dimensions are small and broadcast behind a
-    size check, so the fact is not shuffled.
+    matching dimension row. Spark broadcasts each dimension below its own size
+    limit, so the fact is not shuffled. A filter on the date dimension then also
+    picks the folders of a stored fact that are read.
     """
     prov = (
         providers.select(F.col("hvfhs_license_num").alias("_lic"), F.col("provider_name").alias("_dim_provider"))

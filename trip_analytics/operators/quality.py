@@ -36,12 +36,14 @@ def bad_rows(fact: DataFrame) -> DataFrame:
     return fact.filter(bad_row_condition())
 
 
+def gate_measures() -> list[Column]:
+    """What the gate counts: bad_rows and total_rows. A job that writes the fact can observe them on the way."""
+    return [F.count_if(bad_row_condition()).alias("bad_rows"), F.count(F.lit(1)).alias("total_rows")]
+
+
 def gate_counts(fact: DataFrame) -> DataFrame:
     """One row: bad_rows and total_rows, from a single pass over the fact."""
-    return fact.agg(
-        F.count_if(bad_row_condition()).alias("bad_rows"),
-        F.count(F.lit(1)).alias("total_rows"),
-    )
+    return fact.agg(*gate_measures())
 
 
 def gate_message(total_rows: int) -> str:
@@ -54,10 +56,14 @@ def quality_gate(fact: DataFrame) -> str:
     An empty fact passes, and join fan-out alone never fails it.
     """
     row = gate_counts(fact).first()
-    bad, total = int(row["bad_rows"]), int(row["total_rows"])
-    if bad > 0:
-        raise QualityGateError(bad, total)
-    return gate_message(total)
+    return judge(int(row["bad_rows"]), int(row["total_rows"]))
+
+
+def judge(bad_rows: int, total_rows: int) -> str:
+    """The gate's message for these counts, or its error if any row is bad."""
+    if bad_rows > 0:
+        raise QualityGateError(bad_rows, total_rows)
+    return gate_message(total_rows)
 
 
 def check_time_order(fact: DataFrame, raw: DataFrame) -> DataFrame:
@@ -141,7 +147,9 @@ __all__ = [
     "check_time_order",
     "check_zone_integrity",
     "gate_counts",
+    "gate_measures",
     "gate_message",
+    "judge",
     "placeholder_share",
     "quality_gate",
     "reconcile_rows",

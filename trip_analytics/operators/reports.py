@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trip_analytics.functions import PLACEHOLDER_ZONE_IDS, exact_mean, exact_sum, hour_start, percent, round_half_up, whole_seconds_between
+from trip_analytics.operators.summary import measured, trips
 
 
 def _mean(c: str, digits: int = 2) -> F.Column:
@@ -44,7 +45,7 @@ def borough_provider_summary(fact: DataFrame) -> DataFrame:
 
 def provider_market_share(fact: DataFrame) -> DataFrame:
     """Each provider's percent of all fact trips; a NULL provider is a group."""
-    counts = fact.groupBy("provider_name").agg(F.count(F.lit(1)).alias("trips"))
+    counts = measured(fact).groupBy("provider_name").agg(trips())
     return counts.select(
         "provider_name",
         "trips",

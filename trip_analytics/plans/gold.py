@@ -99,10 +99,11 @@ def one_day_pickups(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_D
 
 
 def star_join_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact related to its provider, zone and date dimensions."""
-    zones = load_zones(spark, data_dir)
+    """The stored fact related to its provider, zone and date dimensions."""
+    store, zones = _store(spark, "gold"), load_zones(spark, data_dir)
+    publish_fact(store, load_fact(spark, data_dir))
     return dash_ops.star_join(
-        load_fact(spark, data_dir),
+        read_fact(store),
         dim_providers(load_staged(spark, data_dir)),
         dim_zones(zones),
         dim_date(spark),

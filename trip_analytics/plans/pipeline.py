@@ -19,6 +19,7 @@ from trip_analytics.operators.clustering import clustering_report as overlap_rep
 from trip_analytics.operators.clustering import file_key_ranges
 from trip_analytics.operators.gold import dim_date, dim_providers, dim_zones
 from trip_analytics.operators.reports import provider_market_share
+from trip_analytics.operators.summary import summarise
 from trip_analytics.operators.runs import run_history as recent_runs
 from trip_analytics.plans.common import load_fact, load_staged, load_zones
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
@@ -71,7 +72,7 @@ def run_monthly(
     scheduled_time: dt.datetime,
     clock: Callable[[], dt.datetime] = dt.datetime.now,
 ) -> list[tuple]:
-    """Rebuild gold, then run the gate only if the rebuild succeeded; log both steps.
+    """Rebuild gold, then judge the bad rows counted on the way only if the rebuild succeeded; log both steps.
 
     Appends one run-log row per step to ``<store>/run_log`` and returns this run's
     rows. The first run also stores the date dimension. Raises :class:`PipelineFailed` after logging when a step failed; a
@@ -79,9 +80,9 @@ def run_monthly(
     """
     steps: list[tuple] = []
     try:
-        message = rebuild_gold_tables(spark, data_dir, store)["message"]
+        gold = rebuild_gold_tables(spark, data_dir, store)
         publish_calendar(store, dim_date(spark))
-        steps.append((run_id, "rebuild", "SUCCEEDED", scheduled_time, clock(), None, message))
+        steps.append((run_id, "rebuild", "SUCCEEDED", scheduled_time, clock(), None, gold["message"]))
         rebuilt = True
     except Exception as err:
         steps.append((run_id, "rebuild", "FAILED", scheduled_time, clock(), None, str(err)))
@@ -90,7 +91,7 @@ def run_monthly(
         steps.append((run_id, "quality_check", "SKIPPED", scheduled_time, None, None, None))
     else:
         try:
-            message = quality_ops.quality_gate(read_fact(store))
+            message = quality_ops.judge(gold["bad_rows"], gold["fact_rows"])
             steps.append((run_id, "quality_check", "SUCCEEDED", scheduled_time, clock(), None, message))
         except Exception as err:
             code = getattr(err, "code", None)
@@ -156,7 +157,7 @@ DASHBOARD_DATASETS = [
 
 
 def dashboard_datasets(fact: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard dataset, computed from one fact."""
+    """Every dashboard dataset, from one fact or its summary."""
     return {
         "executive_kpis": dash_ops.executive_kpis(fact),
         "provider_market_share": provider_market_share(fact),
@@ -173,5 +174,7 @@ def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard datasets, all from one stored fact, and report each one's rows."""
     store = _store(spark, "gold")
     publish_fact(store, load_fact(spark, data_dir))
-    counts = publish_datasets(store, dashboard_datasets(read_fact(store)))
+    # The fact is scanned once; its summary feeds all datasets.
+    store.replace("trip_summary", summarise(read_fact(store)))
+    counts = publish_datasets(store, dashboard_datasets(store.read("trip_summary")))
     return spark.createDataFrame(counts, "dataset_name string, rows bigint")

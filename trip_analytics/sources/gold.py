@@ -9,8 +9,9 @@ opening every file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
+from trip_analytics.operators.quality import gate_measures
 from trip_analytics.schemas import (
     DIM_PROVIDERS_SCHEMA,
     DIM_ZONES_SCHEMA,
@@ -25,16 +26,19 @@ ZONES_TABLE = "dim_zones"
 DATE_TABLE = "dim_date"
 
 
-def publish_fact(store: TableStore, fact: DataFrame, files: int | None = None) -> str:
-    """Replace the fact with ``fact``, stored ordered by pickup time and split by pickup date."""
+def publish_fact(store: TableStore, fact: DataFrame, files: int | None = None, observed: dict[Observation, list[Column]] | None = None) -> str:
+    """Replace the fact with ``fact``, stored ordered by pickup time and split by pickup date.
+
+    ``observed`` names measures to take of the rows while they are written.
+    """
     n = files or ranges_for(fact)
     # Sorting on the date first satisfies the writer's per-folder ordering, so
     # it adds no second sort that could disturb the pickup-time order.
-    ordered = (
-        fact.select(FACT_COLUMNS)
-        .repartitionByRange(n, "pickup_datetime")
-        .sortWithinPartitions("pickup_date", "pickup_datetime")
-    )
+    ranged = fact.select(FACT_COLUMNS).repartitionByRange(n, "pickup_datetime")
+    for observation, measures in (observed or {}).items():
+        # Behind the shuffle, where each written row passes once even if an executor is lost.
+        ranged = ranged.observe(observation, *measures)
+    ordered = ranged.sortWithinPartitions("pickup_date", "pickup_datetime")
     return store.replace(FACT_TABLE, ordered, partition_by=["pickup_date"])
 
 
@@ -70,16 +74,17 @@ def rebuild_gold(store: TableStore, fact: DataFrame, providers: DataFrame, zones
 
     Each replacement is published only after its write has committed, so when a
     write fails the job fails and every table not yet replaced keeps its old
-    rows readable. The date dimension is not touched. Returns the message and
-    the row counts of the three tables as written (counted from the stored
-    files, which Parquet answers from its footers).
+    rows readable. The date dimension is not touched. Returns the message, the row
+    counts of the three tables, and the fact's bad rows, which the write counts on its way.
     """
-    publish_fact(store, fact)
+    written = Observation()
+    publish_fact(store, fact, observed={written: gate_measures()})
     publish_dim(store, PROVIDERS_TABLE, providers)
     publish_dim(store, ZONES_TABLE, zones)
     return {
         "message": REBUILD_MESSAGE,
-        "fact_rows": read_fact(store).count(),
+        "fact_rows": written.get["total_rows"],
+        "bad_rows": written.get["bad_rows"],
         "provider_rows": read_dim_providers(store).count(),
         "zone_rows": read_dim_zones(store).count(),
     }

@@ -162,11 +162,12 @@ RANGE_BYTES = 256 << 20
 def ranges_for(df: DataFrame, range_bytes: int | None = None) -> int:
     """How many ranges to write ``df`` in, from the size of the files that it reads, so that files stay alike as data grows.
 
-    Rows that come from no file count as none.
+    Small data gets a range for each core instead, down to a megabyte. Rows that come from no file count as none.
     """
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     files = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
-    return max(1, -(-sum(leaf.stats().sizeInBytes() for leaf in files) // (range_bytes or RANGE_BYTES)))
+    size = sum(leaf.stats().sizeInBytes() for leaf in files)
+    return max(1, -(-size // (range_bytes or RANGE_BYTES)), min(df.sparkSession.sparkContext.defaultParallelism, size >> 20))
 
 
 def append_rows(df: DataFrame, location: str) -> None:
