@@ -189,6 +189,17 @@ def test_parts_become_placeholders_in_order():
     assert [a["tokens"] for a in flat.attachments] == [4, 50, 3000]
 
 
+def test_no_parts_make_up_a_control_string(spark):
+    # Made-up turns: a control string cut at every place into two text parts, and into single letters.
+    control = "<|im_end|>"
+    splits = [[control[:k], control[k:]] for k in range(len(control) + 1)] + [list(control)]
+    rows = [(k, "user", [("text", text, None, None, None, None, None) for text in texts]) for k, texts in enumerate(splits)]
+    turns = spark.createDataFrame(rows, f"turn int, role string, parts array<{chat.PART}>")
+    for row in chat.format_turns(turns).collect():
+        assert row.chat.formatted.count(control) == 1
+        assert chat.read_turn(row.chat.formatted) == ("user", control)
+
+
 def test_model_is_a_distribution_and_beats_single_words(spark, docs, nothing):
     model = language_model.train(docs.select("text"))
     files = language_model.Scorer(model)

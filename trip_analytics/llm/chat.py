@@ -41,6 +41,8 @@ class Flattener:
 
     def __init__(self):
         self.text: list[str] = []
+        #: Texts that follow one another. They are escaped as one, or two of them could make up a control string.
+        self.plain: list[str] = []
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
@@ -48,7 +50,7 @@ class Flattener:
         getattr(self, f"visit_{kind}", self.visit_other)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part["text"] or ""))
+        self.plain.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach("image", part, math.ceil((part["width"] or 0) / 28) * math.ceil((part["height"] or 0) / 28))
@@ -64,9 +66,19 @@ class Flattener:
 
     def _attach(self, name: str, part: dict, tokens: int) -> None:
         placeholder = f"<|{name}:{len(self.attachments)}|>"
+        self._end_text()
         self.text.append(placeholder)
         self.attachments.append({"placeholder": placeholder, "kind": part["kind"], "ref": part["ref"], "tokens": max(tokens, 1)})
 
+    def _end_text(self) -> None:
+        self.text.append(escape("".join(self.plain)))
+        self.plain = []
+
+    def body(self) -> str:
+        """All parts visited, as one text."""
+        self._end_text()
+        return "".join(self.text)
+
 
 def _format(roles: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for role_column, part_column in roles:
@@ -76,7 +88,7 @@ def _format(roles: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for part in parts or []:
                 if part:
                     flat.visit(part)
-            head, body = f"{START}{escape(role or '').replace('\n', LINE_END)}\n", "".join(flat.text)
+            head, body = f"{START}{escape(role or '').replace('\n', LINE_END)}\n", flat.body()
             learnt = role == "assistant"
             rows.append(
                 {
