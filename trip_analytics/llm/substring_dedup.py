@@ -1,8 +1,8 @@
 """Removal of word runs that an earlier document already has.
 
 Every run of ``window`` words is hashed. The digests are dealt into groups, as many
-as the size of the text asks for, and sorting a group shows which runs an earlier
-document has. Longer repeats need no search of their own: each is a chain of such runs.
+as the size of the text asks for, by a landmark that neighbouring runs share, so a
+repeated passage meets few groups. Sorting a group shows which runs an earlier document has. Longer repeats need no search of their own: each is a chain of such runs.
 """
 
 from __future__ import annotations
@@ -15,14 +15,30 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from trip_analytics.llm.words import packed, rows_of, runs, slices, split_words, windows
+from trip_analytics.llm.words import mix, packed, rows_of, runs, slices, split_words, windows
 
 #: Bytes of text whose suffixes make a group; a suffix takes about three times its share while sorted.
 GROUP_BYTES = 8 << 20
-_NODES = "part long, digests binary, ids binary, places binary"
+#: Words of the short runs that serve as landmarks.
+_LANDMARK = 3
+_NODES = "part long, digests binary, ids binary, steps binary"
 _FOUND = "id long, places binary"
 
 
+def _landmarks(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each run of ``window`` words the smallest hash of the short runs in it. Neighbouring runs mostly share theirs."""
+    short = min(_LANDMARK, window)
+    value = np.zeros(max(len(hashes) - short + 1, 0), np.uint64)
+    for k in range(short):
+        value = mix(value + hashes[k : k + len(value)])
+    covered, wanted = 1, window - short + 1
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        value = np.minimum(value[:-step], value[step:])
+        covered += step
+    return value
+
+
 def _later_owners(digest: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order by digest and id, and for each in that order whether a smaller id has the digest too."""
     order = np.lexsort((ids, digest))
@@ -40,17 +56,21 @@ def _file_suffixes(window: int, groups: int):
                 at += len(text)
                 words = split_words(text)
                 start, digest = windows(words.hash, words.first, window)
+                landmark = _landmarks(words.hash, window)[start]
                 row = rows_of(words.first)[start]
                 place = (start - words.first[row]).astype(np.uint32)
                 # What is repeated within the slice is settled here, so a passage that most
                 # documents have reaches its group once per slice, not once per document.
                 order, later = _later_owners(digest, ids[row])
-                part = np.where(later, -1 - ids[row][order] % groups, (digest[order] % np.uint64(groups)).astype(np.int64))
+                part = np.where(later, -1 - ids[row][order] % groups, (landmark[order] % np.uint64(groups)).astype(np.int64))
                 keep = np.lexsort((place[order], row[order], part))
                 order, part = order[keep], part[keep]
                 cuts = runs(part)
-                columns = packed(order, cuts, digest, ids[row], place)
-                yield pa.record_batch([pa.array(part[cuts[:-1]]), *columns], ["part", "digests", "ids", "places"])
+                # Steps between places are mostly one, which compresses well.
+                step = np.diff(place[order], prepend=np.uint32(0))
+                step[cuts[:-1]] = place[order][cuts[:-1]]
+                columns = *packed(order, cuts, digest, ids[row]), *packed(np.arange(len(order)), cuts, step)
+                yield pa.record_batch([pa.array(part[cuts[:-1]]), *columns], ["part", "digests", "ids", "steps"])
 
     return work
 
@@ -59,7 +79,9 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Places in each document that an earlier one has too, group by group; rows come ordered by group."""
 
     def settle(part: int, rows: list[tuple]) -> pa.RecordBatch:
-        digest, ids, place = (np.frombuffer(b"".join(c), kind) for c, kind in zip(zip(*rows, strict=True), (np.uint64, np.int64, np.uint32), strict=True))
+        digests, owners, steps = zip(*rows, strict=True)
+        digest, ids = np.frombuffer(b"".join(digests), np.uint64), np.frombuffer(b"".join(owners), np.int64)
+        place = np.concatenate([np.cumsum(np.frombuffer(s, np.uint32), dtype=np.uint32) for s in steps])
         if part >= 0:
             order, later = _later_owners(digest, ids)
             order = order[later]
