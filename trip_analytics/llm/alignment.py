@@ -13,6 +13,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate, chain
 
 import numpy as np
@@ -27,9 +28,9 @@ from trip_analytics.llm.words import release_memory, slices
 from trip_analytics.sources.storage import new_work_dir
 
 #: Characters of words that a task remembers, with 20 more for each word; beyond that it starts to remember anew.
-_REMEMBERED = 5_000_000
+_REMEMBERED = 2_500_000
 #: Bytes of text that are aligned at once.
-_AT_ONCE = 2 << 20
+_AT_ONCE = 1 << 20
 #: A single blank between words. A token of either kind may start with it, but none spans it.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: Pairs that a task counts before it hands them on, and files that hold all counted pairs.
@@ -60,12 +61,11 @@ class ByteTokenizer:
     """A byte-level BPE of the ``tokenizers`` library; special tokens within texts are plain text."""
 
     def __init__(self, model: str):
-        self.library = load_tokenizer(model)
-        self.library.encode_special_tokens = True
+        self.model = model
         spec = json.loads(model)
         letters = _byte_letters()
         vocabulary = {id: bytes(map(letters.__getitem__, token)) for token, id in spec["model"]["vocab"].items() if letters.keys() >= set(token)}
-        self.bytes = [vocabulary.get(id, b"") for id in range(self.library.get_vocab_size())]
+        self.bytes = [vocabulary.get(id, b"") for id in range(max(vocabulary) + 1)]
         self.fast = None
         merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in spec["model"]["merges"]]
         ids = [spec["model"]["vocab"][m] for m in merged]
@@ -77,6 +77,13 @@ class ByteTokenizer:
             ranks = {word: id for id, word in vocabulary.items() if id not in special}
             self.fast = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def library(self):
+        """The library's own tokenizer, which few texts need."""
+        library = load_tokenizer(self.model)
+        library.encode_special_tokens = True
+        return library
+
     def encode(self, words: list[str]) -> list[int]:
         """Ids of all words, each with a blank before it."""
         text = f" {' '.join(words)}"
