@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import connect, rows_of, sql_rows
-from trip_analytics.plans import analysis, dashboards, gold, learning, loading, pipeline, quality, reports, zones
+from trip_analytics.plans import analysis, dashboards, fares, gold, learning, loading, pipeline, quality, reports, zones
 
 
 def _pairs():
-    for module in (reports, dashboards, quality, gold, loading, zones, pipeline, analysis, learning):
+    for module in (reports, dashboards, quality, gold, loading, zones, pipeline, analysis, learning, fares):
         for name in dir(module):
             if not name.endswith("_SQL"):
                 continue
