@@ -241,8 +241,12 @@ def _kneser_ney(texts, order):
     return [sum(math.log10(chance(tuple(row[max(0, k - order + 1) : k + 1]))) for k in range(1, len(row))) for row in rows]
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_the_whole_kneser_ney_estimate(docs, texts, order):
+@pytest.mark.parametrize("order,groups", [(2, 1), (3, 1), (4, 1), (2, 40), (3, 40)])
+def test_scores_equal_the_whole_kneser_ney_estimate(docs, texts, order, groups, monkeypatch):
+    size = sum(len((t or "").encode()) for t in texts.values())
+    if groups > 1:
+        # Frequent words are split over several groups then.
+        monkeypatch.setattr(language_model, "GROUP_BYTES", size * order / 2 / groups)
     model = language_model.train(docs.select("text"), order=order)
     got = {r.doc_id: r.s.score for r in docs.select("doc_id", language_model.scorer(model)(docs.text).alias("s")).collect()}
     assert got == pytest.approx(dict(zip(texts, _kneser_ney(texts.values(), order), strict=True)), rel=1e-5)

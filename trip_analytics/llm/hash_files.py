@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,22 @@ def store_of(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_arrays(path: str, *arrays: np.ndarray) -> None:
+    """Replaces a file in one step, so an attempt that is stopped leaves no part of one under this name."""
     store, name = store_of(path)
-    with store.open_output_stream(name) as out:
+    draft = f"{name}-{uuid.uuid4().hex}"
+    with store.open_output_stream(draft) as out:
         for array in arrays:
             out.write(np.ascontiguousarray(array).data)
+    if not isinstance(store, fs.LocalFileSystem) and store.get_file_info(name).type == fs.FileType.File:
+        # Only local files are replaced by moving another one there. This one is from an earlier attempt, or empty.
+        store.delete_file(name)
+    store.move(draft, name)
+
+
+def _map(name: str) -> np.ndarray:
+    """Closes the file at once; the mapping stays. So the number of files isn't bound by how many may be open."""
+    with pa.memory_map(name) as source:
+        return np.frombuffer(source.read_buffer(), np.uint8)
 
 
 def map_bytes(path: str) -> np.ndarray:
@@ -31,8 +44,8 @@ def map_bytes(path: str) -> np.ndarray:
         with store.open_input_stream(name) as source, tempfile.NamedTemporaryFile() as copy:
             shutil.copyfileobj(source, copy)
             copy.flush()
-            return np.memmap(copy.name, np.uint8, "r") if copy.tell() else np.zeros(0, np.uint8)
-    return np.memmap(name, np.uint8, "r") if store.get_file_info(name).size else np.zeros(0, np.uint8)
+            return _map(copy.name) if copy.tell() else np.zeros(0, np.uint8)
+    return _map(name) if store.get_file_info(name).size else np.zeros(0, np.uint8)
 
 
 def gathered(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple[int, list[np.ndarray]]]:

@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney model, counted in Spark and scored from mapped files.
 
-Words are dealt into groups by their hash. One shuffle brings all runs of words that
-end in a group's words together, a second one what follows each context.
+One shuffle brings the counts of equal runs of words together, a second one those of
+each word and each context. Runs are dealt into groups by their last word, in large
+corpora by more and more of the words before it too, so a frequent word's runs fill no group.
 Both write sorted hash arrays to the folder that the cluster shares, and scoring
 workers map these files, so the model never passes through the driver and its
 size isn't bound by memory.
@@ -26,6 +27,8 @@ from trip_analytics.sources.storage import new_work_dir
 GROUP_BYTES = 16 << 20
 #: Bytes of text whose runs of words are counted before they are shuffled.
 _COUNTED_BYTES = 12 << 20
+#: A word's runs are split into one part more for so many groups.
+_GROUPS_TO_A_PART = 16
 _START, _END = mix(np.array([1, 2], np.uint64))
 
 
@@ -53,6 +56,11 @@ def _keys(words: Sequence[np.ndarray]) -> list[np.ndarray]:
     return keys
 
 
+def _dealt_by(words: Sequence[np.ndarray], groups: int) -> np.ndarray:
+    """What deals runs of words into groups. Runs that end in the same two words stay together, which counting them needs."""
+    return mix(words[-1] * np.uint64(3) + words[-2] % np.uint64(1 + groups // _GROUPS_TO_A_PART))
+
+
 def _sums(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each of ``values`` for each."""
     order = np.argsort(key, kind="stable")
@@ -76,7 +84,7 @@ def _count(groups: int, order: int):
         for batch in batches:
             for text in slices(batch.column(0), _COUNTED_BYTES):
                 words, _ = _grams(text, order)
-                words.append(words[-1] % np.uint64(groups))
+                words.append(_dealt_by(words, groups) % np.uint64(groups))
                 by = np.lexsort(words)
                 words = [w[by] for w in words]
                 new = np.flatnonzero(_distinct(words)[-1])
@@ -255,7 +263,7 @@ class Scorer:
             spare = np.where(stats[0] > 0, discounts @ stats[1:] / total, 1)
             key, first, back = np.unique(key, return_index=True, return_inverse=True)
             n = np.zeros(len(key))
-            for file, at, place in search(self.grams, key, token[first]):
+            for file, at, place in search(self.grams, key, _dealt_by([w[first] for w in words], model.groups)):
                 n[at] = file[1][place]
             chance = ((n - _taken(n, discounts)) / total[after[first]])[back] + spare[after] * chance
         return count[here], np.log10(chance)
