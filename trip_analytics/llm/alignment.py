@@ -13,6 +13,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import accumulate, chain
 
@@ -40,6 +41,8 @@ FILES = 64
 #: Bits of an id in a pair, and texts whose links are in memory at once; a row's number must fit beside a pair.
 _BITS = 24
 _ROWS = 200
+#: Rows that Spark hands to a worker at once. Rows hold whole texts or all their ids, so its default takes much memory.
+_HANDED = 1000
 
 #: How the byte-level tokenizer cuts texts into words, and the tokenizer step for which this holds.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -331,15 +334,29 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
     return aligned.withColumn("links", found("ids_a", "ids_b"))
 
 
+@contextmanager
+def _few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _HANDED)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def token_alignment(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
     """``align`` with the ``links`` of each row, counted over all rows. The alignment is kept in the shared folder, so texts are encoded once."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "alignment")
-    align(docs, byte_tokenizer, piece_tokenizer).write.parquet(f"{folder}/aligned")
+    with _few_rows_at_once(spark):
+        align(docs, byte_tokenizer, piece_tokenizer).write.parquet(f"{folder}/aligned")
     aligned = spark.read.parquet(f"{folder}/aligned")
     with open(piece_tokenizer, "rb") as file:
         sizes = spark.sparkContext.broadcast(TokenSizes(ByteTokenizer(read_tokenizer(byte_tokenizer)), PieceTokenizer(file.read())))
-    return describe_links(aligned, sizes, store_pairs(count_pairs(aligned, sizes), f"{folder}/pairs"))
+    with _few_rows_at_once(spark):
+        paths = store_pairs(count_pairs(aligned, sizes), f"{folder}/pairs")
+    return describe_links(aligned, sizes, paths)
 
 
 def document_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -349,10 +366,14 @@ def document_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     aligned = token_alignment(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    return aligned.select(
+    described = aligned.select(
         F.col("id").alias("doc_id"),
         *(F.size(c).cast("long").alias(name) for c, name in (("ids_a", "n_a"), ("ids_b", "n_b"))),
         F.col("links.groups").alias("n_groups"),
         F.col("links.n").alias("n_links"), F.col("links.best").alias("n_best"), "links.count_sum",
         F.when(F.size("ids_a") > 0, F.col("links.sha256")).otherwise("").alias("groups_sha256"),
     )
+    path = f"{new_work_dir(spark, 'alignment')}/documents"
+    with _few_rows_at_once(spark):
+        described.write.parquet(path)
+    return spark.read.parquet(path)
