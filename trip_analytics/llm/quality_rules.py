@@ -15,6 +15,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from trip_analytics.llm.words import PLAIN, Alphabet, mix, rows_of, slices, split_words, windows
+from trip_analytics.sources.storage import cut_lineage
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -89,6 +90,8 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, max_rate: float = 0
     hosts = judged.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").cast("double").alias("n"), F.sum(F.col(failed).cast("double")).alias("f")
     )
+    # The totals and the verdicts both need this one row per host, and the documents must not be judged for each.
+    hosts = cut_lineage(hosts)
     total = hosts.agg(F.sum("n").alias("n"), F.sum("f").alias("f"), F.count("*").alias("hosts"), F.sum(F.col("f") ** 2 / F.col("n")).alias("s"), F.sum(F.col("n") ** 2).alias("n2")).first()
     if not total.n or total.f in (0, total.n):
         alpha = beta = 1.0
