@@ -57,6 +57,23 @@ def test_zone_clusters_are_a_kmeans_fixed_point(small_fact):
     assert (own <= dist.min(axis=1) + 1e-9).all()
 
 
+def test_zone_clusters_compute_profiles_once_and_step_in_few_tasks(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # Made-up profiles: each zone's trips fall in two neighbouring hours.
+    shares = [F.when(F.col("id") % 24 == h, 0.75).when((F.col("id") + 1) % 24 == h, 0.25).otherwise(0.0).alias(f"share_{h}") for h in range(24)]
+    rows = spark.range(0, 48, 1, 40).select(F.col("id").alias("pu_location_id"), F.lit(4).cast("long").alias("trips"), *shares)
+    got = zone_profiles.cluster_profiles(rows.mapInArrow(counted, rows.schema))
+    assert got.select("cluster").distinct().count() == 6
+    assert computed.value == 48
+    assert got.rdd.getNumPartitions() < 40
+
+
 def test_forecast_matches_least_squares(spark):
     # Made-up pickups: zone 1 grows by 10 a month, zone 2 skips months, zone 3 only early.
     rows = []

@@ -14,8 +14,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trip_analytics.sources.storage import new_work_dir
+
 HOURS = range(24)
 K = 6
+#: Centroids that move less have settled. Sums of shares differ by rounding with the order in which
+#: tasks end, so they may never stand still; one zone that changes its cluster moves two of them much further.
+SETTLED = 1e-9
 
 
 def hour_profiles(fact: DataFrame) -> DataFrame:
@@ -35,17 +40,21 @@ def hour_profiles(fact: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = K, seed: int = 11, attempts: int = 5) -> DataFrame:
     """pu_location_id, cluster (0..k-1), trips: a k-means fixed point over the hour profiles.
 
-    k-means runs until no centroid moves (tolerance 0), so every centroid is
+    k-means runs until the centroids have settled, so every centroid is
     the mean of its zones and each zone is nearest to its own centroid. If a
     run ends with an empty cluster or without converging, it is repeated
-    with another seed.
+    with another seed. The profiles are stored first: trips are read once, and
+    each step has as many tasks as the stored profiles need, not one per shuffle partition.
     """
+    stored = new_work_dir(profiles.sparkSession, "zone-profiles")
+    profiles.write.parquet(stored)
+    profiles = profiles.sparkSession.read.parquet(stored)
     vectors = VectorAssembler(inputCols=[f"share_{h}" for h in HOURS], outputCol="features").transform(profiles)
     vectors = vectors.select("pu_location_id", "trips", "features").cache()
     try:
         model = None
         for attempt in range(attempts):
-            candidate = KMeans(k=k, seed=seed + attempt, tol=0.0, maxIter=500, featuresCol="features").fit(vectors)
+            candidate = KMeans(k=k, seed=seed + attempt, tol=SETTLED, maxIter=500, featuresCol="features").fit(vectors)
             summary = candidate.summary
             if len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0 and summary.numIter < 500:
                 model = candidate
