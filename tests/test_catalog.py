@@ -85,6 +85,17 @@ def test_names_that_are_no_months_or_prefixes_are_refused(spark, filled):
         Warehouse(spark, "/nowhere", "a.b")
 
 
+def test_a_range_is_small_enough_to_sort(spark, sf_dir):
+    # Stands for a gigabyte of files: Spark multiplies the size of files by this factor.
+    trips = f"{sf_dir}/trips.parquet"
+    size = spark.read.parquet(trips)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    spark.conf.set("spark.sql.sources.fileCompressionFactor", str((1 << 30) / size))
+    try:
+        assert ranges_for(spark.read.parquet(trips)) >= 60
+    finally:
+        spark.conf.unset("spark.sql.sources.fileCompressionFactor")
+
+
 def test_more_data_gets_more_ranges(spark, sf_dir, data_root):
     small, large = (read_trip_rows(spark, folder) for folder in (sf_dir, f"{data_root}/sf0.01"))
     assert ranges_for(small) == ranges_for(large) == 1
