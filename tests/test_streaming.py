@@ -54,6 +54,17 @@ def test_rows_that_repeat_in_a_later_batch_are_dropped(spark, folder, tmp_path):
     assert found.groupBy("pickup_datetime", "dropoff_datetime").count().where("count > 1").count() == 0
 
 
+def test_repeats_are_sought_among_rows_of_the_same_files_only(spark, folder, tmp_path):
+    def run():
+        jobs.stream_dedup_trips(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+        for part in tmp_path.glob(f"out/batch_id=*/source_file={FILES[0]}/*.parquet"):
+            part.write_text("made up for this test, so that reading the first month's rows again fails")
+
+    _land_and_run(spark, folder, f"{tmp_path}/in", run)
+    later = spark.read.parquet(*map(str, tmp_path.glob("out/batch_id=*/source_file=*0[23].parquet")))
+    assert later.count() == len([trip for trip in spark.read.parquet(f"{folder}/trips.parquet").distinct().collect() if trip.source_file != FILES[0]])
+
+
 def test_streamed_fact_equals_the_batch_fact(spark, folder, tmp_path):
     lookup = read_zone_lookup(spark, folder)
     _land_and_run(spark, folder, f"{tmp_path}/in", lambda: jobs.stream_raw_to_fact(spark, f"{tmp_path}/in", lookup, f"{tmp_path}/out", f"{tmp_path}/ckpt"))

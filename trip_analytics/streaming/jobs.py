@@ -151,7 +151,9 @@ def stream_dedup_trips(
         fresh = batch.select(*columns).dropDuplicates()
         if path_exists(spark, output):
             seen = spark.read.schema(schema).parquet(output).filter(F.col(BATCH_COLUMN) != batch_id)
-            earlier = seen.join(fresh.select("source_file").distinct(), "source_file", "left_semi").select(*columns)
+            # A batch has few files. Their names pick the folders to read, and no shuffle brings a month's rows together.
+            files = [row[0] for row in batch.select("source_file").distinct().collect()]
+            earlier = seen.filter(F.col("source_file").isin(files)).select(*columns)
             fresh = fresh.subtract(earlier)
         _write_batch(fresh, output, batch_id, partition_by=["source_file"])
 
