@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from trip_analytics.llm.lexicon import Lexicon, build
 from trip_analytics.llm.tokenizer import default_tokenizer, load_tokenizer, read_tokenizer
-from trip_analytics.llm.words import release_memory, slices
+from trip_analytics.llm.words import release_memory, slices, then_release
 from trip_analytics.sources.storage import cut_lineage
 
 #: A piece of text gets into the lexicon if it makes up one in so many of all pieces, so there are never more than that.
@@ -130,8 +130,7 @@ def encoder(texts: DataFrame, tokenizer_file: str, lexicon_share: int = LEXICON_
     name = publish_lexicon(spark, source, frequent_pieces(texts, lexicon_share))
     model = spark.sparkContext.broadcast(source)
 
-    @F.arrow_udf("array<int>")
-    def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merger, lexicon = Merger(model.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
         for batch in column:
             done = []
@@ -148,6 +147,11 @@ def encoder(texts: DataFrame, tokenizer_file: str, lexicon_share: int = LEXICON_
                 done.append(pa.ListArray.from_arrays(pa.array(start[rows], pa.int32()), pa.array(tokens)))
             yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
+    @F.arrow_udf("array<int>")
+    def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The tokenizer is gone by the time the memory is released.
+        return then_release(encoded(column))
+
     return lambda text: encode(F.coalesce(text, F.lit("")))
 
 

@@ -131,6 +131,12 @@ def release_memory() -> None:
         trim(0)
 
 
+def then_release(results: Iterator) -> Iterator:
+    """All ``results``; the memory that making them took then goes back to the system."""
+    yield from results
+    release_memory()
+
+
 def slices(array: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of about ``limit`` bytes of text; a longer text is a slice of its own."""
     _, rows = utf8(array)
