@@ -104,6 +104,18 @@ def test_repeated_runs_go_from_later_documents(docs, texts, nothing, monkeypatch
     assert substring_dedup.drop_repeats(nothing).columns == nothing.columns
 
 
+def test_places_of_many_documents_travel_together():
+    # Made-up texts: all hold the same 300 words, so every group finds places in every later document.
+    text = " ".join(f"w{k}" for k in range(300))
+    batches = [pa.record_batch([pa.array(range(at, at + 50)), pa.array([text] * 50)], ["id", "text"]) for at in (0, 50)]
+    filed = pa.Table.from_batches(substring_dedup._file_suffixes(13, 4)(iter(batches))).sort_by("part")
+    found = pa.Table.from_batches(substring_dedup._find_repeats(4)(iter(filed.to_batches())))
+    assert found.num_rows <= filed.num_rows + 4 * 4
+    gathered = pa.Table.from_batches(substring_dedup._gather(iter(found.sort_by("shelf").to_batches()))).to_pydict()
+    assert sorted(gathered["_id"]) == list(range(1, 100))
+    assert {len(places) for places in gathered["_places"]} == {4 * 288}
+
+
 def test_shared_passages_are_found_in_every_document(docs, texts, nothing):
     owners = defaultdict(set)
     for i, t in texts.items():

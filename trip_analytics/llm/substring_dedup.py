@@ -2,7 +2,9 @@
 
 Every run of ``window`` words is hashed. The digests are dealt into groups, as many
 as the size of the text asks for, by a landmark that neighbouring runs share, so a
-repeated passage meets few groups. Sorting a group shows which runs an earlier document has. Longer repeats need no search of their own: each is a chain of such runs.
+repeated passage meets few groups. Sorting a group shows which runs an earlier document has.
+What a group finds goes on in shelves that hold many documents each, where the places of
+a document come together. Longer repeats need no search of their own: each is a chain of such runs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ GROUP_BYTES = 8 << 20
 #: Words of the short runs that serve as landmarks.
 _LANDMARK = 3
 _NODES = "part long, digests binary, ids binary, steps binary"
-_FOUND = "id long, places binary"
+_FOUND = "shelf long, ids binary, places binary"
 
 
 def _landmarks(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -47,6 +49,11 @@ def _later_owners(digest: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return order, np.repeat(i[start[:-1]], np.diff(start)) < i
 
 
+def _shelf(ids: np.ndarray, shelves: int) -> np.ndarray:
+    """The shelf on which the places of each document are gathered."""
+    return (mix(ids.astype(np.uint64)) % np.uint64(shelves)).astype(np.int64)
+
+
 def _file_suffixes(window: int, groups: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +69,7 @@ def _file_suffixes(window: int, groups: int):
                 # What is repeated within the slice is settled here, so a passage that most
                 # documents have reaches its group once per slice, not once per document.
                 order, later = _later_owners(digest, ids[row])
-                part = np.where(later, -1 - ids[row][order] % groups, (landmark[order] % np.uint64(groups)).astype(np.int64))
+                part = np.where(later, -1 - _shelf(ids[row][order], groups), (landmark[order] % np.uint64(groups)).astype(np.int64))
                 keep = np.lexsort((place[order], row[order], part))
                 order, part = order[keep], part[keep]
                 cuts = runs(part)
@@ -75,33 +82,50 @@ def _file_suffixes(window: int, groups: int):
     return work
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places in each document that an earlier one has too, group by group; rows come ordered by group."""
-
-    def settle(part: int, rows: list[tuple]) -> pa.RecordBatch:
-        digests, owners, steps = zip(*rows, strict=True)
-        digest, ids = np.frombuffer(b"".join(digests), np.uint64), np.frombuffer(b"".join(owners), np.int64)
-        place = np.concatenate([np.cumsum(np.frombuffer(s, np.uint32), dtype=np.uint32) for s in steps])
-        if part >= 0:
-            order, later = _later_owners(digest, ids)
-            order = order[later]
-        else:
-            order = np.arange(len(ids))
-        order = order[np.argsort(ids[order], kind="stable")]
-        cuts = runs(ids[order])
-        return pa.record_batch([pa.array(ids[order][cuts[:-1]]), *packed(order, cuts, place)], ["id", "places"])
-
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """The rows of each part, without its number; they come ordered by part."""
     now, rows = None, []
     for batch in batches:
         for part, *columns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            # Settled places need no partner, so they never gather.
+            # Settled places, in parts below zero, need no partner, so they never gather.
             if rows and (part != now or part < 0):
-                yield settle(now, rows)
+                yield now, rows
                 rows = []
             now = part
             rows.append(columns)
     if rows:
-        yield settle(now, rows)
+        yield now, rows
+
+
+def _find_repeats(shelves: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places that an earlier document has too, group by group, in one row for each shelf."""
+        for part, rows in _by_part(batches):
+            digests, owners, steps = zip(*rows, strict=True)
+            ids = np.frombuffer(b"".join(owners), np.int64)
+            place = np.concatenate([np.cumsum(np.frombuffer(s, np.uint32), dtype=np.uint32) for s in steps])
+            if part >= 0:
+                order, later = _later_owners(np.frombuffer(b"".join(digests), np.uint64), ids)
+                order = order[later]
+                shelf = _shelf(ids[order], shelves)
+            else:
+                order, shelf = np.arange(len(ids)), np.full(len(ids), -1 - part)
+            put = np.lexsort((place[order], ids[order], shelf))
+            order, shelf = order[put], shelf[put]
+            cuts = runs(shelf)
+            yield pa.record_batch([pa.array(shelf[cuts[:-1]]), *packed(order, cuts, ids, place)], ["shelf", "ids", "places"])
+
+    return work
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All places of each document in one row; rows come ordered by shelf."""
+    for _, rows in _by_part(batches):
+        owners, places = zip(*rows, strict=True)
+        ids, place = np.frombuffer(b"".join(owners), np.int64), np.frombuffer(b"".join(places), np.uint32)
+        order = np.argsort(ids, kind="stable")
+        cuts = runs(ids[order])
+        yield pa.record_batch([pa.array(ids[order][cuts[:-1]]), *packed(order, cuts, place)], ["_id", "_places"])
 
 
 def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -126,7 +150,7 @@ def _cut(window: int):
                 words = split_words(pa.array([text]))
                 gone = np.zeros(len(words.hash) + 1, np.int64)
                 if found.is_valid:
-                    at = np.frombuffer(b"".join(found.as_py()), np.uint32).astype(np.int64)
+                    at = np.frombuffer(found.as_buffer(), np.uint32).astype(np.int64)
                     np.add.at(gone, at, 1)
                     np.add.at(gone, at + window, -1)
                 gone = np.cumsum(gone)[:-1] > 0
@@ -150,9 +174,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, id: str = "doc_id", text:
     """
     source = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    filed = source.mapInArrow(_file_suffixes(window, max(1, math.ceil(size / GROUP_BYTES))), _NODES)
-    found = filed.repartition("part").sortWithinPartitions("part").mapInArrow(_find_repeats, _FOUND)
-    places = found.groupBy(F.col("id").alias("_id")).agg(F.collect_list("places").alias("_places"))
+    groups = max(1, math.ceil(size / GROUP_BYTES))
+    filed = source.mapInArrow(_file_suffixes(window, groups), _NODES)
+    found = filed.repartition("part").sortWithinPartitions("part").mapInArrow(_find_repeats(groups), _FOUND)
+    places = found.repartition("shelf").sortWithinPartitions("shelf").mapInArrow(_gather, "_id long, _places binary")
     framed = docs.withColumn(text, F.arrow_udf(_pack, "binary")(text))
     cut = F.arrow_udf(_cut(window), "text string, n_words long, n_removed long")
     joined = framed.join(places, framed[id] == places["_id"], "left").withColumn("_cut", cut(text, "_places"))
