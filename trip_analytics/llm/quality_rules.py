@@ -14,12 +14,14 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from trip_analytics.llm.words import PLAIN, Alphabet, mix, rows_of, slices, split_words, windows
+from trip_analytics.llm.words import PLAIN, Alphabet, mix, releasing, rows_of, slices, split_words, windows
 from trip_analytics.sources.storage import cut_lineage
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LINES = Alphabet(separators=b"\n")
+#: Text measured at once; its words and windows take about 40 times its size.
+_SLICE_BYTES = 1 << 20
 
 
 def _per_row(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -58,10 +60,11 @@ def _measure(text: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(x.astype(np.int64)) for x in found], MEASURES)
 
 
+@releasing
 def _measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     empty = _measure(pa.array([], pa.string()))
     for batch in texts:
-        yield pa.concat_arrays([empty, *map(_measure, slices(batch))])
+        yield pa.concat_arrays([empty, *map(_measure, slices(batch, _SLICE_BYTES))])
 
 
 def measures(text: Column) -> Column:

@@ -20,11 +20,13 @@ from pyspark.sql import Window as W
 
 from trip_analytics.llm.components import connected_components
 from trip_analytics.llm.signature_tree import classes, signature, undecided
-from trip_analytics.llm.words import LOWER, mix, rows_of, slices, split_words, windows
+from trip_analytics.llm.words import LOWER, mix, packed, releasing, rows_of, slices, split_words, windows
 from trip_analytics.sources.storage import cut_lineage
 
 #: Shingles that a group may hold when its texts are compared; larger groups are compared in blocks.
 GROUP_SHINGLES = 2_000_000
+#: Text whose shingles are made at once; they take about 30 times its size.
+_SLICE_BYTES = 1 << 20
 
 
 def _sets(text: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +95,11 @@ def _part_keys(value: np.ndarray, first: np.ndarray, percent: int) -> Iterator[t
 
 
 def _describe(size: int):
+    @releasing
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for text in slices(batch.column("text")):
+            for text in slices(batch.column("text"), _SLICE_BYTES):
                 value, first = _sets(text, size)
                 ids = batch.column("id").slice(at, len(text))
                 at += len(text)
@@ -106,9 +109,10 @@ def _describe(size: int):
 
 
 def _emit_keys(size: int, percent: int):
+    @releasing
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in slices(batch.column("text")):
+            for text in slices(batch.column("text"), _SLICE_BYTES):
                 value, first = _sets(text, size)
                 ids = _set_ids(value, first)
                 for owner, key in _part_keys(value, first, percent):
@@ -118,18 +122,20 @@ def _emit_keys(size: int, percent: int):
 
 
 def _shingles(size: int):
+    @releasing
     def work(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             done = []
-            for text in slices(batch):
+            for text in slices(batch, _SLICE_BYTES):
                 value, first = _sets(text, size)
-                done += [value[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-            yield pa.array(done, pa.binary())
+                done += packed(np.arange(len(value)), first, value)
+            yield pa.concat_arrays([pa.array([], pa.binary()), *done])
 
     return work
 
 
 def _compare(percent: int):
+    @releasing
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that join the similar sets of each group; rows come ordered by group."""
 
@@ -153,12 +159,14 @@ def _compare(percent: int):
     return work
 
 
+@releasing
 def _signatures(sets: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in sets:
         yield pa.array([signature(np.frombuffer(s, np.uint64)).tobytes() for s in batch.to_pylist()], pa.binary())
 
 
 def _leave_out(percent: int):
+    @releasing
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Smaller groups of those sets that may be similar to one of another class; rows come ordered by group."""
 
@@ -242,9 +250,10 @@ def _open_groups(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent:
 def _release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the files of shuffles that nothing needs any more; it does so when the driver collects garbage.
 
-    The first round frees the plans, the second the shuffles that they held.
+    One round frees the plans, the next the shuffles that they held. Two more leave time for what still held
+    a plan when the first one ran, and for the files to go before the next step writes its own.
     """
-    for _ in range(2):
+    for _ in range(4):
         gc.collect()
         spark.sparkContext._jvm.System.gc()
         time.sleep(0.5)

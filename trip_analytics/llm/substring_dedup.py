@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from trip_analytics.llm.words import mix, packed, rows_of, runs, slices, split_words, windows
+from trip_analytics.llm.words import mix, packed, releasing, rows_of, runs, slices, split_words, windows
 
 #: Bytes of text whose suffixes make a group; a suffix takes about three times its share while sorted.
 GROUP_BYTES = 8 << 20
@@ -55,6 +55,7 @@ def _shelf(ids: np.ndarray, shelves: int) -> np.ndarray:
 
 
 def _file_suffixes(window: int, groups: int):
+    @releasing
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -98,6 +99,7 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tupl
 
 
 def _find_repeats(shelves: int):
+    @releasing
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Places that an earlier document has too, group by group, in one row for each shelf."""
         for part, rows in _by_part(batches):
@@ -118,6 +120,7 @@ def _find_repeats(shelves: int):
     return work
 
 
+@releasing
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All places of each document in one row; rows come ordered by shelf."""
     for _, rows in _by_part(batches):
@@ -128,6 +131,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids[order][cuts[:-1]]), *packed(order, cuts, place)], ["_id", "_places"])
 
 
+@releasing
 def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Texts as zstd frames, each after its size; they cross the network at half the size of Spark's own blocks."""
     codec = pa.Codec("zstd", compression_level=1)
@@ -137,6 +141,7 @@ def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _cut(window: int):
+    @releasing
     def work(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = pa.Codec("zstd")
         for frames, places in columns:

@@ -8,7 +8,8 @@ numpy passes over the text's UTF-8 buffer and no Python object per word.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -137,6 +138,16 @@ def then_release(results: Iterator) -> Iterator:
     release_memory()
 
 
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, after which its memory goes back to the system."""
+
+    @wraps(work)
+    def released(batches: Iterator) -> Iterator:
+        return then_release(work(batches))
+
+    return released
+
+
 def slices(array: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of about ``limit`` bytes of text; a longer text is a slice of its own."""
     _, rows = utf8(array)
