@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trip_analytics.operators import quality
@@ -17,7 +18,7 @@ from trip_analytics.plans.common import load_fact
 from trip_analytics.plans.gold import star_join_trips
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
 from trip_analytics.sources.gold import publish_calendar, publish_fact, read_fact
-from trip_analytics.sources.storage import TableStore
+from trip_analytics.sources.storage import TableStore, in_ranges
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,33 @@ def test_clustering_overlaps_match_brute_force(spark, sf_dir):
     assert shuffled.agg(F.max("overlaps")).first()[0] == 3
 
 
+def test_storing_a_fact_computes_each_row_once(spark, sf_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    store = _store(spark)
+    publish_fact(store, load_fact(spark, sf_dir).withColumn("tips", counted("tips")), files=4)
+    assert seen.value == read_fact(store).count() > 0
+
+
+def test_ranges_follow_each_other_and_are_alike(spark):
+    # Two letters with 100 hours each, ten rows an hour, and ten rows without a time.
+    time = F.expr("TIMESTAMP_NTZ'1969-12-30 00:00:00.5' + make_dt_interval(0, CAST(id % 100 AS INT))")
+    rows = spark.range(2000).select(F.when(F.col("id") < 1000, "a").otherwise("b").alias("letter"), time.alias("time"))
+    rows = rows.union(spark.range(10).select(F.lit("a"), F.lit(None).cast("timestamp_ntz")))
+    key = F.struct("letter", "time")
+    ranged = in_ranges(rows, 4, "time", "letter")
+    assert ranged.columns == rows.columns
+    parts = ranged.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"))
+    found = parts.orderBy("part").select("rows", F.coalesce(F.lag("high").over(Window.orderBy("part")) < F.col("low"), F.lit(True)).alias("after")).collect()
+    assert [row.after for row in found] == [True] * 4
+    assert sum(row.rows for row in found) == 2010 and all(490 <= row.rows <= 515 for row in found)
+
+
 def test_monthly_run_logs_both_steps(spark, sf_dir):
     store = _store(spark)
     clock = iter([dt.datetime(2022, 1, 1, 6, 5), dt.datetime(2022, 1, 1, 6, 9)])

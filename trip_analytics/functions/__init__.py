@@ -15,6 +15,7 @@ from trip_analytics.functions.columns import (
     round_half_up,
     source_month,
     valid_trip_filter,
+    whole_seconds,
     whole_seconds_between,
     yes_flag,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "round_half_up",
     "source_month",
     "valid_trip_filter",
+    "whole_seconds",
     "whole_seconds_between",
     "yes_flag",
 ]

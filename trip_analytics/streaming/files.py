@@ -25,8 +25,8 @@ def landed_trip_rows(spark: SparkSession, landing: str, files_per_batch: int = D
         .parquet(landing)
     )
     path = F.col("_metadata.file_path")
-    month_folder = F.regexp_extract(path, r"([^/]*\.parquet)/[^/]*$", 1)
-    name = F.when(month_folder != "", month_folder).otherwise(F.col("_metadata.file_name"))
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    name = F.when(folder.endswith(".parquet"), folder).otherwise(F.col("_metadata.file_name"))
     return stream.select(*TRIP_FILE_COLUMNS, name.alias("source_file"), F.sha1(path).alias("_delivery"))
 
 

@@ -15,7 +15,7 @@ from trip_analytics.operators.gold import fact_trips
 from trip_analytics.operators.staging import stg_trips, stg_zones
 from trip_analytics.schemas import FACT_COLUMNS, TRIP_FILE_COLUMNS, TRIP_FILE_SCHEMA
 from trip_analytics.sources.raw import month_file_name_check, raw_trips, write_delivered_files
-from trip_analytics.sources.storage import TableStore, path_exists
+from trip_analytics.sources.storage import TableStore, in_ranges, path_exists
 from trip_analytics.streaming.files import DEFAULT_FILES_PER_BATCH, landed_trip_rows, run_until_caught_up
 
 BATCH_COLUMN = "batch_id"
@@ -176,7 +176,7 @@ def stream_raw_to_fact(
     def append(batch: DataFrame, batch_id: int) -> None:
         fact = fact_trips(int_trips_zoned(stg_trips(raw_trips(batch)), zones)).select(FACT_COLUMNS)
         slices = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        ordered = fact.repartitionByRange(slices, "pickup_datetime").sortWithinPartitions("pickup_date", "pickup_datetime")
+        ordered = in_ranges(fact, slices, "pickup_datetime").sortWithinPartitions("pickup_date", "pickup_datetime")
         _write_batch(ordered, fact_location, batch_id, partition_by=["pickup_date"])
 
     stream = landed_trip_rows(spark, landing, files_per_batch)
