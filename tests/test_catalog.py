@@ -14,6 +14,7 @@ from trip_analytics.plans import pipeline, warehouse as jobs
 from trip_analytics.plans.common import load_fact, load_raw, load_staged, load_zoned, load_zones
 from trip_analytics.schemas import FACT_COLUMNS, TRIP_FILE_COLUMNS
 from trip_analytics.sources.catalog import MONTH, VIEWS, Warehouse
+from trip_analytics.sources.raw import read_trip_files
 from trip_analytics.sources.storage import ranges_for
 from trip_analytics.sources.tables import read_trip_rows, read_zone_lookup
 
@@ -138,6 +139,25 @@ def test_drifting_files_load_by_name_and_exactly(spark, landing):
         jobs.load_trip_files(warehouse, [f"{landing}/trips.parquet"], LOADED_AT)
 
 
+def test_one_month_reads_only_its_file(spark, landing):
+    paths = [f"{landing}/tripdata_hv_2021-0{month}.parquet" for month in (1, 2)]
+    for path in paths:
+        spark.range(3).select(F.col("id").alias("PULocationID")).write.parquet(path)
+    rows = read_trip_files(spark, paths)
+    assert {row[0]: row[1] for row in rows.groupBy(MONTH).count().collect()} == {"2021-01": 3, "2021-02": 3}
+    february = rows.where(F.col(MONTH) == "2021-02")
+    assert february.count() == 3 and all("2021-02" in path for path in february.inputFiles())
+
+
+def test_rows_of_a_file_without_a_month_are_refused(spark, filled, sf_dir):
+    before = filled.read("raw", "trips").count()
+    for name in (None, "trips.parquet"):
+        rows = read_trip_rows(spark, sf_dir).withColumn("source_file", F.when(F.col("PULocationID") > 9, F.col("source_file")).otherwise(F.lit(name)))
+        with pytest.raises(Exception, match="no YYYY-MM month"):
+            jobs.load_trip_rows(filled, rows, LOADED_AT)
+    assert filled.read("raw", "trips").count() == before
+
+
 def test_corrections_reach_fact_and_dashboards(spark, sf_dir, filled, landing):
     rows = load_raw(spark, sf_dir).select(*TRIP_FILE_COLUMNS, MONTH)
     paths = [f"{landing}/tripdata_hv_{month}.parquet" for month in ("2021-06", "2021-07")]
