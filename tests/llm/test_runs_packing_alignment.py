@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -161,6 +161,20 @@ def _aligned(ids_a, ids_b, size_a, size_b):
     return groups, links
 
 
+def test_texts_are_cut_only_at_single_blanks_between_words():
+    rng = random.Random(2)
+    for _ in range(5000):
+        text = "".join(rng.choices(["a", "é", "漢", " ", " ", "\n", "\t", "\x1f", "\x85", "\xa0", "\u2003", "\u3000", "\u200b"], k=rng.randrange(9)))
+        cuts = [k for k in range(1, len(text) - 1) if text[k] == " " and not text[k - 1].isspace() and not text[k + 1].isspace()]
+        want = [text[a + 1 : b] for a, b in pairwise([-1, *cuts, len(text)])] if text else []
+        assert alignment.split_words(text) == want, repr(text)
+
+
+def test_tokens_are_grouped_where_both_sides_end_one():
+    # Ends at 2, 3, 6, 7 and at 1, 3, 4, 7.
+    assert alignment.group_ends(np.array([2, 1, 3, 1]), np.array([1, 2, 1, 3])).tolist() == [[3, 7], [2, 4], [2, 4]]
+
+
 def test_alignment_equals_comparing_all_tokens(docs, texts, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"

@@ -15,10 +15,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from itertools import accumulate, chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,7 @@ _REMEMBERED = 2_500_000
 _AT_ONCE = 1 << 20
 #: A single blank between words. A token of either kind may start with it, but none spans it.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
 #: Pairs that a task counts before it hands them on, and files that hold all counted pairs.
 _COUNTED = 4_000_000
 FILES = 64
@@ -60,6 +62,14 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def split_words(text: str) -> list[str]:
+    """Cut ``text`` at each single blank between words; other white space stays in the words."""
+    if text[:1] == " " or text[-1:] == " " or any(f" {c}" in text or f"{c} " in text for c in _SPACES if c in text):
+        return _BETWEEN.split(text)
+    # Every blank is such a one, and this is several times as fast.
+    return text.split(" ") if text else []
+
+
 class ByteTokenizer:
     """A byte-level BPE of the ``tokenizers`` library; special tokens within texts are plain text."""
 
@@ -87,12 +97,12 @@ class ByteTokenizer:
         library.encode_special_tokens = True
         return library
 
-    def encode(self, words: list[str]) -> list[int]:
+    def encode(self, words: list[str]) -> np.ndarray:
         """Ids of all words, each with a blank before it."""
         text = f" {' '.join(words)}"
         if self.fast is None or _BLANKS.search(text):
-            return self.library.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.fast.encode_to_numpy(text).astype(np.int32)
 
 
 class PieceTokenizer:
@@ -105,19 +115,21 @@ class PieceTokenizer:
         pieces = [library.id_to_piece(id) for id in range(library.get_piece_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if library.is_byte(id) else p.replace("▁", " ").encode() for id, p in enumerate(pieces)]
 
-    def encode(self, words: list[str]) -> list[int]:
+    def encode(self, words: list[str]) -> np.ndarray:
         """Ids of all words, each with a blank before it."""
         # A few words at a time: long texts take the library much longer.
         parts = self.library.encode([" ".join(words[at : at + 50]) for at in range(0, len(words), 50)])
-        return list(chain.from_iterable(parts))
+        return np.fromiter(chain.from_iterable(parts), np.int32, sum(map(len, parts)))
 
 
-def group_ends(sizes_a: list[int], sizes_b: list[int]) -> np.ndarray:
+def group_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
     """Where both sides end a token: the number of bytes, of tokens of the first and of the second side up to there, from the tokens' sizes in bytes."""
-    # The number of tokens up to each end.
-    upto_a, upto_b = ({end: n for n, end in enumerate(accumulate(sizes), 1)} for sizes in (sizes_a, sizes_b))
-    common = sorted(upto_a.keys() & upto_b.keys())
-    return np.array([common, list(map(upto_a.__getitem__, common)), list(map(upto_b.__getitem__, common))], np.int64)
+    ends = [np.cumsum(sizes) for sizes in (sizes_a, sizes_b)]
+    is_end = np.zeros((2, max(end[-1] for end in ends) + 1), bool)
+    for side, end in zip(is_end, ends, strict=True):
+        side[end] = True
+    common = np.flatnonzero(is_end[0] & is_end[1])
+    return np.array([common, *(np.searchsorted(end, common, "right") for end in ends)])
 
 
 class Aligner:
@@ -125,6 +137,8 @@ class Aligner:
 
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
         self.a, self.b = a, b
+        #: The bytes of all tokens of each side, and where each token starts.
+        self.spelling = [(np.frombuffer(b"".join(t.bytes), np.uint8), np.cumsum([0, *map(len, t.bytes)])) for t in (a, b)]
         self._forget()
 
     def _forget(self) -> None:
@@ -134,9 +148,9 @@ class Aligner:
         self.values, self.first = [np.zeros(0, np.int32)] * 2, [np.zeros(1, np.int64)] * 2
 
     def _learn(self, words: list[str]) -> None:
-        text, ids = f" {' '.join(words)}", (self.a.encode(words), self.b.encode(words))
-        tokens = [list(map(side.bytes.__getitem__, found)) for side, found in zip((self.a, self.b), ids, strict=True)]
-        if not all(b"".join(side) == text.encode() for side in tokens):
+        text, ids = f" {' '.join(words)}".encode(), (self.a.encode(words), self.b.encode(words))
+        spelt = [_gather(*spelling, found) for spelling, found in zip(self.spelling, ids, strict=True)]
+        if not all(letters.tobytes() == text for letters, _ in spelt):
             if len(words) == 1:
                 # The tokens of one side don't spell it.
                 self.number[words[0]] = -1
@@ -144,30 +158,33 @@ class Aligner:
                 self._learn(words[: len(words) // 2])
                 self._learn(words[len(words) // 2 :])
             return
-        end, *upto = group_ends(*(list(map(len, side)) for side in tokens))
+        end, *upto = group_ends(*(np.diff(starts) for _, starts in spelt))
         # Every word ends a group.
-        last = np.searchsorted(end, np.cumsum([len(word.encode()) + 1 for word in words]))
+        last = np.searchsorted(end, np.cumsum(pc.binary_length(pa.array(words)).to_numpy() + 1))
         start = len(self.first[0]) - 1
         self.number.update(zip(words, range(start, start + len(words)), strict=True))
         for side, (found, ends) in enumerate(zip(ids, upto, strict=True)):
-            found = np.array(found, np.int32)
             found[ends - 1] = ~found[ends - 1]
             self.values[side] = np.concatenate([self.values[side], found])
             self.first[side] = np.concatenate([self.first[side], self.first[side][-1] + ends[last]])
 
     def align(self, texts: list[str]) -> list[pa.ListArray]:
         """The ids of each text by both sides, the last of each group marked; none if it is empty or isn't spelt."""
-        split = [_BETWEEN.split(text) if text else [] for text in texts]
-        new = set().union(*split).difference(self.number)
+        split = list(map(split_words, texts))
+        words = list(chain.from_iterable(split))
         if self.size > _REMEMBERED:
             self._forget()
-            new = set().union(*split)
+        numbers = np.fromiter(map(self.number.get, words, repeat(-2)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers == -2)
+        met = list(map(words.__getitem__, unknown.tolist()))
+        new = set(met)
         self.size += sum(map(len, new)) + 20 * len(new)
         # At the edges of a text, a word may have further blanks, which must not meet those of other words.
-        inner = [word for word in new if word.strip() == word != ""]
-        for words in ([inner] if inner else []) + [[word] for word in new.difference(inner)]:
-            self._learn(words)
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        outer = {word for found in split for word in (*found[:1], *found[-1:]) if word.strip() != word} & new
+        inner = list(new - outer)
+        for some in ([inner] if inner else []) + [[word] for word in outer]:
+            self._learn(some)
+        numbers[unknown] = np.fromiter(map(self.number.__getitem__, met), np.int64, len(met))
         row = np.repeat(np.arange(len(texts)), list(map(len, split)))
         spelt = np.bincount(row[numbers < 0], minlength=len(texts)) == 0
         numbers, row = numbers[spelt[row]], row[spelt[row]]
@@ -286,9 +303,10 @@ class Speller:
 
     def __init__(self, tokens: int):
         self.tokens = tokens
-        self.words = [f"{id}{mark}" for mark in ",|;" for id in range(tokens)]
+        # Of one width, filled up with zero bytes.
+        self.words = np.array([f"{id}{mark}".encode() for mark in ",|;" for id in range(tokens)])
 
-    def spell(self, ids_a: pa.ListArray, ids_b: pa.ListArray) -> Iterator[str]:
+    def spell(self, ids_a: pa.ListArray, ids_b: pa.ListArray) -> Iterator[bytes]:
         (a, last_a), (b, last_b) = _marked(ids_a), _marked(ids_b)
         # Tokens of one side come after those of the other in all groups before theirs, and for the second side in its own too.
         upto_a, upto_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
@@ -298,7 +316,7 @@ class Speller:
         word[np.arange(len(b)) + upto_a[group_b]] = b + 2 * self.tokens * last_b
         ends = np.cumsum(ids_a.value_lengths().to_numpy() + ids_b.value_lengths().to_numpy()).tolist()
         for start, end in zip([0, *ends], ends, strict=False):
-            yield "".join(map(self.words.__getitem__, word[start:end].tolist()))[:-1]
+            yield self.words[word[start:end]].tobytes().translate(None, b"\0")[:-1]
 
 
 def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFrame:
@@ -315,7 +333,8 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
             part, done = None, [pa.StructArray.from_arrays([*[pa.array([], pa.int64())] * 4, pa.array([], pa.string())], names)]
             for part in _parts(pa.record_batch(list(lists), ["a", "b"])):
                 row, links = sizes.value.links(part.column(0), part.column(1))
-                pair, back = np.unique(links, return_inverse=True)
+                different = pa.array(links).dictionary_encode()
+                pair, back = different.dictionary.to_numpy(), different.indices.to_numpy()
                 n, best = np.zeros(len(pair), np.int64), np.zeros(len(pair), np.int64)
                 for file, at, place in search(files, pair, (pair >> _BITS).astype(np.uint64)):
                     n[at], best[at] = file[1][place], file[2][place]
@@ -323,8 +342,8 @@ def describe_links(aligned: DataFrame, sizes, paths: list[str | None]) -> DataFr
                 for k, values in enumerate((np.ones(len(row), np.int64), best[back], n[back])):
                     np.add.at(total[k], row, values)
                 texts = list(speller.spell(*part.columns))
-                groups = [text.count("|") for text in texts]
-                digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+                groups = [text.count(b"|") for text in texts]
+                digests = [hashlib.sha256(text).hexdigest() for text in texts]
                 done.append(pa.StructArray.from_arrays([*map(pa.array, total), pa.array(groups, pa.int64()), pa.array(digests, pa.string())], names))
             # The next rows come in while these are still held otherwise.
             del lists, part
