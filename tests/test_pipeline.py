@@ -17,6 +17,7 @@ from trip_analytics.plans import pipeline
 from trip_analytics.plans.common import load_fact
 from trip_analytics.plans.gold import star_join_trips
 from trip_analytics.schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
+from trip_analytics.sources import storage
 from trip_analytics.sources.gold import publish_calendar, publish_fact, read_fact
 from trip_analytics.sources.storage import TableStore, in_ranges
 
@@ -101,6 +102,15 @@ def test_ranges_follow_each_other_and_are_alike(spark):
     assert sum(row.rows for row in found) == 2010 and all(490 <= row.rows <= 515 for row in found)
 
 
+def test_ranges_stay_small_however_well_files_compress(spark, monkeypatch):
+    monkeypatch.setattr(storage, "RANGE_ROWS", 100)
+    # Four rows each hour, in no file at all.
+    rows = spark.range(2000).select(F.timestamp_seconds(F.col("id") * 900).cast("timestamp_ntz").alias("time"))
+    sizes = [row[1] for row in in_ranges(rows, None, "time").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 20 and max(sizes) <= 104
+    assert in_ranges(rows.limit(0), None, "time").count() == 0
+
+
 def test_monthly_run_logs_both_steps(spark, sf_dir):
     store = _store(spark)
     clock = iter([dt.datetime(2022, 1, 1, 6, 5), dt.datetime(2022, 1, 1, 6, 9)])

@@ -18,7 +18,7 @@ from trip_analytics.schemas import (
     FACT_COLUMNS,
     FACT_SCHEMA,
 )
-from trip_analytics.sources.storage import TableStore, in_ranges, ranges_for
+from trip_analytics.sources.storage import TableStore, in_ranges
 
 FACT_TABLE = "fact_trips"
 PROVIDERS_TABLE = "dim_providers"
@@ -31,10 +31,9 @@ def publish_fact(store: TableStore, fact: DataFrame, files: int | None = None, o
 
     ``observed`` names measures to take of the rows while they are written.
     """
-    n = files or ranges_for(fact)
     # Sorting on the date first satisfies the writer's per-folder ordering, so
     # it adds no second sort that could disturb the pickup-time order.
-    ranged = in_ranges(fact.select(FACT_COLUMNS), n, "pickup_datetime")
+    ranged = in_ranges(fact.select(FACT_COLUMNS), files, "pickup_datetime")
     for observation, measures in (observed or {}).items():
         # Behind the shuffle, where each written row passes once even if an executor is lost.
         ranged = ranged.observe(observation, *measures)
